@@ -19,6 +19,16 @@ def parse(body: Column | str) -> Column:
     return F.try_parse_json(body)
 
 
+def with_parsed(df, body: str, name: str):
+    """Add the parsed ``body`` as column ``name``, parsed exactly once per row.
+
+    Filters on fields of the parsed value would otherwise be pushed below the
+    projection that parses, and the text would be parsed again for the filter.
+    The single-element ``explode`` is a boundary predicates are not pushed through.
+    """
+    return df.select("*", F.explode(F.array(parse(body))).alias(name))
+
+
 def get(v: Column | str, path: str) -> Column:
     """The sub-value at ``path`` as VARIANT (SQL NULL when the path is absent)."""
     return F.try_variant_get(v, path, "variant")

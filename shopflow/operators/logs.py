@@ -51,8 +51,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
     Input columns: ``seq``, ``received_at``, ``body`` (others pass through).
     """
-    v = jsonv.parse("body")
-    df = lines.withColumn("_v", v)
+    df = jsonv.with_parsed(lines, "body", "_v")
     mid_v = jsonv.get("_v", "$.common.mid")
     ts_v = jsonv.get("_v", "$.ts")
     ts_text = jsonv.text(ts_v)

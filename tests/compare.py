@@ -55,7 +55,8 @@ def _norm(x, json_cols: bool = False):
         return x.isoformat()
     if json_cols and isinstance(x, str):
         try:
-            return json.dumps(json.loads(x, parse_float=decimal.Decimal), sort_keys=True, default=str)
+            parsed = json.loads(x, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+            return json.dumps(parsed, sort_keys=True, default=lambda d: format(d.normalize(), "f"))
         except ValueError:
             return x
     return x
