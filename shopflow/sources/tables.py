@@ -27,12 +27,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str = "seq") -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small landing (one file, one row group) would otherwise be parsed by a single
+    task.  Hash-partitioning on ``seq`` also serves the de-duplication that follows,
+    so that step does not shuffle again.  Large inputs already have enough splits
+    and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_LINES)
+    return spread(read_table(spark, tables_dir, LOG_LINES))
 
 
 def change_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CHANGE_LINES)
+    return spread(read_table(spark, tables_dir, CHANGE_LINES))
 
 
 def route_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
