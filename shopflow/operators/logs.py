@@ -157,7 +157,7 @@ def impressions(records: DataFrame) -> DataFrame:
     )
 
 
-def split_rows(flagged: DataFrame) -> DataFrame:
+def split_rows(flagged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The split of flagged records into launch, page and impression rows, in one pass.
 
     Columns: topic, seq, display_pos, mid, ts, is_new, page_id.  ``start`` beats
@@ -178,7 +178,7 @@ def split_rows(flagged: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.array().cast(f"array<{entry}>"))
     return (
-        flagged.select("seq", "mid", "ts", "is_new", "page_id", "has_start", "has_page", "n_displays")
+        flagged.select("seq", "mid", "ts", "is_new", "page_id", "has_start", "has_page", "n_displays", *extra)
         .select("*", F.explode(F.concat(own, shown)).alias("_e"))
         .select(
             F.col("_e.topic").alias("topic"),
@@ -188,5 +188,58 @@ def split_rows(flagged: DataFrame) -> DataFrame:
             "ts",
             "is_new",
             F.when(F.col("_e.topic") != F.lit(START_TOPIC), F.col("page_id")).alias("page_id"),
+            *extra,
         )
     )
+
+
+def _variant_text(s: Column) -> Column:
+    """A string as a JSON string VARIANT."""
+    return F.try_variant_get(F.parse_json(F.to_json(F.named_struct(F.lit("v"), s))), "$.v", "variant")
+
+
+def record_json(body: Column | str = "body", is_new: Column | str = "is_new") -> Column:
+    """The whole record as JSON with only ``common.is_new`` replaced."""
+    body = F.col(body) if isinstance(body, str) else body
+    is_new = F.col(is_new) if isinstance(is_new, str) else is_new
+    rec = F.try_variant_get(F.parse_json(body), "$", "map<string,variant>")
+    common = F.try_variant_get(F.parse_json(body), "$.common", "map<string,variant>")
+    new_common = F.map_concat(
+        F.map_filter(common, lambda k, v: k != F.lit("is_new")), F.create_map(F.lit("is_new"), _variant_text(is_new))
+    )
+    return F.to_json(F.map_concat(
+        F.map_filter(rec, lambda k, v: k != F.lit("common")),
+        F.create_map(F.lit("common"), F.to_variant_object(new_common)),
+    ))
+
+
+def impression_json(body: Column | str, display_pos: Column | str, is_new: Column | str = "is_new") -> Column:
+    """A flat impression: the element's fields, then ``ts``, every ``common`` field, ``page_id``.
+
+    Later parts win when keys clash; ``common.is_new`` carries the corrected flag.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    pos = F.col(display_pos) if isinstance(display_pos, str) else display_pos
+    is_new = F.col(is_new) if isinstance(is_new, str) else is_new
+    v = F.parse_json(body)
+    elem = F.element_at(F.try_variant_get(v, "$.displays", "array<map<string,variant>>"), pos)
+    common = F.map_concat(
+        F.map_filter(F.try_variant_get(v, "$.common", "map<string,variant>"), lambda k, x: k != F.lit("is_new")),
+        F.create_map(F.lit("is_new"), _variant_text(is_new)),
+    )
+    tail = F.map_concat(
+        F.create_map(F.lit("ts"), F.try_variant_get(v, "$.ts", "variant")),
+        F.map_filter(common, lambda k, x: k != F.lit("page_id")),
+        F.create_map(F.lit("page_id"), F.try_variant_get(v, "$.page.page_id", "variant")),
+    )
+    merged = F.map_concat(F.map_filter(elem, lambda k, x: ~F.array_contains(F.map_keys(tail), k)), tail)
+    return F.to_json(merged)
+
+
+def split_topic_rows(flagged: DataFrame) -> DataFrame:
+    """``split_rows`` plus ``value``: the JSON each output topic receives."""
+    return split_rows(flagged, extra=("body",)).withColumn(
+        "value",
+        F.when(F.col("topic") == F.lit(DISPLAY_TOPIC), impression_json("body", "display_pos"))
+        .otherwise(record_json("body")),
+    ).drop("body")

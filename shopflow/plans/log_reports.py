@@ -357,3 +357,44 @@ def order_in_window(spark: SparkSession, tables_dir: str, size_ms: int = 5_000)
     return visitors.order_in_window(_records(spark, tables_dir), size_ms).select(
         "seq", "mid", "ts", "window_start", "position"
     )
+
+
+# --- batch forms restricted to the records the live jobs accept ---------------------------------
+
+def _on_time_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness.on_time(_records(spark, tables_dir))
+
+
+def log_split_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backfill run on records that are not late: what the live log job delivers."""
+    return logs.split_rows(logs.correct_new_visitors(_on_time_records(spark, tables_dir)))
+
+
+def first_visits_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.first_visits(logs.page_logs(_on_time_records(spark, tables_dir))).select(
+        "mid", "seq", "ts", "page_id")
+
+
+def daily_unique_visitors_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.daily_unique_visitors(logs.page_logs(_on_time_records(spark, tables_dir))).select(
+        "mid", "visit_date", "seq", "ts", "page_id")
+
+
+def daily_visitor_counts_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        visitors.with_visit_date(logs.page_logs(_on_time_records(spark, tables_dir)))
+        .groupBy("visit_date").agg(F.count_distinct("mid").alias("visitors"))
+    )
+
+
+def bounces_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.bounces(logs.page_logs(_on_time_records(spark, tables_dir)))
+
+
+def page_views_per_minute_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        logs.page_logs(_on_time_records(spark, tables_dir))
+        .groupBy(timecols.timestamp_of_ms(timecols.floor_to("ts", timecols.MS_PER_MINUTE)).alias("window_start"),
+                 "page_id")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
