@@ -142,3 +142,10 @@ def prior_cells(table: DataFrame, dim_table: str, key_column: str = "id") -> Dat
 def snapshot(cells: DataFrame) -> DataFrame:
     """Net effect of upserts: the value with the greatest ``seq`` per cell."""
     return cells.groupBy("dim_table", "key_value", "column_name").agg(F.max_by("value", "seq").alias("value"))
+
+
+def snapshot_with_seq(cells: DataFrame) -> DataFrame:
+    """``snapshot`` keeping the winning ``seq``, so snapshots can be merged again later."""
+    return cells.groupBy("dim_table", "key_value", "column_name").agg(
+        F.max_by(F.struct("value", "seq"), "seq").alias("w")
+    ).select("dim_table", "key_value", "column_name", "w.value", "w.seq")
