@@ -187,3 +187,8 @@ def dimension_tables(spark: SparkSession, tables_dir: str, before=None) -> DataF
 def dimension_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Dimension tables as they stood at ``as_of`` (2024-03-07 00:00 UTC by default)."""
     return dimension_tables(spark, tables_dir, before=as_of)
+
+
+def write_facts(facts: DataFrame, out_dir: str) -> None:
+    """Write fact rows as JSON text, one folder per target topic (``sink_table``)."""
+    facts.select("sink_table", "value").write.mode("errorifexists").partitionBy("sink_table").text(out_dir)

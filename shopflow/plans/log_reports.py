@@ -398,3 +398,20 @@ def page_views_per_minute_on_time(spark: SparkSession, tables_dir: str) -> DataF
                  "page_id")
         .agg(F.count(F.lit(1)).alias("views"))
     )
+
+
+def write_log_split(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Run the backfill and write its outputs: one JSON topic folder per output, and the
+    quarantined lines with their reason.
+
+    Launch and page records keep every body field with only ``common.is_new`` replaced;
+    impressions are flat.  One pass over the flagged records feeds all three outputs.
+    """
+    import os
+
+    lines = tables.log_lines(spark, tables_dir)
+    flagged = logs.correct_new_visitors(logs.valid_records(lines))
+    (logs.split_topic_rows(flagged).select("topic", "value").write.mode("errorifexists")
+     .partitionBy("topic").text(os.path.join(out_dir, "topics")))
+    (logs.rejected_lines(lines).select("seq", "received_at", "reason", "body").write.mode("errorifexists")
+     .json(os.path.join(out_dir, "quarantine")))

@@ -52,3 +52,19 @@ def kafka_options(bootstrap: str, topic: str) -> dict[str, str]:
         "startingOffsets": "latest",
         "kafka.isolation.level": "read_committed",
     }
+
+
+def write_console(rows: DataFrame, checkpoint: str, num_rows: int = 20):
+    """Print a stream's rows as they come (for watching a job by eye)."""
+    return (rows.writeStream.format("console").option("numRows", str(num_rows)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).start())
+
+
+def to_topic_value(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Kafka sink columns: ``value`` as UTF-8 JSON of the row (nulls left out), optional ``key``."""
+    from pyspark.sql import functions as F
+
+    cols = [F.to_json(F.struct(*[c for c in rows.columns])).alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    return rows.select(*cols)

@@ -43,13 +43,17 @@ def last_commit(spark: SparkSession, job_dir: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def write(df: DataFrame, job_dir: str, name: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one output of a batch into its ``batch_id`` partition, replacing a failed attempt."""
+def write(df: DataFrame, job_dir: str, name: str, batch_id: int, fmt: str = "parquet",
+          partition_by: tuple[str, ...] = ()) -> None:
+    """Write one output of a batch into its ``batch_id`` partition, replacing a failed attempt.
+
+    ``partition_by`` adds leading partition columns, e.g. the target topic.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by, "batch_id")
         .format(fmt)
         .save(path(job_dir, name))
     )

@@ -98,7 +98,7 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
             facts = routed.where((F.col("sink") == F.lit("fact")) & F.col("data").isNotNull()).select(
                 "sink_table", "seq", ch.fact_value().alias("value"), "received_at"
             )
-            batches.write(facts, job_dir, "facts", batch_id)
+            batches.write(facts, job_dir, "facts", batch_id, partition_by=("sink_table",))
             schemas = dims.dimension_schemas(route_rules, rule_changes)
             known = None
             if _exists(spark, job_dir, "dim_schemas"):
