@@ -8,7 +8,7 @@ sends a third of all lines does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import timecols
@@ -60,23 +60,28 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, slice_ms: int
         "seq", "mid", "ts", "page_id",
         is_entry().alias("entry"),
         (F.col("last_page_id").isNotNull() & (F.col("last_page_id") != F.lit(""))).alias("linked"),
-        F.floor(F.col("ts") / F.lit(slice_ms)).alias("slice"),
+        F.floor(F.col("ts") / F.lit(slice_ms)).alias("_slice"),
     )
-    own = base.withColumn("copy", F.lit(False))
-    ahead = base.where(F.pmod(F.col("ts"), F.lit(slice_ms)) < F.lit(timeout_ms)).select(
-        "seq", "mid", "ts", "page_id", F.lit(False).alias("entry"), "linked",
-        (F.col("slice") - 1).alias("slice"), F.lit(True).alias("copy"),
-    )
-    from pyspark.sql import Window
-
+    # one pass: every row in its own slice, plus a copy in the previous slice when it
+    # falls in the first ``timeout_ms`` of its slice
+    own = F.struct(F.col("_slice").alias("slice"), F.lit(False).alias("copy"))
+    ahead = F.struct((F.col("_slice") - 1).alias("slice"), F.lit(True).alias("copy"))
+    placed = base.select(
+        "*",
+        F.explode(
+            F.when(F.pmod(F.col("ts"), F.lit(slice_ms)) < F.lit(timeout_ms), F.array(own, ahead))
+            .otherwise(F.array(own))
+        ).alias("_p"),
+    ).select("seq", "mid", "ts", "page_id", "entry", "linked", "_p.slice", "_p.copy")
     w = Window.partitionBy("mid", "slice").orderBy("ts", "seq")
-    nxt = own.unionByName(ahead).select(
+    nxt = placed.select(
         "*",
         F.lead("ts").over(w).alias("next_ts"),
         F.lead("linked").over(w).alias("next_linked"),
     )
     kept = (F.col("next_ts").isNotNull() & F.col("next_linked") & (F.col("next_ts") - F.col("ts") < F.lit(timeout_ms)))
-    return nxt.where(~F.col("copy") & F.col("entry") & ~kept).select("seq", "mid", "ts", "page_id")
+    return nxt.where(~F.col("copy") & F.col("entry") & ~F.coalesce(kept, F.lit(False))).select(
+        "seq", "mid", "ts", "page_id")
 
 
 def entries_with_outcome(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
@@ -99,8 +104,6 @@ def order_in_window(records: DataFrame, size_ms: int) -> DataFrame:
     The window partition is (device, window), bounded by what one device sends in
     ``size_ms``.
     """
-    from pyspark.sql import Window
-
     windowed = records.withColumn("window_start", timecols.floor_to("ts", size_ms))
     w = Window.partitionBy("mid", "window_start").orderBy("ts", "seq")
     return windowed.withColumn("position", F.row_number().over(w))

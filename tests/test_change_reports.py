@@ -15,7 +15,7 @@ def _rows(rows, json_columns=()):
     return Counter(tuple(_norm(v, i in json_columns) for i, v in enumerate(r)) for r in rows)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.01"])
 def case(request, spark):
     import os
 
