@@ -104,6 +104,28 @@ def valid_records(lines: DataFrame) -> DataFrame:
     return dedupe_lines(parse_log_lines(lines).where(F.col("reason").isNull()))
 
 
+NARROW_FIELDS = (
+    "seq", "received_at", "mid", "ts", "claimed_is_new", "has_start", "has_page", "page_id", "last_page_id",
+    "during_time", "channel", "start_entry", "n_displays", "error_code",
+)
+
+
+def checkpointed_records(lines: DataFrame) -> DataFrame:
+    """Valid records with their narrow fields, each ``seq`` once, written once.
+
+    Queries that join a per-device result back to the records read them twice; an
+    eager ``checkpoint()`` into the session's shared checkpoint folder makes the
+    bodies parse once and cuts the lineage, so a lost executor re-reads the files
+    instead of re-parsing.
+    """
+    from shopflow import session
+
+    spark = lines.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(session.shared_dir(spark))
+    return valid_records(lines).select(*NARROW_FIELDS).checkpoint(eager=True)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantined lines, each ``seq`` once, with their ``reason``."""
     return dedupe_lines(parse_log_lines(lines).where(F.col("reason").isNotNull()))

@@ -22,10 +22,19 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.valid_records(tables.log_lines(spark, tables_dir))
 
 
+def _shared_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrow valid records written once, for queries that read them twice."""
+    return logs.checkpointed_records(tables.log_lines(spark, tables_dir))
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.page_logs(_records(spark, tables_dir))
 
 
+def _shared_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.page_logs(_shared_records(spark, tables_dir))
+
+
 # --- the batch form of the behaviour-log job -------------------------------------------------
 
 def log_split_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,12 +42,12 @@ def log_split_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: topic, seq, display_pos, mid, ts, is_new, page_id.
     """
-    return logs.split_rows(logs.correct_new_visitors(_records(spark, tables_dir)))
+    return logs.split_rows(logs.correct_new_visitors(_shared_records(spark, tables_dir)))
 
 
 def correct_new_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid record with the corrected flag: '1' on a device's earliest record."""
-    return logs.correct_new_visitors(_records(spark, tables_dir)).select("seq", "mid", "ts", "is_new")
+    return logs.correct_new_visitors(_shared_records(spark, tables_dir)).select("seq", "mid", "ts", "is_new")
 
 
 def log_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def log_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claimed_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the flag clients claim compares with the corrected flag."""
     return (
-        logs.correct_new_visitors(_records(spark, tables_dir))
+        logs.correct_new_visitors(_shared_records(spark, tables_dir))
         .groupBy(F.col("claimed_is_new").alias("claimed"), "is_new")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -61,7 +70,7 @@ def claimed_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_new_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices seen for the first time, per UTC day of their earliest record."""
-    records = _records(spark, tables_dir)
+    records = _shared_records(spark, tables_dir)
     firsts = logs.first_record_seqs(records).select(F.col("first_seq").alias("seq"))
     return (
         records.join(firsts, "seq", "left_semi")
@@ -74,7 +83,8 @@ def daily_new_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view ever."""
-    return visitors.first_visits(_pages(spark, tables_dir)).select("mid", "seq", "ts", "page_id", "last_page_id")
+    return visitors.first_visits(_shared_pages(spark, tables_dir)).select(
+        "mid", "seq", "ts", "page_id", "last_page_id")
 
 
 def first_visits_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +94,13 @@ def first_visits_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view of each UTC day."""
-    return visitors.daily_unique_visitors(_pages(spark, tables_dir)).select("mid", "visit_date", "seq", "ts", "page_id")
+    return visitors.daily_unique_visitors(_shared_pages(spark, tables_dir)).select(
+        "mid", "visit_date", "seq", "ts", "page_id")
 
 
 def daily_unique_visitors_local(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view of each local day at UTC+08:00."""
-    return visitors.daily_unique_visitors(_pages(spark, tables_dir), LOCAL_OFFSET_MS).select(
+    return visitors.daily_unique_visitors(_shared_pages(spark, tables_dir), LOCAL_OFFSET_MS).select(
         "mid", "visit_date", "seq", "ts", "page_id"
     )
 
@@ -184,7 +195,7 @@ def bounces(spark: SparkSession, tables_dir: str, timeout_ms: int = visitors.BOU
 
 def bounce_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of entry page views that bounced, per UTC day of the entry."""
-    e = visitors.entries_with_outcome(_pages(spark, tables_dir))
+    e = visitors.entries_with_outcome(_shared_pages(spark, tables_dir))
     return (
         e.groupBy(timecols.day_of_ms("ts").alias("entry_date"))
         .agg(F.count(F.lit(1)).alias("entries"), F.count_if("bounced").alias("bounced"))
@@ -194,7 +205,7 @@ def bounce_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bounce_rate_by_entry_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of entry page views that bounced, per landing page."""
-    e = visitors.entries_with_outcome(_pages(spark, tables_dir))
+    e = visitors.entries_with_outcome(_shared_pages(spark, tables_dir))
     return (
         e.groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("entries"), F.count_if("bounced").alias("bounced"))
@@ -337,7 +348,7 @@ def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the streaming jobs drop as late under the 5 s rule, with how far behind."""
-    marked = lateness.mark_late(_records(spark, tables_dir).select("seq", "mid", "ts", "received_at"))
+    marked = lateness.mark_late(_shared_records(spark, tables_dir).select("seq", "mid", "ts", "received_at"))
     return marked.where(F.col("late")).select(
         "seq", "mid", "ts", "window_end",
         (F.col("prior_max_ts") - F.col("ts")).alias("behind_ms"),
@@ -347,7 +358,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def earliest_per_window(spark: SparkSession, tables_dir: str, size_ms: int = 5_000) -> DataFrame:
     """The earliest page log per device and tumbling event-time window."""
-    return visitors.earliest_per_window(_pages(spark, tables_dir), size_ms).select(
+    return visitors.earliest_per_window(_shared_pages(spark, tables_dir), size_ms).select(
         "mid", "window_start", "seq", "ts", "page_id"
     )
 
@@ -362,7 +373,7 @@ def order_in_window(spark: SparkSession, tables_dir: str, size_ms: int = 5_000)
 # --- batch forms restricted to the records the live jobs accept ---------------------------------
 
 def _on_time_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.on_time(_records(spark, tables_dir))
+    return lateness.on_time(_shared_records(spark, tables_dir))
 
 
 def log_split_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
