@@ -29,18 +29,25 @@ def commits(spark: SparkSession, job_dir: str) -> DataFrame | None:
         return None
 
 
+_LOGS: dict[str, dict[int, dict]] = {}
+
+
+def _log(spark: SparkSession, job_dir: str) -> dict[int, dict]:
+    """Committed markers by batch id, read once per process and kept up to date on commit."""
+    if job_dir not in _LOGS:
+        c = commits(spark, job_dir)
+        _LOGS[job_dir] = {} if c is None else {r["batch_id"]: r.asDict() for r in c.collect()}
+    return _LOGS[job_dir]
+
+
 def is_committed(spark: SparkSession, job_dir: str, batch_id: int) -> bool:
-    c = commits(spark, job_dir)
-    return c is not None and c.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    return batch_id in _log(spark, job_dir)
 
 
 def last_commit(spark: SparkSession, job_dir: str) -> dict | None:
     """The committed marker with the greatest batch id, as a dict (or None)."""
-    c = commits(spark, job_dir)
-    if c is None:
-        return None
-    rows = c.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return rows[0].asDict() if rows else None
+    log = _log(spark, job_dir)
+    return log[max(log)] if log else None
 
 
 def write(df: DataFrame, job_dir: str, name: str, batch_id: int, fmt: str = "parquet",
@@ -64,6 +71,7 @@ def commit(spark: SparkSession, job_dir: str, batch_id: int, **values) -> None:
     cols = {"batch_id": batch_id, **values}
     schema = ", ".join(f"{k} {'bigint' if isinstance(v, int) or v is None else 'string'}" for k, v in cols.items())
     spark.createDataFrame([tuple(cols.values())], schema).write.mode("append").parquet(path(job_dir, COMMITS))
+    _log(spark, job_dir)[batch_id] = dict(cols)
 
 
 def read_committed(spark: SparkSession, job_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
