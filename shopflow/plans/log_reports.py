@@ -426,3 +426,8 @@ def write_log_split(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
      .partitionBy("topic").text(os.path.join(out_dir, "topics")))
     (logs.rejected_lines(lines).select("seq", "received_at", "reason", "body").write.mode("errorifexists")
      .json(os.path.join(out_dir, "quarantine")))
+
+
+def earliest_per_window_on_time(spark: SparkSession, tables_dir: str, size_ms: int = 5_000) -> DataFrame:
+    return visitors.earliest_per_window(logs.page_logs(_on_time_records(spark, tables_dir)), size_ms).select(
+        "mid", "window_start", "seq", "ts", "page_id")
