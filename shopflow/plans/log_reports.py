@@ -118,19 +118,32 @@ def daily_visitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_visitor_counts(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
-    """Estimated unique visitors per UTC day from HLL sketches.
+def approx_daily_visitor_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Estimated unique visitors per UTC day.
 
-    Sketches merge in any order and split, so a daily sketch can be stored and
-    unioned over long histories (``hll_union_agg``).  ``lg_k`` = 16 keeps the
-    relative standard error near 0.4%.
+    HyperLogLog++ registers merge by taking maxima, so the estimate of a day does not
+    depend on how its page views are split over tasks or ordered; ``rsd`` = 0.5%
+    keeps it well inside 2% of the exact count.  For dashboards over long histories,
+    ``daily_visitor_sketches`` stores one mergeable sketch per day instead.
     """
-    daily = (
+    return (
+        visitors.with_visit_date(_pages(spark, tables_dir))
+        .groupBy("visit_date")
+        .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("visitors"))
+    )
+
+
+def daily_visitor_sketches(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """One HLL sketch of the distinct devices per UTC day, to store and union later.
+
+    ``hll_union_agg`` over any range of stored days, then ``hll_sketch_estimate``,
+    gives the distinct devices of the range without rereading the logs.
+    """
+    return (
         visitors.with_visit_date(_pages(spark, tables_dir))
         .groupBy("visit_date")
         .agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
     )
-    return daily.select("visit_date", F.hll_sketch_estimate("sketch").cast("double").alias("visitors"))
 
 
 def daily_visitors_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
