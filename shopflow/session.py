@@ -34,19 +34,25 @@ def builder(master: str | None = None, shuffle_partitions: int | None = None) ->
     return b
 
 
+_FALLBACK: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir``.  When the session has none (a local run or a
-    test), a fresh local folder is created and set for this session.
+    test), one fresh local folder is made for this session and used as the RDD
+    checkpoint folder too.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current
-    path = tempfile.mkdtemp(prefix="shopflow-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    key = id(spark.sparkContext)
+    if key not in _FALLBACK:
+        _FALLBACK[key] = tempfile.mkdtemp(prefix="shopflow-")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(_FALLBACK[key])
+    return _FALLBACK[key]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -68,3 +68,39 @@ def to_topic_value(rows: DataFrame, key: str | None = None) -> DataFrame:
     if key:
         cols.insert(0, F.col(key).cast("string").alias("key"))
     return rows.select(*cols)
+
+
+def read_kafka_lines(spark: SparkSession, bootstrap: str, topic: str, extra: dict[str, str] | None = None
+                     ) -> DataFrame:
+    """A Kafka topic as raw lines with the landed-table columns.
+
+    ``seq`` is the record's offset, ``topic_part`` its partition and ``received_at`` its
+    broker timestamp; the body is the UTF-8 value.  Offsets order records within a
+    partition only, so a job that needs one arrival order across partitions reads a
+    single-partition topic (or lands lines with a global ``seq`` first).  Needs the
+    Spark Kafka connector on the classpath.
+    """
+    from pyspark.sql import functions as F
+
+    opts = {**kafka_options(bootstrap, topic), **(extra or {})}
+    raw = spark.readStream.format("kafka").options(**opts).load()
+    return raw.select(
+        F.col("offset").alias("seq"),
+        F.col("partition").cast("int").alias("topic_part"),
+        F.col("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("collector"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
+def write_kafka(rows: DataFrame, bootstrap: str, checkpoint: str, topic: str | None = None):
+    """Stream rows with a ``value`` (and optional ``topic``) column to Kafka.
+
+    Without ``topic`` each row names its own target topic, as routed facts do.  The
+    Kafka sink delivers at least once; consumers de-duplicate on the ``seq`` inside
+    the value.
+    """
+    w = rows.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+    if topic:
+        w = w.option("topic", topic)
+    return w.option("checkpointLocation", checkpoint).start()
