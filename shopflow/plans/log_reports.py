@@ -238,10 +238,21 @@ def launches_by_channel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _impression_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.impressions(_records(spark, tables_dir)).select(
-        "seq", "mid", "ts",
-        jsonv.text("display", "$.item").alias("item"),
-        jsonv.text("display", "$.display_type").alias("display_type"),
+    """One narrow row per impression: seq, display_pos, mid, ts, item, display_type.
+
+    Elements are exploded and their two fields read before de-duplication, so the
+    shuffle on ``(seq, display_pos)`` carries a few short strings instead of whole
+    display arrays.  Copies of a line explode into equal rows.
+    """
+    parsed = logs.parse_log_lines(tables.log_lines(spark, tables_dir)).where(F.col("reason").isNull())
+    return (
+        logs.impressions(parsed)
+        .select(
+            "seq", "display_pos", "mid", "ts",
+            jsonv.text("display", "$.item").alias("item"),
+            jsonv.text("display", "$.display_type").alias("display_type"),
+        )
+        .dropDuplicates(["seq", "display_pos"])
     )
 
 
