@@ -29,6 +29,8 @@ from shopflow.operators import rules
 from shopflow.sources import topics
 from shopflow.streaming import batches
 
+# hash buckets of a dimension table; a batch rewrites only the buckets it touches.
+# Fixed for the life of the tables; size it so one bucket stays a few hundred MB.
 BUCKETS = 16
 USER_DIMENSION = "dim_user_info"
 
