@@ -99,6 +99,15 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def dedupe_narrow(df: DataFrame) -> DataFrame:
+    """``dedupe_lines`` for a projection of plain columns.
+
+    Copies of a line are equal in every derived column, so ``distinct`` gives one
+    row per ``seq``; it groups by hashing rather than sorting.
+    """
+    return df.distinct()
+
+
 def valid_records(lines: DataFrame) -> DataFrame:
     """Valid records, each ``seq`` once."""
     return dedupe_lines(parse_log_lines(lines).where(F.col("reason").isNull()))
@@ -123,7 +132,8 @@ def checkpointed_records(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(session.shared_dir(spark))
-    return valid_records(lines).select(*NARROW_FIELDS).checkpoint(eager=True)
+    valid = parse_log_lines(lines).where(F.col("reason").isNull()).select(*NARROW_FIELDS)
+    return dedupe_narrow(valid).checkpoint(eager=True)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

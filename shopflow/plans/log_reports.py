@@ -245,15 +245,15 @@ def _impression_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     display arrays.  Copies of a line explode into equal rows.
     """
     parsed = logs.parse_log_lines(tables.log_lines(spark, tables_dir)).where(F.col("reason").isNull())
-    return (
+    items = (
         logs.impressions(parsed)
         .select(
             "seq", "display_pos", "mid", "ts",
             jsonv.text("display", "$.item").alias("item"),
             jsonv.text("display", "$.display_type").alias("display_type"),
         )
-        .dropDuplicates(["seq", "display_pos"])
     )
+    return logs.dedupe_narrow(items)
 
 
 def impressions_by_item_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def arrival_delay_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collector_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines per collector and UTC hour of arrival, with how many were unusable."""
-    lines = logs.dedupe_lines(
+    lines = logs.dedupe_narrow(
         logs.parse_log_lines(tables.log_lines(spark, tables_dir)).select("seq", "collector", "received_at", "reason")
     )
     return lines.groupBy(
