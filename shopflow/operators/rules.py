@@ -20,6 +20,30 @@ UPSERT_OPS = ("+I", "+U")
 BROADCAST_LIMIT = 1_000_000
 
 
+def project_rules(table: DataFrame) -> DataFrame:
+    """The seven rule columns of a rule table, in order, names in snake_case."""
+    return table.select(*RULE_COLUMNS)
+
+
+def rule_changelog(route_rules: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """The rules as one changelog: the starting snapshot as inserts, then the changes.
+
+    Columns: ``seq`` (NULL for the snapshot, else ``rule_seq``), ``op``, ``at`` (when the
+    change was committed; NULL for the snapshot) and the seven rule columns.
+    """
+    snapshot = project_rules(route_rules).select(
+        F.lit(None).cast("bigint").alias("seq"), F.lit("+I").alias("op"), F.lit(None).cast("timestamp").alias("at"),
+        *RULE_COLUMNS,
+    )
+    changes = rule_changes.select(F.col("rule_seq").alias("seq"), "op", F.col("changed_at").alias("at"), *RULE_COLUMNS)
+    return snapshot.unionByName(changes)
+
+
+def changelog_upserts(changelog: DataFrame) -> DataFrame:
+    """Inserts and after-images only: retractions (``-U``, ``-D``) dropped."""
+    return changelog.where(F.col("op").isin(*UPSERT_OPS))
+
+
 def rule_timeline(route_rules: DataFrame, rule_changes: DataFrame, honor_deletes: bool = True) -> DataFrame:
     """Versions of each rule, applying the changelog in ``rule_seq`` order.
 
@@ -28,17 +52,13 @@ def rule_timeline(route_rules: DataFrame, rule_changes: DataFrame, honor_deletes
     Starting rules have ``valid_from`` NULL.  Columns: the seven rule columns,
     ``valid_from``, ``valid_to`` (NULL while in force).
     """
-    start = route_rules.select(
-        *RULE_COLUMNS, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("rule_seq"),
-        F.lit(True).alias("starts"),
-    )
-    ops = list(UPSERT_OPS) + (["-D"] if honor_deletes else [])
-    events = rule_changes.where(F.col("op").isin(*ops)).select(
-        *RULE_COLUMNS, F.col("changed_at").alias("at"), "rule_seq", F.col("op").isin(*UPSERT_OPS).alias("starts"),
-    )
+    log = rule_changelog(route_rules, rule_changes)
+    kept = log.where(F.col("op").isin(*UPSERT_OPS, *(["-D"] if honor_deletes else [])))
+    events = kept.select(*RULE_COLUMNS, "at", F.col("seq").alias("rule_seq"),
+                         F.col("op").isin(*UPSERT_OPS).alias("starts"))
     w = Window.partitionBy(*KEY).orderBy(F.col("rule_seq").asc_nulls_first())
     return (
-        start.unionByName(events)
+        events
         .withColumn("valid_to", F.lead("at").over(w))
         .where(F.col("starts"))
         .select(*RULE_COLUMNS, F.col("at").alias("valid_from"), "valid_to", "rule_seq")
@@ -60,14 +80,14 @@ def rules_in_force(route_rules: DataFrame, rule_changes: DataFrame) -> DataFrame
     Retractions (``-U``, ``-D``) are ignored, as the routing job does.
     Columns: the seven rule columns, ``valid_from`` (NULL = always), ``valid_to``.
     """
-    ups = rule_changes.where(F.col("op").isin(*UPSERT_OPS)).select(*RULE_COLUMNS, "changed_at", "rule_seq")
+    ups = changelog_upserts(rule_changes).select(*RULE_COLUMNS, "changed_at", "rule_seq")
     instants = ups.select(*KEY, F.col("changed_at").alias("valid_from")).distinct()
     cand = instants.join(ups, KEY).where(F.col("changed_at") <= F.col("valid_from"))
     winners = cand.groupBy(*KEY, "valid_from").agg(
         F.max_by(F.struct(*[c for c in RULE_COLUMNS if c not in KEY]), "rule_seq").alias("r")
     ).select(*KEY, "r.*", "valid_from")
     first_change = instants.groupBy(*KEY).agg(F.min("valid_from").alias("valid_to"))
-    initial = route_rules.select(*RULE_COLUMNS).join(first_change, KEY, "left").select(
+    initial = project_rules(route_rules).join(first_change, KEY, "left").select(
         *RULE_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
     )
     w = Window.partitionBy(*KEY).orderBy("valid_from")
