@@ -125,7 +125,9 @@ def checkpointed_records(lines: DataFrame) -> DataFrame:
     Queries that join a per-device result back to the records read them twice; an
     eager ``checkpoint()`` into the session's shared checkpoint folder makes the
     bodies parse once and cuts the lineage, so a lost executor re-reads the files
-    instead of re-parsing.
+    instead of re-parsing.  The join back on ``seq`` then shuffles these narrow
+    rows (the checkpoint keeps no partitioning), which costs far less than a second
+    scan and parse of the raw bodies.
     """
     from shopflow import session
 
