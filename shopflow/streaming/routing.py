@@ -107,6 +107,9 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
                 known = batches.read_committed(spark, job_dir, "dim_schemas").select("dim_table").distinct()
             new_tables = schemas if known is None else schemas.join(known, "dim_table", "left_anti")
             batches.write(new_tables, job_dir, "dim_schemas", batch_id)
+            props = dims.table_properties(route_rules, rule_changes).join(
+                new_tables.select("dim_table").distinct(), "dim_table", "left_semi")
+            batches.write(props, job_dir, "dim_properties", batch_id)
             delta = dims.snapshot_with_seq(
                 dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension")))
             ).withColumn("bucket", _bucket()).persist()
@@ -158,5 +161,10 @@ def dimension_schemas(spark: SparkSession, job_dir: str) -> DataFrame:
     return batches.read_committed(spark, job_dir, "dim_schemas").drop("batch_id")
 
 
+def dimension_properties(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Table-creation suffixes (``sink_extend``) per dimension table, kept as properties only."""
+    return batches.read_committed(spark, job_dir, "dim_properties").drop("batch_id")
+
+
 def quarantine(spark: SparkSession, job_dir: str) -> DataFrame:
     return batches.read_committed(spark, job_dir, "quarantine").drop("batch_id")
