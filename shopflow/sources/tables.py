@@ -8,6 +8,7 @@ is a stored dimension table.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,15 @@ DIM_USER_PRIOR = "dim_user_prior"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """``<name>.parquet`` under the folder; a bare ``<name>`` folder is used when only that
+    exists locally.  Folders given as URIs (``hdfs://``, ``s3a://``, ``file:``) use
+    ``<name>.parquet``.
+    """
     path = os.path.join(tables_dir, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in tables_dir else os.path.join(tables_dir, name)
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", tables_dir) or os.path.exists(path):
+        return path
+    bare = os.path.join(tables_dir, name)
+    return bare if os.path.exists(bare) else path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
