@@ -78,6 +78,10 @@ def ship_package(spark: SparkSession) -> None:
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
+    if "://" in shared_dir(spark):
+        # a cluster folder: the package comes with the job (``--py-files``)
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(run_dir(spark, "pyfiles"), "shopflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
