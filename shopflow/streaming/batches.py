@@ -74,9 +74,20 @@ def commit(spark: SparkSession, job_dir: str, batch_id: int, **values) -> None:
     _log(spark, job_dir)[batch_id] = dict(cols)
 
 
-def read_committed(spark: SparkSession, job_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """An output table restricted to committed batches."""
-    out = spark.read.format(fmt).load(path(job_dir, name))
+def read_committed(spark: SparkSession, job_dir: str, name: str, fmt: str = "parquet",
+                   schema: str | None = None) -> DataFrame:
+    """An output table restricted to committed batches.
+
+    With ``schema`` (which includes ``batch_id`` and any other partition columns) an
+    output that has not received a row yet reads as an empty table.
+    """
+    reader = spark.read.format(fmt)
+    try:
+        out = (reader.schema(schema) if schema else reader).load(path(job_dir, name))
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     c = commits(spark, job_dir)
     if c is None:
         return out.limit(0)
