@@ -32,6 +32,11 @@ from shopflow.streaming import batches
 # hash buckets of a dimension table; a batch rewrites only the buckets it touches.
 # Fixed for the life of the tables; size it so one bucket stays a few hundred MB.
 BUCKETS = 16
+
+FACTS_SCHEMA = "seq bigint, value string, received_at timestamp, sink_table string, batch_id bigint"
+SCHEMAS_SCHEMA = "dim_table string, column_name string, is_key boolean, batch_id bigint"
+PROPERTIES_SCHEMA = "dim_table string, extends array<string>, batch_id bigint"
+QUARANTINE_SCHEMA = "seq bigint, received_at timestamp, reason string, batch_id bigint"
 USER_DIMENSION = "dim_user_info"
 
 
@@ -102,10 +107,8 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
             )
             batches.write(facts, job_dir, "facts", batch_id, partition_by=("sink_table",))
             schemas = dims.dimension_schemas(route_rules, rule_changes)
-            known = None
-            if _exists(spark, job_dir, "dim_schemas"):
-                known = batches.read_committed(spark, job_dir, "dim_schemas").select("dim_table").distinct()
-            new_tables = schemas if known is None else schemas.join(known, "dim_table", "left_anti")
+            known = batches.read_committed(spark, job_dir, "dim_schemas", schema=SCHEMAS_SCHEMA)
+            new_tables = schemas.join(known.select("dim_table").distinct(), "dim_table", "left_anti")
             batches.write(new_tables, job_dir, "dim_schemas", batch_id)
             props = dims.table_properties(route_rules, rule_changes).join(
                 new_tables.select("dim_table").distinct(), "dim_table", "left_semi")
@@ -131,14 +134,6 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
     return run
 
 
-def _exists(spark: SparkSession, job_dir: str, name: str) -> bool:
-    try:
-        spark.read.parquet(batches.path(job_dir, name)).limit(0).count()
-        return True
-    except Exception:
-        return False
-
-
 def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint: str, rule_source: RuleSource,
                   prior: DataFrame | None = None) -> None:
     """Route everything published to the change topic so far, resuming from the checkpoint."""
@@ -149,7 +144,7 @@ def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint:
 
 
 def facts(spark: SparkSession, job_dir: str) -> DataFrame:
-    return batches.read_committed(spark, job_dir, "facts").drop("batch_id")
+    return batches.read_committed(spark, job_dir, "facts", schema=FACTS_SCHEMA).drop("batch_id")
 
 
 def dimension_tables(spark: SparkSession, job_dir: str, prior: DataFrame | None = None) -> DataFrame:
@@ -158,13 +153,13 @@ def dimension_tables(spark: SparkSession, job_dir: str, prior: DataFrame | None
 
 
 def dimension_schemas(spark: SparkSession, job_dir: str) -> DataFrame:
-    return batches.read_committed(spark, job_dir, "dim_schemas").drop("batch_id")
+    return batches.read_committed(spark, job_dir, "dim_schemas", schema=SCHEMAS_SCHEMA).drop("batch_id")
 
 
 def dimension_properties(spark: SparkSession, job_dir: str) -> DataFrame:
     """Table-creation suffixes (``sink_extend``) per dimension table, kept as properties only."""
-    return batches.read_committed(spark, job_dir, "dim_properties").drop("batch_id")
+    return batches.read_committed(spark, job_dir, "dim_properties", schema=PROPERTIES_SCHEMA).drop("batch_id")
 
 
 def quarantine(spark: SparkSession, job_dir: str) -> DataFrame:
-    return batches.read_committed(spark, job_dir, "quarantine").drop("batch_id")
+    return batches.read_committed(spark, job_dir, "quarantine", schema=QUARANTINE_SCHEMA).drop("batch_id")
