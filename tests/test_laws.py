@@ -50,3 +50,14 @@ def test_dimension_snapshot_in_seq_ranges(spark, mid_dir):
     a = sorted(tuple(r) for r in whole.collect())
     b = sorted(tuple(r) for r in step.collect())
     assert a == b
+
+
+def test_lateness_independent_of_block_size(spark, small_dir):
+    from shopflow.operators import lateness
+
+    rec = logs.valid_records(tables.log_lines(spark, small_dir)).select("seq", "mid", "ts")
+    runs = []
+    for block in (3, 64, 1 << 20):
+        marked = lateness.mark_late(rec, block_size=block)
+        runs.append(sorted((r.seq, r.prior_max_ts, r.late) for r in marked.collect()))
+    assert runs[0] == runs[1] == runs[2]
