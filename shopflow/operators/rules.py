@@ -96,8 +96,16 @@ def rules_in_force(route_rules: DataFrame, rule_changes: DataFrame) -> DataFrame
 
 
 def _maybe_broadcast(rules: DataFrame) -> DataFrame:
-    """Broadcast the rule side only when its row count is within the checked bound."""
-    return F.broadcast(rules) if rules.count() <= BROADCAST_LIMIT else rules
+    """Broadcast the rule side only within a checked row bound.
+
+    The rules are configuration, so they are computed once and, when at most
+    ``BROADCAST_LIMIT`` rows, turned into a local relation that is broadcast; the join
+    does not recompute them.  A larger rule set stays distributed and Spark picks the join.
+    """
+    rows = rules.limit(BROADCAST_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_LIMIT:
+        return rules
+    return F.broadcast(rules.sparkSession.createDataFrame(rows, rules.schema))
 
 
 def match_at_arrival(changes: DataFrame, intervals: DataFrame, time_col: str = "received_at") -> DataFrame:
