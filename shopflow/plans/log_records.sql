@@ -14,7 +14,7 @@ typed AS (
     CASE WHEN j IS NOT NULL THEN json_extract_string(j, '$.ts') END AS ts_text
   FROM checked
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN j IS NULL THEN 'bad_json'
          WHEN mid_type IS DISTINCT FROM 'VARCHAR' OR mid_text = '' THEN 'no_mid'
@@ -34,7 +34,7 @@ records AS (
     json_extract_string(j, '$.common.ch') AS channel,
     json_extract_string(j, '$.start.entry') AS start_entry,
     CASE WHEN json_type(j, '$.displays') = 'ARRAY' THEN CAST(json_array_length(j, '$.displays') AS INTEGER) ELSE 0 END AS n_displays
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 ),
 flagged AS (
   SELECT *, CASE WHEN row_number() OVER (PARTITION BY mid ORDER BY ts, seq) = 1 THEN '1' ELSE '0' END AS is_new
