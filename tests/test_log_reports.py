@@ -72,3 +72,11 @@ def test_dwell_quantiles_rank_error(spark, mid_dir):
         for q, v in ((0.5, got[page].p50_ms), (0.9, got[page].p90_ms)):
             lo, hi = bisect.bisect_left(vs, v) + 1, bisect.bisect_right(vs, v)
             assert lo <= hi and lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n, (page, q, v, lo, hi, n)
+
+
+@pytest.mark.parametrize("name", LOG_QUERIES)
+def test_matches_reference_sql_mid(spark, mid_dir, duck_mid, name):
+    df = getattr(log_reports, name)(spark, mid_dir)
+    got = spark_rows(df)
+    want = duck_rows(duck_mid, oracles.load_sql(name), df.columns)
+    assert got == want, diff(got, want)
