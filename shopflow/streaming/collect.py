@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shopflow.functions import timecols
 from shopflow.sources import topics
@@ -24,7 +25,8 @@ RAW_TOPIC = "raw_topic"
 def _archived(spark: SparkSession, job_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema("seq bigint, body string, arrival_date date").json(batches.path(job_dir, ARCHIVE))
-    except Exception:
+    except AnalysisException:
+        # nothing archived yet
         return None
 
 
