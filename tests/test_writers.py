@@ -45,3 +45,16 @@ def test_topic_value_is_json(spark):
     df = spark.createDataFrame([(1, "a", None)], "seq long, mid string, page_id string")
     row = topics.to_topic_value(df, key="mid").collect()[0]
     assert row.key == "a" and json.loads(row.value) == {"seq": 1, "mid": "a"}
+
+
+def test_write_log_split_quarantine(spark, odd_dir):
+    from shopflow.operators import logs
+    from shopflow.sources import tables
+
+    out = tempfile.mkdtemp(prefix="split-odd-")
+    log_reports.write_log_split(spark, odd_dir, out)
+    q = spark.read.json(os.path.join(out, "quarantine"))
+    reasons = {r.reason for r in q.select("reason").distinct().collect()}
+    assert reasons <= {"bad_json", "no_mid", "no_ts"}
+    assert q.count() == q.select("seq").distinct().count()
+    assert q.count() == logs.rejected_lines(tables.log_lines(spark, odd_dir)).count()
