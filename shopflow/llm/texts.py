@@ -59,3 +59,15 @@ def _arrow_type(name: str) -> pa.DataType:
 def fold(doc_id: Column, folds: int) -> Column:
     """A fixed fold of a document, ``crc32`` of its id as text modulo ``folds``; fold 1 is held out."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def per_text(spark: SparkSession, work: Callable[[str | None], object], kind: str) -> Callable[[str], Column]:
+    """A column function that applies ``work`` to each text, so that a job can keep all columns of its rows."""
+    import pandas as pd
+
+    session.ship_package(spark)
+
+    def run(column: pd.Series) -> pd.Series:
+        return pd.Series([work(t) for t in column], dtype=object)
+
+    return F.pandas_udf(run, kind)
