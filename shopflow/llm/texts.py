@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,6 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def per_text(spark: SparkSession, work: Callable[[str | None], object], kind: str) -> Callable[[str], Column]:
     """A column function that applies ``work`` to each text, so that a job can keep all columns of its rows."""
-    import pandas as pd
-
     session.ship_package(spark)
 
     def run(column: pd.Series) -> pd.Series:
