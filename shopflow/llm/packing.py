@@ -26,7 +26,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, part, place, ids``: 16-bit ids with the end token, and the tokens before them in the partition."""
 
     def work(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        encoder = tokens.ByteLevelEncoder(vocabulary)
+        encoder = tokens.byte_level_encoder(vocabulary)
         partition, at = TaskContext.get().partitionId(), 0
         for part in parts:
             ids = [encoder.encode(t) + END.to_bytes(2, "little") for t in part["text"]]

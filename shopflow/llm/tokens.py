@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
-
-import numpy as np
+from array import array
+from functools import lru_cache
 
 #: Words remembered by one task; when full, the memory starts anew.
 REMEMBERED = 400_000
@@ -21,37 +22,49 @@ class ByteLevelEncoder:
 
     Its split pattern never joins a space to what stands before it, unless there is white space on
     both sides.  So a text is cut before each space, and each piece is encoded once and remembered.
-    Texts with white space around a space, or with something like a special token, are encoded whole.
+    New pieces go through the same vocabulary's rank file (``.tiktoken``, beside the JSON file), which
+    is several times faster on short strings.  Texts with white space around a space, or with
+    something like a special token, are encoded whole.
     """
 
     _whole = re.compile(r"\s \s|<\|")
+    _pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str) -> None:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids do not fit 16 bits")
+        with open(path.removesuffix(".json") + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._pieces = Encoding("pieces", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u2").tobytes()
-                for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encode(self, piece: str) -> bytes:
+        return array("H", self._pieces.encode_ordinary(piece)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if self._whole.search(text):
-            return self._encode([text])[0]
+            return array("H", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
         known = self._known
         if new := list(set(rest).difference(known)):
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(set(rest))
-            known.update(zip(new, self._encode([" " + piece for piece in new])))
-        return b"".join([self._encode([first])[0] if first else b"", *map(known.__getitem__, rest)])
+            known.update((piece, self._encode(" " + piece)) for piece in new)
+        return b"".join([self._encode(first), *map(known.__getitem__, rest)])
+
+
+@lru_cache(maxsize=1)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The encoder of this worker process; what it remembers serves its later tasks too."""
+    return ByteLevelEncoder(path)
 
 
 def whole_tokens(path: str) -> frozenset[str]:
