@@ -170,8 +170,8 @@ def pair_filter(docs: DataFrame, tokens: int, filter_bytes: int) -> PairFilter:
                     bits[_positions(keys[levels >= level], level - lowest, len(bits)).ravel()] = 1
                 yield {"shard": [shard], "bits": [np.packbits(bits, bitorder="little").tobytes()]}
 
-    return PairFilter({r[0]: bytes(r[1]) for r in texts.over_batches(counted, build, "shard int, bits binary").collect()},
-                      shards, 1 << lowest)
+    built = texts.over_batches(counted, build, "shard int, bits binary").toArrow()
+    return PairFilter(dict(zip(built["shard"].to_pylist(), built["bits"].to_pylist())), shards, 1 << lowest)
 
 
 def _shared_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,14 +183,14 @@ def _shared_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         if total > most:
             break
         least = found
-    table = counts.filter(level >= least).toPandas()
-    words = table["word"].to_numpy(np.int64).view(np.uint64)
+    table = counts.filter(level >= least).toArrow()
+    words = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return words[order], table["n"].to_numpy(np.int64)[order]
+    return words[order], table["n"].to_numpy()[order]
 
 
-def score(docs: DataFrame, training: DataFrame, share: float = 0.2, shared_words: int = 1_000_000,
-          filter_bytes: int = 64 << 20) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, share: float = 0.2, shared_words: int = 300_000,
+          filter_bytes: int = 32 << 20) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every whole text of ``docs``.
 
     ``base_score`` is the log10 probability under word counts with half a count added, ``score`` that of
