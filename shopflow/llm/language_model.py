@@ -231,20 +231,18 @@ def score(docs: DataFrame, training: DataFrame, share: float = 0.2, shared_words
                 "doc_id": ids, "n_tokens": np.diff([*begins, len(tokens)]), "n_known": np.add.reduceat((~rare).astype(np.int64), begins),
                 "base": np.add.reduceat(np.where(rare, 0.0, np.log10(own + 0.5)), begins),
                 "pairs": np.add.reduceat(np.where(open_, np.log10(rest) - divisor, both), begins),
-                "open": [tokens[a:b][open_[a:b]].view(np.int64) for a, b in zip(begins, ends)],
-                "closed": [tokens[a:b][(rare & ~open_)[a:b]].view(np.int64) for a, b in zip(begins, ends)]}
+                "rare": [tokens[a:b][rare[a:b]].view(np.int64) for a, b in zip(begins, ends)],
+                "is_open": [open_[a:b][rare[a:b]].astype(np.int32) for a, b in zip(begins, ends)]}
 
     scored = texts.over_batches(
         docs.select(F.col("doc_id").cast("long"), "text"), work,
-        "doc_id long, n_tokens long, n_known long, base double, pairs double, open array<bigint>, closed array<bigint>").checkpoint()
-
-    def waiting(column: str, is_open: bool) -> DataFrame:
-        return scored.select("doc_id", F.explode(column).alias("word"), F.lit(is_open).alias("is_open"))
+        "doc_id long, n_tokens long, n_known long, base double, pairs double, rare array<bigint>, is_open array<int>").checkpoint()
 
+    waiting = scored.select("doc_id", F.explode(F.arrays_zip(F.col("rare").alias("word"), "is_open")).alias("w")).select("doc_id", "w.*")
     n = F.coalesce("n", F.lit(0))
-    late = (waiting("open", True).union(waiting("closed", False)).join(counts, "word", "left").groupBy("doc_id").agg(
+    late = (waiting.join(counts, "word", "left").groupBy("doc_id").agg(
         F.sum((n > 0).cast("long")).alias("late_known"), F.sum(F.log10(n + 0.5)).alias("late_base"),
-        F.sum(F.when(F.col("is_open"), F.log10(n + 0.5)).otherwise(0.0)).alias("late_pairs")))
+        F.sum(F.col("is_open") * F.log10(n + 0.5)).alias("late_pairs")))
 
     def plus(column: str, more: str) -> Column:
         return F.col(column) + F.coalesce(more, F.lit(0))
