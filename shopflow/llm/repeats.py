@@ -30,7 +30,7 @@ from shopflow.llm import texts
 
 LENGTH, GRAM = 100, 50
 CROWDED = 300
-_PIECE = 1 << 22
+_PIECE = 1 << 20
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -44,8 +44,15 @@ class _Hasher:
         powers, self._inverses = _powers(len(data))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * powers[:len(data)], dtype=np.uint64)])
 
-    def stretch(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        mixed = (self._sums[start + size] - self._sums[start]) * self._inverses[start]
+    def grams(self, size: int) -> np.ndarray:
+        """Hashes of all stretches of one size."""
+        return self._mixed((self._sums[size:] - self._sums[:-size]) * self._inverses[:len(self._sums) - size])
+
+    def stretch(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return self._mixed((self._sums[start + size] - self._sums[start]) * self._inverses[start])
+
+    @staticmethod
+    def _mixed(mixed: np.ndarray) -> np.ndarray:
         mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
         return mixed ^ (mixed >> np.uint64(29))
 
@@ -66,7 +73,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if not len(starts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     hasher = _Hasher(data)
-    grams = hasher.stretch(np.arange(len(data) - GRAM + 1), GRAM)
+    grams = hasher.grams(GRAM)
     # the place in the low bits: of equal grams the leftmost counts, and the minimum tells where it is
     least = (grams & ~np.uint64(0xFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
     wide, reach = LENGTH - GRAM + 1, 1
@@ -75,11 +82,11 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         reach *= 2
     least = np.minimum(least[:len(starts)], least[wide - reach:wide - reach + len(starts)])
     anchor = (least & np.uint64(0xFFFFFF)).astype(np.int64)
-    text = np.searchsorted(ends, starts, "right")
-    inside = starts + LENGTH <= ends[np.minimum(text, len(ends) - 1)]
-    starts, anchor, text = starts[inside], anchor[inside], text[inside]
+    end = np.repeat(ends, np.diff(ends, prepend=0))[:len(starts)]
+    inside = starts + LENGTH <= end
+    starts, anchor, end = starts[inside], anchor[inside], end[inside]
     new = np.ones(len(starts), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    new[1:] = (anchor[1:] != anchor[:-1]) | (end[1:] != end[:-1])
     first = np.nonzero(new)[0]
     count = np.diff([*first, len(starts)])
     return starts[first], count, grams[anchor[first]], hasher.stretch(starts[first], count + LENGTH - 1)
