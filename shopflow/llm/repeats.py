@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopflow import session
 from shopflow.llm import texts
 
-LENGTH, GRAM = 100, 50
+LENGTH, GRAM = 100, 40
 CROWDED = 300
 _PIECE = 1 << 20
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -112,6 +112,17 @@ def _pieces(parts: Iterator[dict[str, list]]) -> Iterator[list[tuple[int, int, b
 _ENTRY = np.dtype([("anchor", "<u4"), ("whole", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "u1")])
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries in text order, byte by byte over all of them, which Spark's shuffle compresses well."""
+    entries = entries[np.lexsort((entries["start"], entries["doc"]))]
+    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(_ENTRY.itemsize, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(_ENTRY).ravel()
+
+
 def _first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries sorted by anchor, content and place, and which of them are the first with their content."""
     entries = entries[np.lexsort((entries["start"], entries["doc"], entries["whole"], entries["anchor"]))]
@@ -142,15 +153,15 @@ def _equal_stretches(docs: DataFrame) -> DataFrame:
             for s in range(shards):
                 mine, first = _first(entries[shard == s])
                 # repeats within this group are settled here, so a common stretch goes on once
-                yield {"shard": [s], "entries": [mine[first].tobytes()], "settled": [b""]}
+                yield {"shard": [s], "entries": [_packed(mine[first])], "settled": [b""]}
                 if not first.all():
-                    yield {"shard": [(s + number) % shards], "entries": [b""], "settled": [mine[~first].tobytes()]}
+                    yield {"shard": [(s + number) % shards], "entries": [b""], "settled": [_packed(mine[~first])]}
 
     found = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64())])
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        entries, first = _first(np.frombuffer(b"".join(table["entries"].to_pylist()), _ENTRY))
-        settled = np.concatenate([entries[~first], np.frombuffer(b"".join(table["settled"].to_pylist()), _ENTRY)])
+        entries, first = _first(_unpacked(table["entries"]))
+        settled = np.concatenate([entries[~first], _unpacked(table["settled"])])
         edges = entries[first]
         _, own, variants = np.unique(edges["anchor"], return_inverse=True, return_counts=True)
         edges, variants = edges[variants[own] > 1], variants[own][variants[own] > 1]
@@ -206,8 +217,7 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller offset.
     """
-    session.shared_dir(docs.sparkSession)
-    found = _equal_stretches(docs).checkpoint()
+    found = texts.stored(_equal_stretches(docs), "stretches")
     edges = (found.filter("anchor is not null").groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"),
                   F.collect_list("anchor").alias("anchors")))  # at most one text's stretches
@@ -231,8 +241,9 @@ def repeats(docs: DataFrame) -> DataFrame:
             if spans:
                 yield dict(zip(("doc_id", "start", "size"), map(list, zip(*spans))))
 
-    pieces = texts.over_batches(docs.select(F.col("doc_id").cast("long"), "text").join(edges, "doc_id"), cut,
-                                "anchor long, doc_id long, start int, count int, data binary").checkpoint()
+    pieces = texts.stored(texts.over_batches(
+        docs.select(F.col("doc_id").cast("long"), "text").join(edges, "doc_id"), cut,
+        "anchor long, doc_id long, start int, count int, data binary"), "edges")
     maximal = texts.over_batches(pieces.filter("anchor is not null").repartition("anchor").sortWithinPartitions("anchor"),
                                  scan, "doc_id long, start int, size int")
     single = pieces.filter("anchor is null").select("data", "doc_id", "start")

@@ -57,6 +57,13 @@ def _arrow_type(name: str) -> pa.DataType:
     return _ARROW[name]
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written once as Parquet to the shared folder; compressed, where a checkpoint is not."""
+    path = f"{session.run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A fixed fold of a document, ``crc32`` of its id as text modulo ``folds``; fold 1 is held out."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
