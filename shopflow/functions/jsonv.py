@@ -15,8 +15,16 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(body: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL for null, empty or malformed text."""
-    return F.try_parse_json(body)
+    """Parse JSON text into a VARIANT; NULL for null, empty or malformed text.
+
+    ``try_parse_json`` alone ignores what follows the first value.  Wrapped in an array before a 0,
+    a text is one JSON value exactly if the array has that value and the 0.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit(",0]")))
+    alone = F.transform(F.array(wrapped), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return F.element_at(alone, 1)
 
 
 def with_parsed(df, body: str, name: str):

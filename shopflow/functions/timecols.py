@@ -18,6 +18,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_calendar(ms: Column, value: Column) -> Column:
+    """``value`` for times from year 1 to 9999, else NULL: a client may send any number as its time."""
+    return F.when(ms.between(-62_135_510_400_000, 253_402_214_400_000), value)
+
+
 def floor_to(ms: Column | str, step_ms: int) -> Column:
     """Round epoch milliseconds down to a multiple of ``step_ms`` (also for negatives)."""
     ms = _c(ms)
@@ -25,9 +30,10 @@ def floor_to(ms: Column | str, step_ms: int) -> Column:
 
 
 def day_of_ms(ms: Column | str, offset_ms: int = 0) -> Column:
-    """Calendar date of epoch milliseconds at a fixed UTC offset (0 = UTC)."""
+    """Calendar date of epoch milliseconds at a fixed UTC offset (0 = UTC); NULL outside the calendar."""
     shifted = _c(ms) + F.lit(offset_ms)
-    return F.date_from_unix_date(((shifted - F.pmod(shifted, F.lit(MS_PER_DAY))) / MS_PER_DAY).cast("int"))
+    return _in_calendar(
+        _c(ms), F.date_from_unix_date(((shifted - F.pmod(shifted, F.lit(MS_PER_DAY))) / MS_PER_DAY).cast("int")))
 
 
 def ms_of_timestamp(ts: Column | str) -> Column:
@@ -36,7 +42,7 @@ def ms_of_timestamp(ts: Column | str) -> Column:
 
 
 def timestamp_of_ms(ms: Column | str) -> Column:
-    return F.timestamp_millis(_c(ms))
+    return _in_calendar(_c(ms), F.timestamp_millis(_c(ms)))
 
 
 def utc_date_of_timestamp(ts: Column | str) -> Column:

@@ -256,14 +256,15 @@ def impression_json(body: Column | str, display_pos: Column | str, is_new: Colum
     pos = F.col(display_pos) if isinstance(display_pos, str) else display_pos
     is_new = F.col(is_new) if isinstance(is_new, str) else is_new
     v = F.parse_json(body)
-    elem = F.element_at(F.try_variant_get(v, "$.displays", "array<map<string,variant>>"), pos)
+    elem = F.coalesce(F.element_at(F.try_variant_get(v, "$.displays", "array<map<string,variant>>"), pos),
+                      F.create_map().cast("map<string,variant>"))
     common = F.map_concat(
         F.map_filter(F.try_variant_get(v, "$.common", "map<string,variant>"), lambda k, x: k != F.lit("is_new")),
         F.create_map(F.lit("is_new"), _variant_text(is_new)),
     )
     tail = F.map_concat(
         F.create_map(F.lit("ts"), F.try_variant_get(v, "$.ts", "variant")),
-        F.map_filter(common, lambda k, x: k != F.lit("page_id")),
+        F.map_filter(common, lambda k, x: ~k.isin("page_id", "ts")),
         F.create_map(F.lit("page_id"), F.try_variant_get(v, "$.page.page_id", "variant")),
     )
     merged = F.map_concat(F.map_filter(elem, lambda k, x: ~F.array_contains(F.map_keys(tail), k)), tail)

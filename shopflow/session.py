@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     key = id(spark.sparkContext)
     if key not in _FALLBACK:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         _FALLBACK[key] = tempfile.mkdtemp(prefix="shopflow-")
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(_FALLBACK[key])
@@ -59,7 +62,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path):
         os.makedirs(path, exist_ok=True)
     return path
 

@@ -7,7 +7,8 @@ One Structured Streaming query over the change topic; per micro-batch
 2. the cleaning filter keeps usable inserts and updates;
 3. the rules are read again, so rule changes apply from the next batch on, and each
    change meets the rule in force at its arrival (an as-of broadcast join);
-4. matched changes without ``data`` are quarantined (``no_data``);
+4. matched changes without ``data`` are quarantined (``no_data``), and so are dimension
+   changes that lack a key part (``no_key``);
 5. facts go to the ``facts`` output, partitioned by target topic;
 6. dimension tables are declared on first use (their columns from all their rules);
 7. dimension cells are merged into the stored tables: the cells are hashed into
@@ -90,9 +91,8 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
         if batches.is_committed(spark, job_dir, batch_id):
             return
         prev = batches.last_commit(spark, job_dir) or {}
-        prev_seq = prev.get("max_seq")
-        lines = batch if prev_seq is None else batch.where(F.col("seq") > F.lit(prev_seq))
-        parsed = ch.parse_change_lines(lines.dropDuplicates(["seq"])).persist()
+        positions = prev.get("positions")
+        parsed = ch.parse_change_lines(batches.unseen(batch, positions)).persist()
         try:
             bad = parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "reason")
             route_rules, rule_changes = rule_source.read(spark)
@@ -101,7 +101,9 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
             routed = ch.keep_sink_columns(rules.match_at_arrival(clean, intervals)).withColumn("sink", ch.sink_kind())
             routed = routed.persist()
             no_data = routed.where(~F.col("has_data")).select("seq", "received_at", F.lit("no_data").alias("reason"))
-            batches.write(bad.unionByName(no_data), job_dir, "quarantine", batch_id)
+            no_key = dims.rejected_keys(routed.where((F.col("sink") == F.lit("dimension")) & F.col("has_data"))).select(
+                "seq", "received_at", F.lit("no_key").alias("reason"))
+            batches.write(bad.unionByName(no_data).unionByName(no_key), job_dir, "quarantine", batch_id)
             facts = routed.where((F.col("sink") == F.lit("fact")) & F.col("data").isNotNull()).select(
                 "sink_table", "seq", ch.fact_value().alias("value"), "received_at"
             )
@@ -109,7 +111,8 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
             schemas = dims.dimension_schemas(route_rules, rule_changes)
             known = batches.read_committed(spark, job_dir, "dim_schemas", schema=SCHEMAS_SCHEMA)
             new_tables = schemas.join(known.select("dim_table").distinct(), "dim_table", "left_anti")
-            batches.write(new_tables, job_dir, "dim_schemas", batch_id)
+            # a later rule may add columns to a table that is declared already
+            batches.write(schemas.join(known, ["dim_table", "column_name"], "left_anti"), job_dir, "dim_schemas", batch_id)
             props = dims.table_properties(route_rules, rule_changes).join(
                 new_tables.select("dim_table").distinct(), "dim_table", "left_semi")
             batches.write(props, job_dir, "dim_properties", batch_id)
@@ -125,9 +128,7 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
                     batches.path(job_dir, f"dims/version={batch_id}"))
             delta.unpersist()
             routed.unpersist()
-            seq_max = parsed.agg(F.max("seq")).collect()[0][0]
-            max_seq = max([x for x in (prev_seq, seq_max) if x is not None], default=None)
-            batches.commit(spark, job_dir, batch_id, max_seq=max_seq, buckets=",".join(str(b) for b in touched))
+            batches.commit(spark, job_dir, batch_id, positions=batches.highest(parsed, positions), buckets=",".join(str(b) for b in touched))
         finally:
             parsed.unpersist()
 

@@ -92,9 +92,9 @@ def test_day_boundaries(spark):
 
 def test_bounces_by_timeout(spark):
     pages = _pages(spark, [
-        (1, "101", 10000, "home", None), (2, "101", 20000, "other", None),
-        (3, "102", 10000, "home", None), (4, "102", 39999, "good_list", "home"),
-        (5, "102", 50000, "good_list", "detail"), (6, "103", 5000, "x", ""), (7, "103", 5000, "y", " "),
+        (1, "dev_a", 64_000, "cart", None), (2, "dev_a", 71_500, "search", None),
+        (3, "dev_b", 130_250, "sale", None), (4, "dev_b", 160_249, "pay", "sale"),
+        (5, "dev_c", 5000, "x", ""), (6, "dev_c", 5000, "y", " "),
     ])
     at = {t: sorted(r.seq for r in visitors.bounces(pages, t, slice_ms=60_000).collect())
           for t in (30_000, 29_999, 10_000)}
