@@ -129,6 +129,16 @@ def rejected_keys(dims: DataFrame) -> DataFrame:
     return dims.where(valid_rule()).where(F.col("data").isNull() | F.exists(parts, lambda p: p.isNull()))
 
 
+def with_null_keys(routed: DataFrame) -> DataFrame:
+    """Routed dimension changes that cannot be stored, whole, with ``null_keys``: their key columns without a value.
+
+    A column has no value if ``data`` lacks it or holds null; empty strings are values.
+    """
+    absent = F.filter(lists.key_columns("sink_pk"), lambda k: ~jsonv.present(F.col("data")[k]))
+    return (routed.where((F.lower("sink_type") == F.lit("hbase")) & F.col("data").isNotNull())
+            .withColumn("null_keys", absent).where(F.size("null_keys") > 0))
+
+
 def prior_cells(table: DataFrame, dim_table: str, key_column: str = "id") -> DataFrame:
     """A stored dimension table in cell form, older than every change (``seq`` = -1)."""
     cols = table.columns

@@ -192,3 +192,15 @@ def dimension_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=AS_OF)
 def write_facts(facts: DataFrame, out_dir: str) -> None:
     """Write fact rows as JSON text, one folder per target topic (``sink_table``)."""
     facts.select("sink_table", "value").write.mode("errorifexists").partitionBy("sink_table").text(out_dir)
+
+
+def dimension_changes_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension changes of both databases that lack a key value, per dimension table and day."""
+    shop = rules.match_at_arrival(_clean(spark, tables_dir), rules.rules_in_force(*_rules(spark, tables_dir)))
+    depot = rules.match_current(
+        ch.clean_changes(ch.usable_changes(tables.spread(tables.read_table(spark, tables_dir, "depot_changes")))),
+        rules.project_rules(tables.read_table(spark, tables_dir, "depot_rules")))
+    rejected = [dims.with_null_keys(routed).select(F.col("sink_table").alias("dim_table"),
+                                                   timecols.utc_date_of_timestamp("received_at").alias("reject_date"))
+                for routed in (shop, depot)]
+    return rejected[0].union(rejected[1]).groupBy("dim_table", "reject_date").agg(F.count("*").alias("changes"))
