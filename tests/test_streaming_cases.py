@@ -9,6 +9,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from shopflow import session
 from shopflow.sources import topics
 from shopflow.streaming import log_jobs
@@ -47,6 +49,8 @@ def test_late_boundary_one_batch_per_step(spark):
     assert late == {5}
     out = {(r.seq, r.is_new) for r in log_jobs.log_split_result(spark, root).where("topic = 'dwd_page_log'").collect()}
     assert out == {(1, "0"), (2, "1"), (3, "1"), (4, "0"), (6, "1"), (7, "0"), (8, "0")}
+    with pytest.raises(ValueError, match="finished"):
+        log_jobs.LOG_SPLIT.run_available(spark, os.path.join(root, "topic"), root)
 
 
 def test_redelivered_line_counts_once(spark):
