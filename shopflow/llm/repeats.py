@@ -9,7 +9,8 @@ to be compared below an anchor they share.
    prefix lengths.  A scan with a stack finds its intervals, and those whose occurrences differ to the
    left are maximal repeats, each with all its occurrences.
 3. An anchor with more than ``CROWDED`` different stretches, such as one in a line that very many texts
-   share, is not given to one task: its strings are grouped one by one, by their hash.
+   share, is not given to one task: its strings are grouped one by one, by their hash.  Every task first
+   settles what repeats among its own texts, so a common string is sent once from each task.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from shopflow.llm import texts
 LENGTH, GRAM = 100, 40
 CROWDED = 300
 _PIECE = 1 << 20
+_STRINGS_AT_A_TIME = 200_000
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -150,12 +152,17 @@ def _equal_stretches(docs: DataFrame) -> DataFrame:
             entries["anchor"], entries["whole"], entries["count"] = anchor >> np.uint64(32), whole, count
             entries["doc"] = np.array([p[0] for p in held], np.int64)[text]
             entries["start"] = start - (ends - [len(p[2]) for p in held])[text] + np.array([p[1] for p in held])[text]
-            for s in range(shards):
-                mine, first = _first(entries[shard == s])
+            rows = []
+            order = np.argsort(shard, kind="stable")
+            for mine in np.split(order, np.nonzero(np.diff(shard[order]))[0] + 1) if len(order) else ():
+                s = int(shard[mine[0]])
+                mine, first = _first(entries[mine])
                 # repeats within this group are settled here, so a common stretch goes on once
-                yield {"shard": [s], "entries": [_packed(mine[first])], "settled": [b""]}
+                rows.append((s, _packed(mine[first]), b""))
                 if not first.all():
-                    yield {"shard": [(s + number) % shards], "entries": [b""], "settled": [_packed(mine[~first])]}
+                    rows.append(((s + number) % shards, b"", _packed(mine[~first])))
+            if rows:
+                yield dict(zip(("shard", "entries", "settled"), map(list, zip(*rows))))
 
     found = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64())])
 
@@ -212,6 +219,40 @@ def maximal_repeats(parts: list[tuple[int, int, int, bytes]], least: int = LENGT
             stack.append((length, first))
 
 
+class _FirstPlaces:
+    """The earliest place of each string of ``LENGTH`` bytes in one task, and runs of its later places."""
+
+    def __init__(self) -> None:
+        self.first: dict[bytes, tuple[int, int]] = {}
+        self._later: list[tuple[int, int]] = []
+
+    def add(self, doc: int, data: bytes, starts: range) -> None:
+        for start in starts:
+            digest = hashlib.blake2b(data[start:start + LENGTH], digest_size=16).digest()
+            here = (doc, start)
+            held = self.first.setdefault(digest, here)
+            if held != here:
+                self.first[digest] = min(held, here)
+                self._later.append(max(held, here))
+
+    def later_runs(self) -> list[tuple[int, int, int]]:
+        """Document, first offset and number of consecutive later places since the last call."""
+        runs: list[list[int]] = []
+        for doc, start in sorted(self._later):
+            if runs and runs[-1][0] == doc and runs[-1][1] + runs[-1][2] == start:
+                runs[-1][2] += 1
+            else:
+                runs.append([doc, start, 1])
+        self._later = []
+        return [tuple(run) for run in runs]
+
+    def taken(self) -> list[tuple]:
+        """The strings' digests at their earliest places, as rows to compare with other tasks; none stay held."""
+        rows = [(None, doc, start, 1, digest) for digest, (doc, start) in self.first.items()]
+        self.first = {}
+        return rows
+
+
 def repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, start, size``: byte stretches that stand earlier too, overlapping; together they are complete.
 
@@ -223,16 +264,26 @@ def repeats(docs: DataFrame) -> DataFrame:
                   F.collect_list("anchor").alias("anchors")))  # at most one text's stretches
 
     def cut(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        crowded = _FirstPlaces()
         for part in parts:
+            rows = []
             for doc, text, *lists in zip(*(part[c] for c in ("doc_id", "text", "starts", "counts", "anchors"))):
-                data, rows = text.encode(), []
+                data = text.encode()
                 for start, count, anchor in zip(*lists):
                     if count > 0:
                         rows.append((anchor, doc, start, count, data[start:start + count + LENGTH - 1]))
                     else:
-                        rows += [(None, doc, s, 1, hashlib.blake2b(data[s:s + LENGTH], digest_size=16).digest())
-                                 for s in range(start, start - count)]
-                yield dict(zip(("anchor", "doc_id", "start", "count", "data"), map(list, zip(*rows))))
+                        crowded.add(doc, data, range(start, start - count))
+            rows += [(None, doc, start, count, None) for doc, start, count in crowded.later_runs()]
+            if len(crowded.first) > _STRINGS_AT_A_TIME:
+                rows += crowded.taken()
+            if rows:
+                yield columns(rows)
+        if crowded.first:
+            yield columns(crowded.taken())
+
+    def columns(rows: list[tuple]) -> dict[str, list]:
+        return dict(zip(("anchor", "doc_id", "start", "count", "data"), map(list, zip(*rows))))
 
     def scan(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         rows = (row for part in parts for row in zip(*(part[c] for c in ("anchor", "doc_id", "start", "count", "data"))))
@@ -246,12 +297,14 @@ def repeats(docs: DataFrame) -> DataFrame:
         "anchor long, doc_id long, start int, count int, data binary"), "edges")
     maximal = texts.over_batches(pieces.filter("anchor is not null").repartition("anchor").sortWithinPartitions("anchor"),
                                  scan, "doc_id long, start int, size int")
-    single = pieces.filter("anchor is null").select("data", "doc_id", "start")
+    single = pieces.filter("anchor is null and data is not null").select("data", "doc_id", "start")
     first = single.groupBy("data").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     crowded = (single.join(first, "data").filter(F.struct("doc_id", "start") > F.col("first"))
                .select("doc_id", "start", F.lit(LENGTH).alias("size")))
+    later = (pieces.filter("anchor is null and data is null")
+             .select("doc_id", "start", (F.col("count") + LENGTH - 1).alias("size")))
     whole = found.filter("anchor is null").select("doc_id", "start", (F.abs("count") + LENGTH - 1).alias("size"))
-    return whole.union(maximal).union(crowded)
+    return whole.union(maximal).union(later).union(crowded)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,15 @@ def test_crowded_anchors_give_the_same_removal(spark, monkeypatch):
     assert len(plain[3]) < len(texts[3]) - 100
 
 
+def test_a_task_keeps_the_earliest_place_whatever_the_order_of_its_texts():
+    line = prose(5, 30).encode()[:102]
+    places = repeats._FirstPlaces()
+    for doc in (7, 3, 9):
+        places.add(doc, line, range(3))
+    assert places.later_runs() == [(7, 0, 3), (9, 0, 3)] and places.later_runs() == []
+    assert [row[1:4] for row in places.taken()] == [(3, 0, 1), (3, 1, 1), (3, 2, 1)] and not places.first
+
+
 def test_maximal_repeats_list_every_occurrence():
     shared = b"abcdefghij" * 2
     parts = [(1, 0, 5, b"..." + shared + b"!"), (2, 0, 5, b"-" + shared + b"?----"), (3, 7, 5, b"=" + shared + b"?====")]
