@@ -27,7 +27,27 @@ def parse(body: Column | str) -> Column:
     return F.element_at(alone, 1)
 
 
-def with_parsed(df, body: str, name: str):
+#: Stands before a number kept as text; a Unicode noncharacter, so no client's text holds it.
+WRITTEN = "\uffff"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,\]}])"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})'
+
+
+def keep_numbers(body: Column | str) -> Column:
+    """JSON text in which decimals and very long integers are marked strings, so parsing keeps their digits.
+
+    ``as_written`` turns them back into numbers in any text made from the parsed value.
+    """
+    return F.regexp_replace(F.col(body) if isinstance(body, str) else body, _NEXT_NUMBER, f'$1"{WRITTEN}$2"')
+
+
+def as_written(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{WRITTEN}([-+.0-9eE]+)"?', "$1")
+
+
+def with_parsed(df, body: Column | str, name: str):
     """Add the parsed ``body`` as column ``name``, parsed exactly once per row.
 
     Filters on fields of the parsed value would otherwise be pushed below the
@@ -89,5 +109,5 @@ def drop_nulls(m: Column) -> Column:
 
 
 def compact_json(m: Column) -> Column:
-    """Compact JSON text of a map of variants, with null-valued fields left out."""
-    return F.to_json(drop_nulls(m))
+    """Compact JSON text of a map of variants, with null-valued fields left out and numbers as written."""
+    return as_written(F.to_json(drop_nulls(m)))

@@ -2,8 +2,8 @@
 
 A change counts only when its body is a JSON object with a string ``type``; other
 lines are quarantined as ``bad_json`` or ``no_type``.  The payload ``data`` stays a
-``MAP<STRING, VARIANT>``, so numbers keep their exact decimal value and unknown
-keys survive until a rule picks its columns.
+``MAP<STRING, VARIANT>``, so unknown keys survive until a rule picks its columns.
+Decimals in it are marked text (``jsonv.keep_numbers``) and keep the digits they came with.
 """
 
 from __future__ import annotations
@@ -25,28 +25,28 @@ def parse_change_lines(lines: DataFrame) -> DataFrame:
     ``data`` (map of variants, NULL unless an object) and ``data_length`` (length of
     the compact JSON of ``data`` without null fields).
     """
-    df = jsonv.with_parsed(lines, "body", "_v")
+    df = jsonv.with_parsed(lines, jsonv.keep_numbers("body"), "_v")
     type_v = jsonv.get("_v", "$.type")
     data_v = jsonv.get("_v", "$.data")
     data_map = jsonv.as_map("_v", "$.data")
+    typ = jsonv.text(type_v)
     reason = (
-        F.when(jsonv.is_string(type_v), F.lit(None).cast("string"))
+        F.when(jsonv.is_string(type_v) & ~typ.startswith(jsonv.WRITTEN), F.lit(None).cast("string"))
         .when(F.col("_v").isNull() | ~jsonv.is_object("_v"), F.lit("bad_json"))
         .otherwise(F.lit("no_type"))
     )
-    typ = jsonv.text(type_v)
     return df.select(
         *lines.columns,
         reason.alias("reason"),
         typ.alias("type"),
-        jsonv.text("_v", "$.database").alias("database"),
-        jsonv.text("_v", "$.table").alias("source_table"),
+        jsonv.as_written(jsonv.text("_v", "$.database")).alias("database"),
+        jsonv.as_written(jsonv.text("_v", "$.table")).alias("source_table"),
         F.replace(typ, F.lit("bootstrap-"), F.lit("")).alias("operation"),
         jsonv.present(jsonv.get("_v", "$.database")).alias("has_database"),
         jsonv.present(jsonv.get("_v", "$.table")).alias("has_table"),
         jsonv.present(data_v).alias("has_data"),
         data_map.alias("data"),
-        F.length(F.when(data_map.isNotNull(), jsonv.compact_json(data_map)).otherwise(F.to_json(data_v))).alias(
+        F.length(F.when(data_map.isNotNull(), jsonv.compact_json(data_map)).otherwise(jsonv.as_written(F.to_json(data_v)))).alias(
             "data_length"
         ),
     )

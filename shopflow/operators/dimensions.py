@@ -22,7 +22,6 @@ from shopflow.functions import jsonv, lists
 from shopflow.operators.rules import RULE_COLUMNS
 
 NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
-NUMBER_TEXT = r"(-?[0-9][0-9.eE+-]*)"
 CELL_COLUMNS = ["dim_table", "key_value", "column_name", "value"]
 
 
@@ -77,55 +76,36 @@ def table_properties(route_rules: DataFrame, rule_changes: DataFrame) -> DataFra
     )
 
 
-def _is_number(v: Column) -> Column:
-    k = jsonv.kind(v)
-    return F.coalesce(k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),
-                      F.lit(False))
-
-
-def cell_text(body: Column, name: Column, v: Column) -> Column:
-    """A payload value as stored text: strings as is, numbers as written in ``body``.
-
-    The number's own digits are read from the body right after the key inside
-    ``data`` (a structural key: inside a JSON string a quote would be escaped);
-    should that fail, the exact decimal value is used.
-    """
-    pattern = F.concat(F.lit(r'"data"\s*:\s*\{.*?[{,]\s*"'), name, F.lit(r'"\s*:\s*' + NUMBER_TEXT))
-    written = F.call_function("regexp_extract", body, pattern, F.lit(1))
-    return F.when(~jsonv.present(v), F.lit(None).cast("string")).when(
-        _is_number(v), F.when(F.length(written) > 0, written).otherwise(jsonv.text(v))
-    ).otherwise(jsonv.text(v))
+def cell_text(v: Column) -> Column:
+    """A payload value as stored text: strings as is, numbers as written in the body, NULL if absent or null."""
+    return jsonv.as_written(jsonv.text(v))
 
 
 def dimension_cells(dims: DataFrame) -> DataFrame:
     """Explode routed dimension changes into cells.
 
-    Input: routed rows with ``seq``, ``body``, ``data``, ``sink_table``, ``sink_columns``,
+    Input: routed rows with ``seq``, ``data``, ``sink_table``, ``sink_columns``,
     ``sink_pk``.  Rows with an invalid rule or a NULL key part are dropped.
     Columns: dim_table, key_value, column_name, value, seq.
     """
     keys = lists.key_columns("sink_pk")
     with_key = dims.where(valid_rule()).withColumn(
-        "_parts", F.transform(keys, lambda k: cell_text(F.col("body"), k, F.col("data")[k]))
+        "_parts", F.transform(keys, lambda k: cell_text(F.col("data")[k]))
     )
     keyed = with_key.where(F.col("data").isNotNull() & ~F.exists("_parts", lambda p: p.isNull())).withColumn(
         "key_value", F.array_join("_parts", ",")
     )
-    cells = keyed.select(
-        F.col("sink_table").alias("dim_table"), "key_value", "seq", "body", "data",
-        F.explode(F.array_distinct(lists.split_names("sink_columns"))).alias("column_name"),
-    )
-    return cells.select(
-        "dim_table", "key_value", "column_name",
-        cell_text(F.col("body"), F.col("column_name"), F.col("data")[F.col("column_name")]).alias("value"),
-        "seq",
-    )
+    # all values are read before the explode, so no payload is copied to each of its cells
+    cells = F.transform(F.array_distinct(lists.split_names("sink_columns")), lambda c: F.struct(
+        c.alias("column_name"), cell_text(F.col("data")[c]).alias("value")))
+    return keyed.select(F.col("sink_table").alias("dim_table"), "key_value", "seq", F.explode(cells).alias("c")).select(
+        "dim_table", "key_value", "c.column_name", "c.value", "seq")
 
 
 def rejected_keys(dims: DataFrame) -> DataFrame:
     """Routed dimension changes whose key has a NULL part."""
     keys = lists.key_columns("sink_pk")
-    parts = F.transform(keys, lambda k: cell_text(F.col("body"), k, F.col("data")[k]))
+    parts = F.transform(keys, lambda k: cell_text(F.col("data")[k]))
     return dims.where(valid_rule()).where(F.col("data").isNull() | F.exists(parts, lambda p: p.isNull()))
 
 

@@ -99,8 +99,8 @@ def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("source_table") == F.lit("order_info"))
         .select(
             "seq", "operation",
-            dims.cell_text(F.col("body"), F.lit("id"), F.col("data")["id"]).alias("order_id"),
-            F.try_variant_get(F.col("data")["order_status"], "$", "string").alias("order_status"),
+            dims.cell_text(F.col("data")["id"]).alias("order_id"),
+            dims.cell_text(F.col("data")["order_status"]).alias("order_status"),
         )
         .where(F.col("order_id").isNotNull())
     )

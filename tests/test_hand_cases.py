@@ -10,6 +10,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from shopflow.functions import jsonv
 from shopflow.operators import changes as ch
 from shopflow.operators import dimensions as dims
 from shopflow.operators import lateness, logs, rules, visitors
@@ -181,7 +182,7 @@ def test_dimension_upserts_keep_unlisted_columns(spark):
     df = spark.createDataFrame(
         [(s, json.dumps({"data": d}).replace("10.5", "10.50"), "dim_t", cols, None) for s, d, cols in rows],
         "seq long, body string, sink_table string, sink_columns string, sink_pk string",
-    ).withColumn("data", F.try_variant_get(F.parse_json("body"), "$.data", "map<string,variant>"))
+    ).withColumn("data", jsonv.as_map(jsonv.parse(jsonv.keep_numbers("body")), "$.data"))
     cells = {(r.key_value, r.column_name): r.value for r in dims.snapshot(dims.dimension_cells(df)).collect()}
     assert cells[("1", "id")] == "1" and cells[("1", "name")] == "x" and cells[("1", "status")] is None
     assert cells[("2", "price")] == "10.50"

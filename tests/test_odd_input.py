@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonv, timecols
-from shopflow.operators import logs
+from shopflow.operators import changes, dimensions, logs
 from shopflow.streaming import batches, decide
 
 
@@ -23,6 +23,28 @@ def test_a_body_is_one_json_value(spark, body, good):
     assert parsed.filter("v is not null").count() == good
 
 
+def test_numbers_keep_the_digits_they_came_with(spark):
+    body = ('{"type":"update","database":"s","table":"t","data":{"spec":{"price":1.0,"text":"a \\\\\\" 2.50 "},"price":2.50,'
+            '"big":123456789012345678901,"n":-7,"e":1E+3,"list":[0.10,"0.20"],"none":null}}')
+    short = '{"type":"update","data":{"x":%s}}'
+    lines = spark.createDataFrame(
+        [(1, body), (2, short % "10.50"), (3, short % "10.5"), (4, short % "010.50"), (5, '{"type":1.50}')], "seq long, body string")
+    found = {r.seq: r for r in changes.parse_change_lines(lines).withColumn("value", changes.fact_value("data")).withColumn(
+        "price", dimensions.cell_text(F.col("data")["price"])).collect()}
+    assert found[1].price == "2.50"
+    kept = json.loads(found[1].value, parse_float=str, parse_int=str)
+    assert kept == {"spec": {"price": "1.0", "text": 'a \\" 2.50 '}, "price": "2.50", "big": "123456789012345678901", "n": "-7",
+                    "e": "1E+3", "list": ["0.10", "0.20"]}
+    assert [found[i].data_length for i in (2, 3)] == [11, 10]
+    assert [found[i].reason for i in (1, 4, 5)] == [None, "bad_json", "no_type"]
+
+
+def test_long_bodies_with_many_numbers_parse(spark):
+    body = json.dumps({"type": "insert", "data": {"x": [i + 0.5 for i in range(100_000)], "s": "1.5 \\" * 100_000}})
+    row = changes.parse_change_lines(spark.createDataFrame([(1, body)], "seq long, body string")).select("reason", "data_length").first()
+    assert row.reason is None and row.data_length > 1_000_000
+
+
 def test_times_outside_the_calendar_have_no_date(spark):
     df = spark.createDataFrame([(1_709_510_400_000,), (1_709_510_400_000_000_000,), (-(2**63),)], "ts long")
     rows = df.select(timecols.day_of_ms("ts").cast("string").alias("d"), timecols.timestamp_of_ms("ts").isNull().alias("n")).collect()

@@ -12,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shopflow.functions import jsonv
 from shopflow.operators import dimensions as dims
 
 COLS = ["id", "name", "status"]
@@ -35,7 +36,7 @@ def test_upserts_equal_sequential_application(spark, changes):
             v = data.get(c)
             row[c] = None if v is None else str(v)
     df = spark.createDataFrame(rows, "seq long, body string, sink_table string, sink_columns string, sink_pk string")
-    df = df.withColumn("data", F.try_variant_get(F.parse_json("body"), "$.data", "map<string,variant>"))
+    df = df.withColumn("data", jsonv.as_map(jsonv.parse(jsonv.keep_numbers("body")), "$.data"))
     got = {(r.key_value, r.column_name): r.value for r in dims.snapshot(dims.dimension_cells(df)).collect()}
     want = {(k, c): v for k, row in state.items() for c, v in row.items()}
     assert got == want
