@@ -119,8 +119,8 @@ NARROW_FIELDS = (
 )
 
 
-def checkpointed_records(lines: DataFrame) -> DataFrame:
-    """Valid records with their narrow fields, each ``seq`` once, written once.
+def checkpointed_records(lines: DataFrame, fields: tuple[str, ...] = NARROW_FIELDS) -> DataFrame:
+    """Valid records with some of their narrow fields (``seq`` among them), each ``seq`` once, written once.
 
     Queries that join a per-device result back to the records read them twice; an
     eager ``checkpoint()`` into the session's shared checkpoint folder makes the
@@ -134,7 +134,7 @@ def checkpointed_records(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(session.shared_dir(spark))
-    valid = parse_log_lines(lines).where(F.col("reason").isNull()).select(*NARROW_FIELDS)
+    valid = parse_log_lines(lines).where(F.col("reason").isNull()).select(*fields)
     return dedupe_narrow(valid).checkpoint(eager=True)
 
 

@@ -1,9 +1,9 @@
 """Visitor logic on page logs: first visits, daily visitors, bounces, per-window picks.
 
-All "first record" picks are aggregations of the ``(ts, seq)`` order key, combined
-map-side, then joined back on ``seq`` to the de-duplicated records, which are already
-partitioned by ``seq``.  No window is partitioned by device alone, so a device that
-sends a third of all lines does not land in one task.
+All "first record" picks are one aggregation: the least ``(ts, seq, ...)`` per key, combined
+map-side, with the columns a caller needs inside the compared value.  Redelivered copies
+of a line do not change it, so nothing has to be de-duplicated first.  No window is partitioned
+by device alone, so a device that sends a third of all lines does not land in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import timecols
-from shopflow.operators.logs import first_record_seqs
 
 BOUNCE_TIMEOUT_MS = 30_000
 # page logs are cut into event-time slices of this size for the bounce look-ahead;
@@ -20,10 +19,14 @@ BOUNCE_TIMEOUT_MS = 30_000
 BOUNCE_SLICE_MS = 600_000
 
 
+def earliest(records: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The earliest record by ``(ts, seq)`` of each key: the keys, ``ts``, ``seq`` and ``columns``."""
+    return records.groupBy(*keys).agg(F.min(F.struct("ts", "seq", *columns)).alias("_first")).select(*keys, "_first.*")
+
+
 def first_visits(pages: DataFrame) -> DataFrame:
-    """Each device's first page log ever, by ``(ts, seq)``; ``pages`` holds each seq once."""
-    firsts = first_record_seqs(pages).select(F.col("first_seq").alias("seq"))
-    return pages.join(firsts, "seq", "left_semi")
+    """Each device's first page log ever, by ``(ts, seq)``."""
+    return earliest(pages, ["mid"], ["page_id", "last_page_id"])
 
 
 def with_visit_date(pages: DataFrame, offset_ms: int = 0) -> DataFrame:
@@ -32,9 +35,7 @@ def with_visit_date(pages: DataFrame, offset_ms: int = 0) -> DataFrame:
 
 def daily_unique_visitors(pages: DataFrame, offset_ms: int = 0) -> DataFrame:
     """Each device's first page log of each calendar day at a fixed UTC offset."""
-    dated = with_visit_date(pages, offset_ms)
-    firsts = first_record_seqs(dated, by=["visit_date"]).select(F.col("first_seq").alias("seq"))
-    return dated.join(firsts, "seq", "left_semi")
+    return earliest(with_visit_date(pages, offset_ms), ["mid", "visit_date"], ["page_id"])
 
 
 def is_entry(last_page_id: str = "last_page_id"):
@@ -44,7 +45,13 @@ def is_entry(last_page_id: str = "last_page_id"):
 
 
 def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, slice_ms: int = BOUNCE_SLICE_MS) -> DataFrame:
-    """Entry page views that no linked page view of the same device follows in time.
+    """Entry page views that no linked page view of the same device follows in time."""
+    return entries_with_outcome(pages, timeout_ms, slice_ms).where("bounced").drop("bounced")
+
+
+def entries_with_outcome(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS,
+                         slice_ms: int = BOUNCE_SLICE_MS) -> DataFrame:
+    """All entry page views with a ``bounced`` flag (seq, mid, ts, page_id, bounced); ``pages`` holds each seq once.
 
     An entry is a bounce unless the device's next page log by ``(ts, seq)`` has a
     non-empty ``last_page_id`` and a ``ts`` less than ``timeout_ms`` after the entry.
@@ -80,22 +87,13 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, slice_ms: int
         F.lead("linked").over(w).alias("next_linked"),
     )
     kept = (F.col("next_ts").isNotNull() & F.col("next_linked") & (F.col("next_ts") - F.col("ts") < F.lit(timeout_ms)))
-    return nxt.where(~F.col("copy") & F.col("entry") & ~F.coalesce(kept, F.lit(False))).select(
-        "seq", "mid", "ts", "page_id")
-
-
-def entries_with_outcome(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
-    """All entry page views with a ``bounced`` flag (seq, mid, ts, page_id, bounced)."""
-    bounced = bounces(pages, timeout_ms).select("seq", F.lit(True).alias("bounced"))
-    entries = pages.where(is_entry()).select("seq", "mid", "ts", "page_id")
-    return entries.join(bounced, "seq", "left").withColumn("bounced", F.coalesce("bounced", F.lit(False)))
+    return nxt.where(~F.col("copy") & F.col("entry")).select(
+        "seq", "mid", "ts", "page_id", (~F.coalesce(kept, F.lit(False))).alias("bounced"))
 
 
 def earliest_per_window(records: DataFrame, size_ms: int) -> DataFrame:
     """The earliest record by ``(ts, seq)`` per device and tumbling event-time window."""
-    windowed = records.withColumn("window_start", timecols.floor_to("ts", size_ms))
-    firsts = first_record_seqs(windowed, by=["window_start"]).select(F.col("first_seq").alias("seq"))
-    return windowed.join(firsts, "seq", "left_semi")
+    return earliest(records.withColumn("window_start", timecols.floor_to("ts", size_ms)), ["mid", "window_start"], ["page_id"])
 
 
 def order_in_window(records: DataFrame, size_ms: int) -> DataFrame:

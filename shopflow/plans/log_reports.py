@@ -18,21 +18,27 @@ from shopflow.sources import tables
 LOCAL_OFFSET_MS = 8 * timecols.MS_PER_HOUR
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.valid_records(tables.log_lines(spark, tables_dir))
+def _delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records as delivered, redelivered copies included: enough for minima and distinct counts."""
+    return logs.parse_log_lines(tables.log_lines(spark, tables_dir)).where(F.col("reason").isNull())
+
+
+def _delivered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.page_logs(_delivered(spark, tables_dir))
 
 
-def _shared_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Narrow valid records written once, for queries that read them twice."""
-    return logs.checkpointed_records(tables.log_lines(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.valid_records(tables.log_lines(spark, tables_dir))
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.page_logs(_records(spark, tables_dir))
+def _shared_records(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Narrow valid records (all fields unless some are named) written once, for queries that read them twice."""
+    return logs.checkpointed_records(tables.log_lines(spark, tables_dir), fields or logs.NARROW_FIELDS)
 
 
-def _shared_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.page_logs(_shared_records(spark, tables_dir))
+def _pages(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Page logs with ``seq`` and the named fields, each ``seq`` once."""
+    return logs.dedupe_narrow(_delivered_pages(spark, tables_dir).select("seq", *fields))
 
 
 # --- the batch form of the behaviour-log job -------------------------------------------------
@@ -42,12 +48,13 @@ def log_split_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: topic, seq, display_pos, mid, ts, is_new, page_id.
     """
-    return logs.split_rows(logs.correct_new_visitors(_shared_records(spark, tables_dir)))
+    return logs.split_rows(logs.correct_new_visitors(_shared_records(
+        spark, tables_dir, "seq", "mid", "ts", "page_id", "has_start", "has_page", "n_displays")))
 
 
 def correct_new_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid record with the corrected flag: '1' on a device's earliest record."""
-    return logs.correct_new_visitors(_shared_records(spark, tables_dir)).select("seq", "mid", "ts", "is_new")
+    return logs.correct_new_visitors(_shared_records(spark, tables_dir, "seq", "mid", "ts")).select("seq", "mid", "ts", "is_new")
 
 
 def log_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def log_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claimed_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the flag clients claim compares with the corrected flag."""
     return (
-        logs.correct_new_visitors(_shared_records(spark, tables_dir))
+        logs.correct_new_visitors(_shared_records(spark, tables_dir, "seq", "mid", "ts", "claimed_is_new"))
         .groupBy(F.col("claimed_is_new").alias("claimed"), "is_new")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -70,20 +77,15 @@ def claimed_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_new_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices seen for the first time, per UTC day of their earliest record."""
-    records = _shared_records(spark, tables_dir)
-    firsts = logs.first_record_seqs(records).select(F.col("first_seq").alias("seq"))
-    return (
-        records.join(firsts, "seq", "left_semi")
-        .groupBy(timecols.day_of_ms("ts").alias("first_date"))
-        .agg(F.count(F.lit(1)).alias("new_devices"))
-    )
+    firsts = _delivered(spark, tables_dir).groupBy("mid").agg(F.min("ts").alias("ts"))
+    return firsts.groupBy(timecols.day_of_ms("ts").alias("first_date")).agg(F.count(F.lit(1)).alias("new_devices"))
 
 
 # --- visitors --------------------------------------------------------------------------------
 
 def first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view ever."""
-    return visitors.first_visits(_shared_pages(spark, tables_dir)).select(
+    return visitors.first_visits(_delivered_pages(spark, tables_dir)).select(
         "mid", "seq", "ts", "page_id", "last_page_id")
 
 
@@ -94,13 +96,13 @@ def first_visits_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view of each UTC day."""
-    return visitors.daily_unique_visitors(_shared_pages(spark, tables_dir)).select(
+    return visitors.daily_unique_visitors(_delivered_pages(spark, tables_dir)).select(
         "mid", "visit_date", "seq", "ts", "page_id")
 
 
 def daily_unique_visitors_local(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first page view of each local day at UTC+08:00."""
-    return visitors.daily_unique_visitors(_shared_pages(spark, tables_dir), LOCAL_OFFSET_MS).select(
+    return visitors.daily_unique_visitors(_delivered_pages(spark, tables_dir), LOCAL_OFFSET_MS).select(
         "mid", "visit_date", "seq", "ts", "page_id"
     )
 
@@ -108,11 +110,11 @@ def daily_unique_visitors_local(spark: SparkSession, tables_dir: str) -> DataFra
 def daily_visitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices with at least one page view, per UTC day.
 
-    ``(day, mid)`` pairs are combined map-side before the shuffle, so the distinct
-    count never gathers one device's lines in one place.
+    ``(day, mid)`` pairs are the only thing shuffled, each at most once per task, so the
+    distinct count never gathers one device's lines in one place.
     """
     return (
-        visitors.with_visit_date(_pages(spark, tables_dir))
+        visitors.with_visit_date(_delivered_pages(spark, tables_dir))
         .groupBy("visit_date")
         .agg(F.count_distinct("mid").alias("visitors"))
     )
@@ -127,7 +129,7 @@ def approx_daily_visitor_counts(spark: SparkSession, tables_dir: str, rsd: float
     ``daily_visitor_sketches`` stores one mergeable sketch per day instead.
     """
     return (
-        visitors.with_visit_date(_pages(spark, tables_dir))
+        visitors.with_visit_date(_delivered_pages(spark, tables_dir))
         .groupBy("visit_date")
         .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("visitors"))
     )
@@ -140,7 +142,7 @@ def daily_visitor_sketches(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     gives the distinct devices of the range without rereading the logs.
     """
     return (
-        visitors.with_visit_date(_pages(spark, tables_dir))
+        visitors.with_visit_date(_delivered_pages(spark, tables_dir))
         .groupBy("visit_date")
         .agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
     )
@@ -149,7 +151,7 @@ def daily_visitor_sketches(spark: SparkSession, tables_dir: str, lg_k: int = 14)
 def daily_visitors_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices per UTC day and install channel (``common.ch``)."""
     return (
-        visitors.with_visit_date(_pages(spark, tables_dir))
+        visitors.with_visit_date(_delivered_pages(spark, tables_dir))
         .groupBy("visit_date", "channel")
         .agg(F.count_distinct("mid").alias("visitors"))
     )
@@ -158,7 +160,7 @@ def daily_visitors_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame
 def hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views and distinct viewers per UTC hour of event time."""
     return (
-        _pages(spark, tables_dir)
+        _pages(spark, tables_dir, "mid", "ts")
         .groupBy(timecols.timestamp_of_ms(timecols.floor_to("ts", timecols.MS_PER_HOUR)).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("mid").alias("visitors"))
     )
@@ -167,7 +169,7 @@ def hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_views_by_page_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily page views and distinct viewers per page."""
     return (
-        _pages(spark, tables_dir)
+        _pages(spark, tables_dir, "mid", "ts", "page_id")
         .groupBy(timecols.day_of_ms("ts").alias("view_date"), "page_id")
         .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("mid").alias("visitors"))
     )
@@ -176,7 +178,7 @@ def page_views_by_page_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (previous page, page) pairs named by page views."""
     return (
-        _pages(spark, tables_dir)
+        _pages(spark, tables_dir, "last_page_id", "page_id")
         .where(F.col("last_page_id").isNotNull() & (F.col("last_page_id") != F.lit("")))
         .groupBy("last_page_id", "page_id")
         .agg(F.count(F.lit(1)).alias("transitions"))
@@ -191,7 +193,7 @@ def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     """
     q = F.percentile_approx("during_time", [0.5, 0.9], accuracy)
     return (
-        _pages(spark, tables_dir)
+        _pages(spark, tables_dir, "page_id", "during_time")
         .where(F.col("during_time").isNotNull())
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("views"), q.alias("q"))
@@ -203,12 +205,12 @@ def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 def bounces(spark: SparkSession, tables_dir: str, timeout_ms: int = visitors.BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Entry page views not followed by a linked page view of the device within the timeout."""
-    return visitors.bounces(_pages(spark, tables_dir), timeout_ms)
+    return visitors.bounces(_pages(spark, tables_dir, "mid", "ts", "page_id", "last_page_id"), timeout_ms)
 
 
 def bounce_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of entry page views that bounced, per UTC day of the entry."""
-    e = visitors.entries_with_outcome(_shared_pages(spark, tables_dir))
+    e = visitors.entries_with_outcome(_pages(spark, tables_dir, "mid", "ts", "page_id", "last_page_id"))
     return (
         e.groupBy(timecols.day_of_ms("ts").alias("entry_date"))
         .agg(F.count(F.lit(1)).alias("entries"), F.count_if("bounced").alias("bounced"))
@@ -218,7 +220,7 @@ def bounce_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bounce_rate_by_entry_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of entry page views that bounced, per landing page."""
-    e = visitors.entries_with_outcome(_shared_pages(spark, tables_dir))
+    e = visitors.entries_with_outcome(_pages(spark, tables_dir, "mid", "ts", "page_id", "last_page_id"))
     return (
         e.groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("entries"), F.count_if("bounced").alias("bounced"))
@@ -231,7 +233,7 @@ def bounce_rate_by_entry_page(spark: SparkSession, tables_dir: str) -> DataFrame
 def launches_by_channel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily app launches by channel and launch entry, with distinct devices."""
     return (
-        logs.launch_logs(_records(spark, tables_dir))
+        logs.dedupe_narrow(logs.launch_logs(_delivered(spark, tables_dir)).select("seq", "mid", "ts", "channel", "start_entry"))
         .groupBy(timecols.day_of_ms("ts").alias("launch_date"), "channel", F.col("start_entry").alias("entry"))
         .agg(F.count(F.lit(1)).alias("launches"), F.count_distinct("mid").alias("devices"))
     )
@@ -286,8 +288,8 @@ def top_items_by_impressions(spark: SparkSession, tables_dir: str, k: int = 10)
 def error_logs_by_code_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily app error records by integer ``err.error_code``, with distinct devices."""
     return (
-        _records(spark, tables_dir)
-        .where(F.col("error_code").isNotNull())
+        logs.dedupe_narrow(_delivered(spark, tables_dir).where(F.col("error_code").isNotNull())
+                           .select("seq", "mid", "ts", "error_code"))
         .groupBy(timecols.day_of_ms("ts").alias("error_date"), "error_code")
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("mid").alias("devices"))
     )
@@ -295,7 +297,7 @@ def error_logs_by_code_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile per device: first and last ``ts``, record, launch, page and impression counts."""
-    r = _records(spark, tables_dir)
+    r = logs.dedupe_narrow(_delivered(spark, tables_dir).select("seq", "mid", "ts", "has_start", "has_page", "n_displays"))
     is_launch = F.col("has_start")
     is_page = ~F.col("has_start") & F.col("has_page")
     return r.groupBy("mid").agg(
@@ -313,7 +315,7 @@ def device_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_delay_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late records reach the topic (arrival minus event time), per arrival day."""
-    r = _records(spark, tables_dir).withColumn(
+    r = logs.dedupe_narrow(_delivered(spark, tables_dir).select("seq", "ts", "received_at")).withColumn(
         "delay_ms", timecols.ms_of_timestamp("received_at") - F.col("ts")
     )
     bucket = (
@@ -361,7 +363,7 @@ def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     Bodies are grouped by their SHA-256 digest together with ``mid`` and ``ts``, so the
     shuffle carries 32 bytes instead of the body; the counts combine map-side.
     """
-    r = _records(spark, tables_dir).select("seq", "mid", "ts", F.sha2("body", 256).alias("digest"))
+    r = logs.dedupe_narrow(_delivered(spark, tables_dir).select("seq", "mid", "ts", F.sha2("body", 256).alias("digest")))
     return (
         r.groupBy("digest", "mid", "ts")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"))
@@ -372,7 +374,7 @@ def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the streaming jobs drop as late under the 5 s rule, with how far behind."""
-    marked = lateness.mark_late(_shared_records(spark, tables_dir).select("seq", "mid", "ts", "received_at"))
+    marked = lateness.mark_late(_shared_records(spark, tables_dir, "seq", "mid", "ts", "received_at"))
     return marked.where(F.col("late")).select(
         "seq", "mid", "ts", "window_end",
         (F.col("prior_max_ts") - F.col("ts")).alias("behind_ms"),
@@ -382,14 +384,14 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def earliest_per_window(spark: SparkSession, tables_dir: str, size_ms: int = 5_000) -> DataFrame:
     """The earliest page log per device and tumbling event-time window."""
-    return visitors.earliest_per_window(_shared_pages(spark, tables_dir), size_ms).select(
+    return visitors.earliest_per_window(_delivered_pages(spark, tables_dir), size_ms).select(
         "mid", "window_start", "seq", "ts", "page_id"
     )
 
 
 def order_in_window(spark: SparkSession, tables_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Each valid record's position by event time within its device's tumbling window."""
-    return visitors.order_in_window(_records(spark, tables_dir), size_ms).select(
+    return visitors.order_in_window(logs.dedupe_narrow(_delivered(spark, tables_dir).select("seq", "mid", "ts")), size_ms).select(
         "seq", "mid", "ts", "window_start", "position"
     )
 

@@ -16,11 +16,16 @@ def builder(master: str | None = None, shuffle_partitions: int | None = None) ->
     """A session builder with the settings the jobs are written for.
 
     AQE re-plans joins and partition counts at run time and splits skewed join
-    partitions; times are UTC; the web UI is off.
+    partitions; times are UTC; the web UI is off.  Local sessions spread small
+    files over their cores before parsing (``sources.tables.spread``).
     """
     b = SparkSession.builder.appName("shopflow")
     if master:
         b = b.master(master)
+        local = re.fullmatch(r"local\[(\d+|\*)\]", master)
+        if local:
+            cores = os.cpu_count() if local[1] == "*" else local[1]
+            b = b.config("spark.shopflow.parse.partitions", str(cores))
     b = (
         b.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -81,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
-    if "://" in shared_dir(spark):
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", shared_dir(spark)):
         # a cluster folder: the package comes with the job (``--py-files``)
         _SHIPPED.add(key)
         return

@@ -18,6 +18,8 @@ ROUTE_RULES = "route_rules"
 RULE_CHANGES = "rule_changes"
 DIM_USER_PRIOR = "dim_user_prior"
 
+PARSE_PARTITIONS = "spark.shopflow.parse.partitions"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """``<name>.parquet`` under the folder; a bare ``<name>`` folder is used when only that
@@ -36,17 +38,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Shuffle raw lines into as many partitions as ``spark.shopflow.parse.partitions`` says, before they are parsed.
 
-    A small landing (one file, one row group) would otherwise be parsed by a single
-    task.  Hash-partitioning on ``seq`` also serves the de-duplication that follows,
-    so that step does not shuffle again.  Large inputs already have enough splits
-    and are left alone.
+    Off unless set.  It is for local runs on one small file, which a single task would otherwise parse;
+    on a cluster the scan has splits enough, and shuffling bodies would be waste.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    partitions = int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
+    return df.repartition(partitions, key) if partitions else df
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

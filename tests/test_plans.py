@@ -8,6 +8,7 @@ import re
 import pytest
 
 from shopflow.plans import change_reports, log_reports
+from shopflow.sources import tables
 
 PYTHON_NODES = re.compile(r"PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonMapIn")
 
@@ -53,3 +54,17 @@ def test_change_feed_not_shuffled_for_routing(spark, small_dir):
     # the only shuffles on the change side are the de-duplication on seq (and spreading a small scan)
     keys = re.findall(r"Exchange hashpartitioning\(([^,]+)", plan)
     assert all(k.startswith("seq") or k.startswith("source_table") for k in keys), keys
+
+
+@pytest.mark.parametrize("name", ["first_visits", "daily_unique_visitors", "daily_new_visitors", "daily_visitor_counts",
+                                  "daily_visitors_by_channel", "bounce_rate_by_day", "bounce_rate_by_entry_page"])
+def test_visitor_reports_read_the_lines_once(spark, small_dir, name):
+    spread = spark.conf.get(tables.PARSE_PARTITIONS)
+    spark.conf.set(tables.PARSE_PARTITIONS, "0")
+    try:
+        plan = _plan(getattr(log_reports, name)(spark, small_dir))
+    finally:
+        spark.conf.set(tables.PARSE_PARTITIONS, spread)
+    assert "Scan ExistingRDD" not in plan and "Join" not in plan  # neither a checkpoint nor a second read
+    if "bounce" not in name:
+        assert "hashpartitioning(seq" not in plan
