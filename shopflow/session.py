@@ -86,12 +86,14 @@ def ship_package(spark: SparkSession) -> None:
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
-    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", shared_dir(spark)):
+    if "://" in shared_dir(spark) or re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*:", shared_dir(spark)):
         # a cluster folder: the package comes with the job (``--py-files``)
         _SHIPPED.add(key)
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(run_dir(spark, "pyfiles"), "shopflow.zip")
+    folder = run_dir(spark, "pyfiles").removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "shopflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
