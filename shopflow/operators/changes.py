@@ -53,8 +53,12 @@ def parse_change_lines(lines: DataFrame) -> DataFrame:
 
 
 def usable_changes(lines: DataFrame) -> DataFrame:
-    """Parsed changes with a string ``type``, each ``seq`` once."""
-    return parse_change_lines(lines).where(F.col("reason").isNull()).dropDuplicates(["seq"])
+    """Parsed changes with a string ``type``, as delivered: a redelivered line comes again.
+
+    Callers that count or list changes drop the copies from their narrow result, so that no
+    payload is shuffled for it; the latest value by ``seq`` is the same with copies.
+    """
+    return parse_change_lines(lines).where(F.col("reason").isNull())
 
 
 def default_filter() -> Column:

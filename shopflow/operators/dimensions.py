@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.functions import jsonv, lists
+from shopflow.operators import ordered
 from shopflow.operators.rules import RULE_COLUMNS
 
 NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
@@ -81,8 +83,8 @@ def cell_text(v: Column) -> Column:
     return jsonv.as_written(jsonv.text(v))
 
 
-def dimension_cells(dims: DataFrame) -> DataFrame:
-    """Explode routed dimension changes into cells.
+def dimension_cells(dims: DataFrame, *extra: str) -> DataFrame:
+    """Explode routed dimension changes into cells; ``extra`` columns come along.
 
     Input: routed rows with ``seq``, ``data``, ``sink_table``, ``sink_columns``,
     ``sink_pk``.  Rows with an invalid rule or a NULL key part are dropped.
@@ -98,8 +100,9 @@ def dimension_cells(dims: DataFrame) -> DataFrame:
     # all values are read before the explode, so no payload is copied to each of its cells
     cells = F.transform(F.array_distinct(lists.split_names("sink_columns")), lambda c: F.struct(
         c.alias("column_name"), cell_text(F.col("data")[c]).alias("value")))
-    return keyed.select(F.col("sink_table").alias("dim_table"), "key_value", "seq", F.explode(cells).alias("c")).select(
-        "dim_table", "key_value", "c.column_name", "c.value", "seq")
+    return keyed.select(F.col("sink_table").alias("dim_table"), "key_value", "seq", *extra,
+                        F.explode(cells).alias("c")).select(
+        "dim_table", "key_value", "c.column_name", "c.value", "seq", *extra)
 
 
 def rejected_keys(dims: DataFrame) -> DataFrame:
@@ -139,3 +142,25 @@ def snapshot_with_seq(cells: DataFrame) -> DataFrame:
     return cells.groupBy("dim_table", "key_value", "column_name").agg(
         F.max_by(F.struct("value", "seq"), "seq").alias("w")
     ).select("dim_table", "key_value", "column_name", "w.value", "w.seq")
+
+
+# changes of one cell are compared in blocks of this many positions in the feed
+HISTORY_BLOCK = 1_000_000
+
+
+def versions(cells: DataFrame) -> DataFrame:
+    """The values each cell has held, in ``seq`` order: from_seq, valid_from, valid_to and value.
+
+    ``cells`` have ``received_at``; those stored before the feed have a negative ``seq`` and start at
+    NULL.  A change that sets the value a cell has already starts no version.
+    """
+    cell = ["dim_table", "key_value", "column_name"]
+    block = F.floor(F.col("seq") / F.lit(HISTORY_BLOCK))
+    cells = session.checkpoint(cells.withColumn("_block", block))
+    known = ordered.with_previous(cells, cell, "_block", ["seq"], F.struct("value"), "_before")
+    starts = session.checkpoint(
+        known.where(F.col("_before").isNull() | ~F.col("value").eqNullSafe(F.col("_before.value")))
+        .select(*cell, "value", F.when(F.col("seq") >= 0, F.col("seq")).alias("from_seq"),
+                F.col("received_at").alias("valid_from"), (-F.col("seq")).alias("_back"), (-F.col("_block")).alias("_block")))
+    # seen backwards, the version before is the one that follows
+    return ordered.with_previous(starts, cell, "_block", ["_back"], F.col("valid_from"), "valid_to").drop("_back", "_block")

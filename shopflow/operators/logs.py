@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.functions import jsonv
 
 START_TOPIC = "dwd_start_log"
@@ -129,13 +130,8 @@ def checkpointed_records(lines: DataFrame, fields: tuple[str, ...] = NARROW_FIEL
     rows (the checkpoint keeps no partitioning), which costs far less than a second
     scan and parse of the raw bodies.
     """
-    from shopflow import session
-
-    spark = lines.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(session.shared_dir(spark))
     valid = parse_log_lines(lines).where(F.col("reason").isNull()).select(*fields)
-    return dedupe_narrow(valid).checkpoint(eager=True)
+    return session.checkpoint(dedupe_narrow(valid))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

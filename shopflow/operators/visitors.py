@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.functions import timecols
+from shopflow.operators import ordered
 
 BOUNCE_TIMEOUT_MS = 30_000
 # page logs are cut into event-time slices of this size for the bounce look-ahead;
@@ -91,6 +93,26 @@ def entries_with_outcome(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS,
         "seq", "mid", "ts", "page_id", (~F.coalesce(kept, F.lit(False))).alias("bounced"))
 
 
+def visits(pages: DataFrame, slice_ms: int = BOUNCE_SLICE_MS) -> DataFrame:
+    """Page logs grouped into visits: entry_seq, mid, entry_ts, exit_ts, pages and path.
+
+    A visit starts at a device's first page log and at every entry page view, and no time limit ends it.
+    The entry a page log belongs to is looked up slice by slice, so no task sorts all of a
+    device's page logs; a visit's own path is held whole.  ``pages`` holds each ``seq`` once.
+    """
+    sliced = session.checkpoint(pages.select(
+        "mid", "seq", "ts", "page_id", F.floor(F.col("ts") / F.lit(slice_ms)).alias("_slice"),
+        F.when(is_entry(), F.struct("ts", "seq")).alias("_entry")))
+    found = ordered.with_previous(sliced, ["mid"], "_slice", ["ts", "seq"], F.col("_entry"), "_open")
+    path = F.array_sort(F.collect_list(F.struct("ts", "seq", "page_id")))
+    return (
+        found.groupBy("mid", F.coalesce("_entry", "_open").alias("_visit")).agg(path.alias("_path"))
+        .select(F.col("_path")[0]["seq"].alias("entry_seq"), "mid", F.col("_path")[0]["ts"].alias("entry_ts"),
+                F.element_at("_path", -1)["ts"].alias("exit_ts"), F.size("_path").cast("bigint").alias("pages"),
+                F.transform("_path", lambda p: p["page_id"]).alias("path"))
+    )
+
+
 def earliest_per_window(records: DataFrame, size_ms: int) -> DataFrame:
     """The earliest record by ``(ts, seq)`` per device and tumbling event-time window."""
     return earliest(records.withColumn("window_start", timecols.floor_to("ts", size_ms)), ["mid", "window_start"], ["page_id"])

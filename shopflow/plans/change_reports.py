@@ -26,8 +26,12 @@ def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.usable_changes(tables.change_lines(spark, tables_dir))
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.clean_changes(_usable(spark, tables_dir))
+def _clean(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
+    """Changes that pass the default filter; with ``before``, those received before that instant."""
+    lines = tables.read_table(spark, tables_dir, tables.CHANGE_LINES)
+    if before is not None:
+        lines = lines.where(F.col("received_at") < F.lit(before))
+    return ch.clean_changes(ch.usable_changes(tables.spread(lines)))
 
 
 def _rules(spark: SparkSession, tables_dir: str):
@@ -45,17 +49,19 @@ def routed_with_final_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.keep_sink_columns(m).withColumn("sink", ch.sink_kind())
 
 
-def routed_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+def routed_at_arrival(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
     """Clean changes matched to the rule in force when each arrived."""
     intervals = rules.rules_in_force(*_rules(spark, tables_dir))
-    m = rules.match_at_arrival(_clean(spark, tables_dir), intervals)
+    m = rules.match_at_arrival(_clean(spark, tables_dir, before), intervals)
     return ch.keep_sink_columns(m).withColumn("sink", ch.sink_kind())
 
 
+def fact_rows(routed: DataFrame) -> DataFrame:
+    return routed.where((F.col("sink") == F.lit("fact")) & F.col("has_data") & F.col("data").isNotNull())
+
+
 def _facts(routed: DataFrame) -> DataFrame:
-    return routed.where((F.col("sink") == F.lit("fact")) & F.col("has_data") & F.col("data").isNotNull()).select(
-        "sink_table", "seq", ch.fact_value().alias("value"), "received_at"
-    )
+    return fact_rows(routed).select("sink_table", "seq", ch.fact_value().alias("value")).distinct()
 
 
 # --- rules -----------------------------------------------------------------------------------
@@ -76,18 +82,18 @@ def rule_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_changes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes passing the strict filter: seq, source_table, operation."""
-    return ch.clean_changes(_usable(spark, tables_dir), strict=True).select("seq", "source_table", "operation")
+    return ch.clean_changes(_usable(spark, tables_dir), strict=True).select(
+        "seq", "source_table", "operation").distinct()
 
 
 def change_volume_by_table_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming changes per arrival day, source table and change type, before filtering."""
     return (
         _usable(spark, tables_dir)
-        .groupBy(
-            timecols.utc_date_of_timestamp("received_at").alias("change_date"),
-            "source_table",
-            F.col("type").alias("change_type"),
-        )
+        .select("seq", timecols.utc_date_of_timestamp("received_at").alias("change_date"), "source_table",
+                F.col("type").alias("change_type"))
+        .distinct()
+        .groupBy("change_date", "source_table", "change_type")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
 
@@ -113,19 +119,21 @@ def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined changes by reason: bad_json, no_type, and matched changes without data."""
     parsed = ch.parse_change_lines(tables.change_lines(spark, tables_dir))
-    unusable = parsed.where(F.col("reason").isNotNull()).select("seq", "reason").dropDuplicates(["seq"])
+    unusable = parsed.where(F.col("reason").isNotNull()).select("seq", "reason")
     no_data = (
         rules.match_current(_clean(spark, tables_dir), final_rules(spark, tables_dir), "left_semi")
         .where(~F.col("has_data"))
         .select("seq", F.lit("no_data").alias("reason"))
     )
-    return unusable.unionByName(no_data).groupBy("reason").agg(F.count(F.lit(1)).alias("changes"))
+    return unusable.unionByName(no_data).distinct().groupBy("reason").agg(F.count(F.lit(1)).alias("changes"))
 
 
 def unmatched_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean changes no final rule matches, per (source_table, operation)."""
     return (
         rules.match_current(_clean(spark, tables_dir), final_rules(spark, tables_dir), "left_anti")
+        .select("seq", "source_table", "operation")
+        .distinct()
         .groupBy("source_table", "operation")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
@@ -135,19 +143,21 @@ def unmatched_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_routing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-route the whole change history with the final rule set: fact rows."""
-    return _facts(routed_with_final_rules(spark, tables_dir)).select("sink_table", "seq", "value")
+    return _facts(routed_with_final_rules(spark, tables_dir))
 
 
 def routed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the routing job (rules in force at arrival): sink_table, seq, value."""
-    return _facts(routed_at_arrival(spark, tables_dir)).select("sink_table", "seq", "value")
+    return _facts(routed_at_arrival(spark, tables_dir))
 
 
 def fact_counts_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily routed facts per target topic (rules in force at arrival)."""
     return (
-        _facts(routed_at_arrival(spark, tables_dir))
-        .groupBy("sink_table", timecols.utc_date_of_timestamp("received_at").alias("fact_date"))
+        fact_rows(routed_at_arrival(spark, tables_dir))
+        .select("sink_table", "seq", timecols.utc_date_of_timestamp("received_at").alias("fact_date"))
+        .distinct()
+        .groupBy("sink_table", "fact_date")
         .agg(F.count(F.lit(1)).alias("facts"))
     )
 
@@ -175,9 +185,7 @@ def dimension_tables(spark: SparkSession, tables_dir: str, before=None) -> DataF
     ``dim_user_info`` starts from ``dim_user_prior``; with ``before`` set, only
     changes received before that instant are applied.
     """
-    routed = _dimension_rows(routed_at_arrival(spark, tables_dir))
-    if before is not None:
-        routed = routed.where(F.col("received_at") < F.lit(before))
+    routed = _dimension_rows(routed_at_arrival(spark, tables_dir, before))
     cells = dims.dimension_cells(routed).unionByName(
         dims.prior_cells(tables.dim_user_prior(spark, tables_dir), USER_DIMENSION)
     )
@@ -189,6 +197,14 @@ def dimension_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return dimension_tables(spark, tables_dir, before=as_of)
 
 
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each dimension cell has held, with when it took and lost effect."""
+    changes = dims.dimension_cells(_dimension_rows(routed_at_arrival(spark, tables_dir)), "received_at")
+    stored = dims.prior_cells(tables.dim_user_prior(spark, tables_dir), USER_DIMENSION)
+    return dims.versions(changes.unionByName(stored, allowMissingColumns=True)).select(
+        "dim_table", "key_value", "column_name", "from_seq", "valid_from", "valid_to", "value")
+
+
 def write_facts(facts: DataFrame, out_dir: str) -> None:
     """Write fact rows as JSON text, one folder per target topic (``sink_table``)."""
     facts.select("sink_table", "value").write.mode("errorifexists").partitionBy("sink_table").text(out_dir)
@@ -200,7 +216,7 @@ def dimension_changes_rejected(spark: SparkSession, tables_dir: str) -> DataFram
     depot = rules.match_current(
         ch.clean_changes(ch.usable_changes(tables.spread(tables.read_table(spark, tables_dir, "depot_changes")))),
         rules.project_rules(tables.read_table(spark, tables_dir, "depot_rules")))
-    rejected = [dims.with_null_keys(routed).select(F.col("sink_table").alias("dim_table"),
+    rejected = [dims.with_null_keys(routed).select("seq", F.col("sink_table").alias("dim_table"),
                                                    timecols.utc_date_of_timestamp("received_at").alias("reject_date"))
-                for routed in (shop, depot)]
+                .distinct() for routed in (shop, depot)]
     return rejected[0].union(rejected[1]).groupBy("dim_table", "reject_date").agg(F.count("*").alias("changes"))

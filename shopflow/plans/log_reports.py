@@ -230,6 +230,25 @@ def bounce_rate_by_entry_page(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- launches, impressions, errors -----------------------------------------------------------
 
+def session_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered page path of every device visit, from its entry page to its last."""
+    pages = logs.page_logs(_delivered(spark, tables_dir)).select("seq", "mid", "ts", "page_id", "last_page_id")
+    return visitors.visits(logs.dedupe_narrow(pages))
+
+
+def new_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the devices first seen on a day come back on each later day."""
+    days = visitors.with_visit_date(_delivered_pages(spark, tables_dir)).groupBy("mid").agg(
+        F.min("visit_date").alias("first_date"), F.collect_set("visit_date").alias("dates"))
+    returns = (
+        days.select("first_date", F.explode("dates").alias("date"))
+        .groupBy("first_date", F.date_diff("date", "first_date").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("devices"))
+    )
+    newcomers = F.max(F.when(F.col("days_later") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return returns.withColumn("retention", F.col("devices") / newcomers)
+
+
 def launches_by_channel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily app launches by channel and launch entry, with distinct devices."""
     return (

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,6 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
     return _FALLBACK[key]
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, for steps that read it more than once."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     base = shared_dir(spark)

@@ -28,6 +28,8 @@ def duck_views(tables_dir: str):
 def _norm(x, json_cols: bool = False):
     if x is None:
         return None
+    if isinstance(x, list):
+        return tuple(_norm(v, json_cols) for v in x)
     if isinstance(x, float):
         if math.isnan(x):
             return None

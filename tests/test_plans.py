@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shopflow.plans import change_reports, log_reports
+from shopflow.plans import change_reports, log_reports, shop_reports
 from shopflow.sources import tables
 
 PYTHON_NODES = re.compile(r"PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonMapIn")
@@ -15,13 +15,13 @@ PYTHON_NODES = re.compile(r"PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGro
 
 def _queries():
     out = []
-    for mod in (log_reports, change_reports):
+    for mod in (log_reports, change_reports, shop_reports):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.startswith(("_", "write_")) or fn.__module__ != mod.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "tables_dir"]:
-                out.append((mod.__name__.rsplit(".", 1)[1], name))
+                out.append(pytest.param(fn, id=name))
     return out
 
 
@@ -29,9 +29,8 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("mod,name", _queries())
-def test_batch_plans_run_no_python(spark, small_dir, mod, name):
-    fn = getattr(log_reports if mod == "log_reports" else change_reports, name)
+@pytest.mark.parametrize("fn", _queries())
+def test_batch_plans_run_no_python(spark, small_dir, fn):
     plan = _plan(fn(spark, small_dir))
     assert not PYTHON_NODES.search(plan), plan
 
