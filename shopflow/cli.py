@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
                                     "visitor_counts", "device_windows", "late_rows", "routing"])
     lv.add_argument("--topic", required=True, help="raw topic folder")
     lv.add_argument("--job-dir", "--job", dest="job_dir", required=True, help="job folder (outputs, checkpoints)")
-    lv.add_argument("--tables", help="folder with route_rules, rule_changes and dim_user_prior (routing)")
+    lv.add_argument("--tables", help="folder with route_rules and rule_changes (routing)")
     lv.add_argument("--finish", action="store_true", help="declare the input ended after this run")
     a = p.parse_args(argv)
 
@@ -46,15 +46,12 @@ def main(argv: list[str] | None = None) -> None:
         _report(a.name)(spark, a.tables).write.mode("errorifexists").parquet(a.out)
         return
     if a.job == "routing":
-        from shopflow.operators import dimensions as dims
         from shopflow.sources import tables
         from shopflow.streaming import routing
 
         rules = routing.RuleSource(tables.table_path(a.tables, tables.ROUTE_RULES),
                                    tables.table_path(a.tables, tables.RULE_CHANGES))
-        prior = dims.prior_cells(tables.dim_user_prior(spark, a.tables), routing.USER_DIMENSION)
-        routing.run_available(spark, a.topic, os.path.join(a.job_dir, "job"), os.path.join(a.job_dir, "checkpoint"),
-                              rules, prior)
+        routing.run_available(spark, a.topic, os.path.join(a.job_dir, "job"), os.path.join(a.job_dir, "checkpoint"), rules)
         return
     from shopflow.streaming import log_jobs
 

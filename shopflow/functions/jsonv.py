@@ -54,7 +54,12 @@ def with_parsed(df, body: Column | str, name: str):
     projection that parses, and the text would be parsed again for the filter.
     The single-element ``explode`` is a boundary predicates are not pushed through.
     """
-    return df.select("*", F.explode(F.array(parse(body))).alias(name))
+    return with_value(df, parse(body), name)
+
+
+def with_value(df, value: Column, name: str):
+    """Add ``value`` as column ``name``, computed once per row however often it is used."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def get(v: Column | str, path: str) -> Column:

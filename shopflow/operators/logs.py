@@ -187,39 +187,31 @@ def impressions(records: DataFrame) -> DataFrame:
     )
 
 
-def split_rows(flagged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def split_rows(flagged: DataFrame, values: str | None = None) -> DataFrame:
     """The split of flagged records into launch, page and impression rows, in one pass.
 
     Columns: topic, seq, display_pos, mid, ts, is_new, page_id.  ``start`` beats
     ``page``; impressions come from any record and need only the element count, so
-    the display array itself is not carried.
+    the display array itself is not carried.  With ``values``, a column that holds the JSON of the
+    ``record`` and of each impression ``shown``, every row also has its ``value``.
     """
-    record_topic = F.when(F.col("has_start"), F.lit(START_TOPIC)).when(F.col("has_page"), F.lit(PAGE_TOPIC))
-    entry = "struct<topic:string,display_pos:int>"
-    own = F.when(
-        record_topic.isNotNull(),
-        F.array(F.struct(record_topic.alias("topic"), F.lit(0).alias("display_pos"))),
-    ).otherwise(F.array().cast(f"array<{entry}>"))
-    shown = F.when(
-        F.col("n_displays") > 0,
-        F.transform(
-            F.sequence(F.lit(1), F.col("n_displays")),
-            lambda i: F.struct(F.lit(DISPLAY_TOPIC).alias("topic"), i.cast("int").alias("display_pos")),
-        ),
-    ).otherwise(F.array().cast(f"array<{entry}>"))
-    return (
-        flagged.select("seq", "mid", "ts", "is_new", "page_id", "has_start", "has_page", "n_displays", *extra)
-        .select("*", F.explode(F.concat(own, shown)).alias("_e"))
-        .select(
-            F.col("_e.topic").alias("topic"),
-            "seq",
-            F.col("_e.display_pos").alias("display_pos"),
-            "mid",
-            "ts",
-            "is_new",
-            F.when(F.col("_e.topic") != F.lit(START_TOPIC), F.col("page_id")).alias("page_id"),
-            *extra,
-        )
+    def row(topic: Column, pos: Column, value: str, at: Column | None = None) -> Column:
+        fields = [topic.alias("topic"), pos.cast("int").alias("display_pos")]
+        if values:
+            text = F.col(f"{values}.{value}")
+            fields.append((text if at is None else F.element_at(text, at.cast("int"))).alias("value"))
+        return F.struct(*fields)
+
+    topic = F.when(F.col("has_start"), F.lit(START_TOPIC)).when(F.col("has_page"), F.lit(PAGE_TOPIC))
+    own = F.filter(F.array(row(topic, F.lit(0), "record")), lambda r: r["topic"].isNotNull())
+    positions = F.filter(F.sequence(F.lit(0), F.col("n_displays")), lambda i: i > 0)
+    shown = F.transform(positions, lambda i: row(F.lit(DISPLAY_TOPIC), i, "shown", i))
+    return flagged.select(
+        "seq", "mid", "ts", "is_new", "page_id", F.explode(F.concat(own, shown)).alias("_e")
+    ).select(
+        "_e.topic", "seq", "_e.display_pos", "mid", "ts", "is_new",
+        F.when(F.col("_e.topic") != F.lit(START_TOPIC), F.col("page_id")).alias("page_id"),
+        *(["_e.value"] if values else []),
     )
 
 
@@ -228,49 +220,39 @@ def _variant_text(s: Column) -> Column:
     return F.try_variant_get(F.parse_json(F.to_json(F.named_struct(F.lit("v"), s))), "$.v", "variant")
 
 
-def record_json(body: Column | str = "body", is_new: Column | str = "is_new") -> Column:
-    """The whole record as JSON with only ``common.is_new`` replaced."""
-    body = F.col(body) if isinstance(body, str) else body
-    is_new = F.col(is_new) if isinstance(is_new, str) else is_new
-    rec = F.try_variant_get(F.parse_json(body), "$", "map<string,variant>")
-    common = F.try_variant_get(F.parse_json(body), "$.common", "map<string,variant>")
-    new_common = F.map_concat(
-        F.map_filter(common, lambda k, v: k != F.lit("is_new")), F.create_map(F.lit("is_new"), _variant_text(is_new))
-    )
-    return F.to_json(F.map_concat(
-        F.map_filter(rec, lambda k, v: k != F.lit("common")),
-        F.create_map(F.lit("common"), F.to_variant_object(new_common)),
-    ))
-
-
-def impression_json(body: Column | str, display_pos: Column | str, is_new: Column | str = "is_new") -> Column:
-    """A flat impression: the element's fields, then ``ts``, every ``common`` field, ``page_id``.
+def with_topic_values(flagged: DataFrame) -> DataFrame:
+    """Add ``values``: the JSON its topics receive for a record, from one parse of its ``body``.
 
-    Later parts win when keys clash; ``common.is_new`` carries the corrected flag.
+    ``record`` is the whole record with only ``common.is_new`` replaced.  ``shown`` has a flat impression for
+    each element of ``displays``: the element's fields, then ``ts``, every ``common`` field and ``page_id``; later
+    parts win when keys clash, and an element that is no object adds no fields.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    pos = F.col(display_pos) if isinstance(display_pos, str) else display_pos
-    is_new = F.col(is_new) if isinstance(is_new, str) else is_new
-    v = F.parse_json(body)
-    elem = F.coalesce(F.element_at(F.try_variant_get(v, "$.displays", "array<map<string,variant>>"), pos),
-                      F.create_map().cast("map<string,variant>"))
+    parsed = jsonv.with_parsed(flagged, "body", "_v")
     common = F.map_concat(
-        F.map_filter(F.try_variant_get(v, "$.common", "map<string,variant>"), lambda k, x: k != F.lit("is_new")),
-        F.create_map(F.lit("is_new"), _variant_text(is_new)),
+        F.map_filter(jsonv.as_map("_v", "$.common"), lambda k, v: k != F.lit("is_new")),
+        F.create_map(F.lit("is_new"), _variant_text(F.col("is_new"))),
     )
+    parsed = jsonv.with_value(parsed, common, "_common")
     tail = F.map_concat(
-        F.create_map(F.lit("ts"), F.try_variant_get(v, "$.ts", "variant")),
-        F.map_filter(common, lambda k, x: ~k.isin("page_id", "ts")),
-        F.create_map(F.lit("page_id"), F.try_variant_get(v, "$.page.page_id", "variant")),
+        F.create_map(F.lit("ts"), jsonv.get("_v", "$.ts")),
+        F.map_filter("_common", lambda k, v: ~k.isin("page_id", "ts")),
+        F.create_map(F.lit("page_id"), jsonv.get("_v", "$.page.page_id")),
     )
-    merged = F.map_concat(F.map_filter(elem, lambda k, x: ~F.array_contains(F.map_keys(tail), k)), tail)
-    return F.to_json(merged)
+    parsed = jsonv.with_value(parsed, tail, "_tail")
+    record = F.to_json(F.map_concat(
+        F.map_filter(jsonv.as_map("_v"), lambda k, v: k != F.lit("common")),
+        F.create_map(F.lit("common"), F.to_variant_object("_common")),
+    ))
+
+    def impression(element: Column) -> Column:
+        own = F.coalesce(jsonv.as_map(element), F.create_map().cast("map<string,variant>"))
+        return F.to_json(F.map_concat(F.map_filter(own, lambda k, v: ~F.map_contains_key("_tail", k)), F.col("_tail")))
+
+    shown = F.transform(jsonv.as_array("_v", "$.displays"), impression)
+    return jsonv.with_value(parsed, F.struct(record.alias("record"), shown.alias("shown")), "values").drop(
+        "_v", "_common", "_tail")
 
 
 def split_topic_rows(flagged: DataFrame) -> DataFrame:
     """``split_rows`` plus ``value``: the JSON each output topic receives."""
-    return split_rows(flagged, extra=("body",)).withColumn(
-        "value",
-        F.when(F.col("topic") == F.lit(DISPLAY_TOPIC), impression_json("body", "display_pos"))
-        .otherwise(record_json("body")),
-    ).drop("body")
+    return split_rows(with_topic_values(flagged), "values")

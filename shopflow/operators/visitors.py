@@ -18,7 +18,7 @@ from shopflow.operators import ordered
 BOUNCE_TIMEOUT_MS = 30_000
 # page logs are cut into event-time slices of this size for the bounce look-ahead;
 # each slice also receives the first ``timeout`` of the next slice
-BOUNCE_SLICE_MS = 600_000
+BOUNCE_SLICE_MS = 120_000
 
 
 def earliest(records: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -46,6 +46,18 @@ def is_entry(last_page_id: str = "last_page_id"):
     return c.isNull() | (c == F.lit(""))
 
 
+def with_look_ahead(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, slice_ms: int = BOUNCE_SLICE_MS) -> DataFrame:
+    """Each row in its own time slice, and a ``copy`` in the slice before if it may follow a row of that one in time."""
+    if slice_ms < timeout_ms:
+        raise ValueError("slice_ms must be at least timeout_ms")
+    number = F.floor(F.col("ts") / F.lit(slice_ms))
+    own = F.struct(number.alias("slice"), F.lit(False).alias("copy"))
+    ahead = F.struct((number - 1).alias("slice"), F.lit(True).alias("copy"))
+    early = F.pmod(F.col("ts"), F.lit(slice_ms)) < F.lit(timeout_ms)
+    return pages.select("*", F.explode(F.when(early, F.array(own, ahead)).otherwise(F.array(own))).alias("_p")).select(
+        "*", "_p.slice", "_p.copy").drop("_p")
+
+
 def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, slice_ms: int = BOUNCE_SLICE_MS) -> DataFrame:
     """Entry page views that no linked page view of the same device follows in time."""
     return entries_with_outcome(pages, timeout_ms, slice_ms).where("bounced").drop("bounced")
@@ -63,25 +75,8 @@ def entries_with_outcome(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS,
     copy of the next slice's first ``timeout_ms`` of page logs.  A device's rows are
     thus spread over many window partitions of bounded size.
     """
-    if slice_ms < timeout_ms:
-        raise ValueError("slice_ms must be at least timeout_ms")
-    base = pages.select(
-        "seq", "mid", "ts", "page_id",
-        is_entry().alias("entry"),
-        (F.col("last_page_id").isNotNull() & (F.col("last_page_id") != F.lit(""))).alias("linked"),
-        F.floor(F.col("ts") / F.lit(slice_ms)).alias("_slice"),
-    )
-    # one pass: every row in its own slice, plus a copy in the previous slice when it
-    # falls in the first ``timeout_ms`` of its slice
-    own = F.struct(F.col("_slice").alias("slice"), F.lit(False).alias("copy"))
-    ahead = F.struct((F.col("_slice") - 1).alias("slice"), F.lit(True).alias("copy"))
-    placed = base.select(
-        "*",
-        F.explode(
-            F.when(F.pmod(F.col("ts"), F.lit(slice_ms)) < F.lit(timeout_ms), F.array(own, ahead))
-            .otherwise(F.array(own))
-        ).alias("_p"),
-    ).select("seq", "mid", "ts", "page_id", "entry", "linked", "_p.slice", "_p.copy")
+    placed = with_look_ahead(pages.select(
+        "seq", "mid", "ts", "page_id", is_entry().alias("entry"), (~is_entry()).alias("linked")), timeout_ms, slice_ms)
     w = Window.partitionBy("mid", "slice").orderBy("ts", "seq")
     nxt = placed.select(
         "*",

@@ -1,7 +1,7 @@
 """Exactly-once outputs for ``foreachBatch`` writers.
 
-Every output of micro-batch ``N`` goes to a ``batch_id=N`` partition, written with
-dynamic partition overwrite, and the batch is then committed by a one-row marker
+Every output of micro-batch ``N`` goes to a ``batch_id=N`` folder, which replaces what a failed
+attempt left, and the batch is then committed by a one-row marker
 in the job's ``commits`` table.  A batch replayed after a restart finds its marker
 and is skipped; a batch that failed half-way is rewritten whole.  Readers see only
 committed batches.
@@ -30,25 +30,27 @@ def commits(spark: SparkSession, job_dir: str) -> DataFrame | None:
         return None
 
 
-_LOGS: dict[str, dict[int, dict]] = {}
+def latest(spark: SparkSession, job_dir: str) -> dict | None:
+    """The marker of the last committed batch, as stored now (or None)."""
+    c = commits(spark, job_dir)
+    rows = [] if c is None else c.orderBy(F.desc("batch_id")).limit(1).collect()
+    return rows[0].asDict() if rows else None
 
 
-def _log(spark: SparkSession, job_dir: str) -> dict[int, dict]:
-    """Committed markers by batch id, read once per process and kept up to date on commit."""
-    if job_dir not in _LOGS:
-        c = commits(spark, job_dir)
-        _LOGS[job_dir] = {} if c is None else {r["batch_id"]: r.asDict() for r in c.collect()}
-    return _LOGS[job_dir]
+_LAST: dict[str, dict | None] = {}
 
 
-def is_committed(spark: SparkSession, job_dir: str, batch_id: int) -> bool:
-    return batch_id in _log(spark, job_dir)
+def last_commit(spark: SparkSession, job_dir: str) -> dict | None:
+    """``latest`` for the process that runs the job: read once, then kept up to date on commit."""
+    if job_dir not in _LAST:
+        _LAST[job_dir] = latest(spark, job_dir)
+    return _LAST[job_dir]
 
 
-def last_commit(spark: SparkSession, job_dir: str) -> dict | None:
-    """The committed marker with the greatest batch id, as a dict (or None)."""
-    log = _log(spark, job_dir)
-    return log[max(log)] if log else None
+def is_committed(spark: SparkSession, job_dir: str, batch_id: int) -> bool:
+    """Batches are numbered and committed in order, so every one up to the last is committed."""
+    last = last_commit(spark, job_dir)
+    return last is not None and batch_id <= last["batch_id"]
 
 
 def write(df: DataFrame, job_dir: str, name: str, batch_id: int, fmt: str = "parquet",
@@ -90,7 +92,7 @@ def commit(spark: SparkSession, job_dir: str, batch_id: int, **values) -> None:
     cols = {"batch_id": batch_id, **values}
     schema = ", ".join(f"{k} {'bigint' if isinstance(v, int) or v is None else 'string'}" for k, v in cols.items())
     spark.createDataFrame([tuple(cols.values())], schema).write.mode("append").parquet(path(job_dir, COMMITS))
-    _log(spark, job_dir)[batch_id] = dict(cols)
+    _LAST[job_dir] = cols
 
 
 def read_committed(spark: SparkSession, job_dir: str, name: str, fmt: str = "parquet",
@@ -107,7 +109,5 @@ def read_committed(spark: SparkSession, job_dir: str, name: str, fmt: str = "par
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    c = commits(spark, job_dir)
-    if c is None:
-        return out.limit(0)
-    return out.join(F.broadcast(c.select("batch_id").distinct()), "batch_id", "left_semi")
+    last = latest(spark, job_dir)
+    return out.where(F.col("batch_id") <= F.lit(last["batch_id"] if last else -1))

@@ -1,18 +1,17 @@
 """Collector landing: publish raw log lines unchanged to the raw topic and archive them.
 
-A streaming query over the collector's incoming files; per micro-batch
-(``foreachBatch``) lines are de-duplicated on ``seq``, lines already archived are
-skipped (the archive is read only for the arrival days the batch touches, by
-partition pruning), and the rest are appended to the raw topic and to the archive,
-JSON text partitioned by arrival day.  Nothing is parsed or validated.  Running the
-job again over the same lines adds nothing.
+A streaming query over the collectors' incoming lines.  A line is known by its topic partition and
+``seq``: lines at or below the position reached in their partition have been landed and are skipped,
+so nothing landed earlier is read again.  Each micro-batch writes its lines to the archive, JSON text
+by arrival day, and to the raw topic, and then commits.  Nothing is parsed or validated.
+
+A batch that fails between the two writes and its commit is written anew; jobs on the raw topic
+skip the lines they have seen, by the same positions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shopflow.functions import timecols
 from shopflow.sources import topics
@@ -20,14 +19,7 @@ from shopflow.streaming import batches
 
 ARCHIVE = "archive"
 RAW_TOPIC = "raw_topic"
-
-
-def _archived(spark: SparkSession, job_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("seq bigint, body string, arrival_date date").json(batches.path(job_dir, ARCHIVE))
-    except AnalysisException:
-        # nothing archived yet
-        return None
+ARCHIVE_SCHEMA = "seq bigint, body string, batch_id bigint, arrival_date date"
 
 
 def land_batch(job_dir: str):
@@ -35,34 +27,26 @@ def land_batch(job_dir: str):
         spark = batch.sparkSession
         if batches.is_committed(spark, job_dir, batch_id):
             return
-        lines = batch.dropDuplicates(["seq"]).withColumn(
-            "arrival_date", timecols.utc_date_of_timestamp("received_at")
-        ).persist()
+        positions = (batches.last_commit(spark, job_dir) or {}).get("positions")
+        lines = batches.unseen(batch, positions).persist()
         try:
-            days = [r[0] for r in lines.select("arrival_date").distinct().collect()]
-            old = _archived(spark, job_dir)
-            fresh = lines
-            if old is not None and days:
-                fresh = lines.join(old.where(F.col("arrival_date").isin(days)).select("seq"), "seq", "left_anti")
-            fresh = fresh.persist()
-            topics.publish(fresh.select(*topics.RAW_LOG_SCHEMA.fieldNames()), batches.path(job_dir, RAW_TOPIC))
-            (fresh.select("seq", "body", "arrival_date").write.mode("append")
-             .option("ignoreNullFields", "true").partitionBy("arrival_date").json(batches.path(job_dir, ARCHIVE)))
-            fresh.unpersist()
-            batches.commit(spark, job_dir, batch_id)
+            archived = lines.select("seq", "body", timecols.utc_date_of_timestamp("received_at").alias("arrival_date"))
+            batches.write(archived, job_dir, ARCHIVE, batch_id, fmt="json", partition_by=("arrival_date",))
+            batches.write(lines.select(*topics.RAW_LOG_SCHEMA.fieldNames()), job_dir, RAW_TOPIC, batch_id)
+            batches.commit(spark, job_dir, batch_id, positions=batches.highest(lines, positions))
         finally:
             lines.unpersist()
 
     return run
 
 
-def run_available(spark: SparkSession, incoming: DataFrame, job_dir: str, checkpoint: str) -> None:
-    """Land everything available on the ``incoming`` stream, resuming from the checkpoint."""
-    q = (incoming.writeStream.foreachBatch(land_batch(job_dir)).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def run_available(spark: SparkSession, incoming: DataFrame, job_dir: str) -> None:
+    """Land everything available on the ``incoming`` stream, resuming from the checkpoint in the job folder."""
+    q = (incoming.writeStream.foreachBatch(land_batch(job_dir))
+         .option("checkpointLocation", batches.path(job_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def archive(spark: SparkSession, job_dir: str) -> DataFrame:
     """The archive: arrival_date, seq, body."""
-    return _archived(spark, job_dir).select("arrival_date", "seq", "body")
+    return batches.read_committed(spark, job_dir, ARCHIVE, "json", ARCHIVE_SCHEMA).select("arrival_date", "seq", "body")

@@ -11,10 +11,10 @@ One Structured Streaming query over the change topic; per micro-batch
    changes that lack a key part (``no_key``);
 5. facts go to the ``facts`` output, partitioned by target topic;
 6. dimension tables are declared on first use (their columns from all their rules);
-7. dimension cells are merged into the stored tables: the cells are hashed into
-   buckets, only the buckets this batch touches are rewritten as a new version, and
-   the version is published last by appending to the ``manifest``.  A replayed batch
-   finds its commit and is skipped.
+7. the batch's own dimension cells are appended; readers take the newest value of each
+   cell, and ``compact`` merges what has been appended from time to time.
+
+A replayed batch finds its commit and is skipped.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from shopflow.operators import rules
 from shopflow.sources import topics
 from shopflow.streaming import batches
 
-# hash buckets of a dimension table; a batch rewrites only the buckets it touches.
-# Fixed for the life of the tables; size it so one bucket stays a few hundred MB.
-BUCKETS = 16
+DIMENSIONS = "dims"
+COMPACTED = "compacted"
 
+CELLS_SCHEMA = "dim_table string, key_value string, column_name string, value string, seq bigint, batch_id bigint"
 FACTS_SCHEMA = "seq bigint, value string, received_at timestamp, sink_table string, batch_id bigint"
 SCHEMAS_SCHEMA = "dim_table string, column_name string, is_key boolean, batch_id bigint"
 PROPERTIES_SCHEMA = "dim_table string, extends array<string>, batch_id bigint"
@@ -52,38 +52,30 @@ class RuleSource:
         return spark.read.parquet(self.route_rules), spark.read.parquet(self.rule_changes)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("dim_table", "key_value"), F.lit(BUCKETS)).cast("int")
-
-
-def current_cells(spark: SparkSession, job_dir: str, prior: DataFrame | None, only_buckets=None) -> DataFrame:
-    """The published dimension cells (of some buckets), with the prior table where unpublished."""
-    manifest = batches.commits(spark, job_dir)
-    published = {}
-    if manifest is not None and "buckets" in manifest.columns:
-        for row in manifest.select("batch_id", "buckets").collect():
-            for b in (row["buckets"] or "").split(","):
-                if b:
-                    published[int(b)] = max(published.get(int(b), -1), row["batch_id"])
-    wanted = set(range(BUCKETS)) if only_buckets is None else set(only_buckets)
-    parts = []
-    for b in sorted(wanted & set(published)):
-        p = batches.path(job_dir, f"dims/version={published[b]}/bucket={b}")
-        parts.append(spark.read.parquet(p).select(*dims.CELL_COLUMNS, "seq").withColumn("bucket", F.lit(b)))
-    if prior is not None:
-        unpublished = sorted(wanted - set(published))
-        if unpublished:
-            parts.append(prior.withColumn("bucket", _bucket()).where(F.col("bucket").isin(unpublished)))
-    if not parts:
-        return spark.createDataFrame([], "dim_table string, key_value string, column_name string, value string, "
-                                         "seq bigint, bucket int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None = None):
+def stored_cells(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The published dimension cells with their ``seq``: the newest compaction, and what later batches appended."""
+    compacted = batches.path(job_dir, COMPACTED)
+    upto = (batches.latest(spark, compacted) or {}).get("batch_id", -1)
+    base = batches.read_committed(spark, compacted, DIMENSIONS, schema=CELLS_SCHEMA).where(F.col("batch_id") == upto)
+    appended = batches.read_committed(spark, job_dir, DIMENSIONS, schema=CELLS_SCHEMA).where(F.col("batch_id") > upto)
+    return base.unionByName(appended).drop("batch_id")
+
+
+def compact(spark: SparkSession, job_dir: str) -> None:
+    """Merge the dimension cells appended so far into one table, so that reading them stays cheap.
+
+    It changes no result and may run at any time, beside the job too.  Readers then skip the cells of the merged
+    batches and earlier compactions; deleting those files is left to the storage's own retention rules.
+    """
+    compacted = batches.path(job_dir, COMPACTED)
+    last, before = batches.latest(spark, job_dir), batches.latest(spark, compacted)
+    if last is None or (before and before["batch_id"] >= last["batch_id"]):
+        return
+    batches.write(dims.snapshot_with_seq(stored_cells(spark, job_dir)), compacted, DIMENSIONS, last["batch_id"])
+    batches.commit(spark, compacted, last["batch_id"])
+
+
+def route_batch(rule_source: RuleSource, job_dir: str):
     """The ``foreachBatch`` function of the routing job."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -116,30 +108,24 @@ def route_batch(rule_source: RuleSource, job_dir: str, prior: DataFrame | None =
             props = dims.table_properties(route_rules, rule_changes).join(
                 new_tables.select("dim_table").distinct(), "dim_table", "left_semi")
             batches.write(props, job_dir, "dim_properties", batch_id)
-            delta = dims.snapshot_with_seq(
-                dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension")))
-            ).withColumn("bucket", _bucket()).persist()
-            touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-            if touched:
-                merged = dims.snapshot_with_seq(
-                    current_cells(spark, job_dir, prior, touched).drop("bucket").unionByName(delta.drop("bucket"))
-                ).withColumn("bucket", _bucket())
-                merged.write.mode("overwrite").partitionBy("bucket").parquet(
-                    batches.path(job_dir, f"dims/version={batch_id}"))
-            delta.unpersist()
+            batches.write(dims.snapshot_with_seq(dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension")))),
+                          job_dir, DIMENSIONS, batch_id)
             routed.unpersist()
-            batches.commit(spark, job_dir, batch_id, positions=batches.highest(parsed, positions), buckets=",".join(str(b) for b in touched))
+            batches.commit(spark, job_dir, batch_id, positions=batches.highest(parsed, positions))
         finally:
             parsed.unpersist()
 
     return run
 
 
-def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint: str, rule_source: RuleSource,
-                  prior: DataFrame | None = None) -> None:
-    """Route everything published to the change topic so far, resuming from the checkpoint."""
+def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint: str, rule_source: RuleSource
+                  ) -> None:
+    """Route everything published to the change topic so far, resuming from the checkpoint.
+
+    A job folder goes with one checkpoint: its batches are numbered by it.
+    """
     stream = topics.read_stream(spark, topic_dir, topics.RAW_CHANGE_SCHEMA)
-    q = (stream.writeStream.foreachBatch(route_batch(rule_source, job_dir, prior))
+    q = (stream.writeStream.foreachBatch(route_batch(rule_source, job_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -149,8 +135,12 @@ def facts(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def dimension_tables(spark: SparkSession, job_dir: str, prior: DataFrame | None = None) -> DataFrame:
-    """The stored dimension tables in cell form: dim_table, key_value, column_name, value."""
-    return current_cells(spark, job_dir, prior).select(*dims.CELL_COLUMNS)
+    """The stored dimension tables in cell form: dim_table, key_value, column_name, value.
+
+    ``prior`` are cells stored before the job began (``dimensions.prior_cells``).
+    """
+    cells = stored_cells(spark, job_dir)
+    return dims.snapshot(cells if prior is None else cells.unionByName(prior))
 
 
 def dimension_schemas(spark: SparkSession, job_dir: str) -> DataFrame:

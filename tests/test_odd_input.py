@@ -53,8 +53,8 @@ def test_times_outside_the_calendar_have_no_date(spark):
 
 def test_impressions_survive_clashing_keys_and_null_elements(spark):
     body = json.dumps({"common": {"mid": "m", "ts": 5}, "page": {"page_id": "p"}, "displays": [{"item": "1", "ts": 9}, None], "ts": 7})
-    df = spark.createDataFrame([(body, 1), (body, 2)], "body string, pos int")
-    found = [json.loads(r[0]) for r in df.select(logs.impression_json("body", "pos", F.lit("0"))).collect()]
+    df = spark.createDataFrame([(body, "0")], "body string, is_new string")
+    found = [json.loads(text) for text in logs.with_topic_values(df).select("values.shown").first()[0]]
     own = {"ts": 7, "mid": "m", "is_new": "0", "page_id": "p"}
     assert found == [{"item": "1", **own}, own]
 
