@@ -5,7 +5,7 @@ short changelog); they do not grow with the change feed.  Matching a change to t
 rule in force at its arrival is an as-of lookup: the rule changelog is turned into
 non-overlapping validity intervals per key, and each change joins exactly one of
 them with an equality on the key and a range condition on the time.  The interval
-table is broadcast after its row count is checked, so the change feed itself is
+table is broadcast after its size is checked, so the change feed itself is
 never shuffled for routing.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"]
 KEY = ["source_table", "operate_type"]
 UPSERT_OPS = ("+I", "+U")
-BROADCAST_LIMIT = 1_000_000
+BROADCAST_BYTES = 10_000_000
 
 
 def project_rules(table: DataFrame) -> DataFrame:
@@ -96,16 +96,15 @@ def rules_in_force(route_rules: DataFrame, rule_changes: DataFrame) -> DataFrame
 
 
 def _maybe_broadcast(rules: DataFrame) -> DataFrame:
-    """Broadcast the rule side only within a checked row bound.
+    """Broadcast the rule side if its text is at most ``BROADCAST_BYTES`` long.
 
-    The rules are configuration, so they are computed once and, when at most
-    ``BROADCAST_LIMIT`` rows, turned into a local relation that is broadcast; the join
-    does not recompute them.  A larger rule set stays distributed and Spark picks the join.
+    Rules are configuration and stay far below that; they are then computed once and turned into a local
+    relation.  A larger rule set stays distributed and Spark picks the join; the result is the same.
     """
-    rows = rules.limit(BROADCAST_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_LIMIT:
+    size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > BROADCAST_BYTES:
         return rules
-    return F.broadcast(rules.sparkSession.createDataFrame(rows, rules.schema))
+    return F.broadcast(rules.sparkSession.createDataFrame(rules.collect(), rules.schema))
 
 
 def match_at_arrival(changes: DataFrame, intervals: DataFrame, time_col: str = "received_at") -> DataFrame:

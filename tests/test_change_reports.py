@@ -126,3 +126,12 @@ def test_dimension_snapshot_as_of(spark, case):
     d, f = case
     exp = f.dimension_state(at_arrival=True, with_prior=True, before=C.AS_OF)
     check(C.dimension_snapshot_as_of(spark, d), exp)
+
+
+def test_rules_too_large_to_broadcast_route_alike(spark, small_dir, monkeypatch):
+    from shopflow.operators import rules
+
+    want = spark_rows(C.routed_facts(spark, small_dir), ("value",))
+    monkeypatch.setattr(rules, "BROADCAST_BYTES", 0)
+    got = spark_rows(C.routed_facts(spark, small_dir), ("value",))
+    assert got == want, diff(got, want)
