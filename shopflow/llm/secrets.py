@@ -1,9 +1,9 @@
 """Secrets in texts, also below nested URL, Unicode, base64 and compressed encodings.
 
-A worklist starts with the text itself.  Each layer is scanned, then everything encoded in it is
-decoded into new layers, until none is left; a layer that was seen before is not visited again, so
-encodings that lead back to themselves end.  Every find is mapped back to the characters of the
-original text that it came from.
+A worklist starts with the text itself.  Everything encoded in a layer is decoded into new layers,
+until none is left.  Each distinct layer is decoded and scanned once, so encodings that lead back to
+themselves end, and its finds are mapped to every place where it stands, up to the characters of the
+original text.
 """
 
 from __future__ import annotations
@@ -141,29 +141,22 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
 
     A find below an encoding that covers the same characters as one of its kind above it is not repeated.
     """
-    text = text or ""
-    found: dict[Span, int] = {}
-    seen = {text}
-    layers: list[tuple[str, tuple[Place, ...]]] = [(text, ())]
-    while layers:
-        layer, way = layers.pop(0)
-        for start, kind, end in scan(layer):
-            if span := _origin(start, end, way):
-                found.setdefault((span[0], kind, span[1]), len(way))
+    layers = [text or ""]
+    above: dict[str, list[tuple[int, Place]]] = {layers[0]: []}  # every place of a layer, with the number of the layer it stands in
+    for number, layer in enumerate(layers):  # grows on the way
         for inner, place in _decoded(layer):
-            if inner not in seen:
-                seen.add(inner)
-                layers.append((inner, (*way, place)))
-    return sorted((*span, depth) for span, depth in found.items())
-
-
-def _origin(start: int, end: int, way: tuple[Place, ...]) -> tuple[int, int] | None:
-    for place in reversed(way):
-        span = place(start, end)
-        if span is None:
-            return None
-        start, end = span
-    return start, end
+            if inner not in above:
+                above[inner] = []
+                layers.append(inner)
+            above[inner].append((number, place))
+    finds = [(number, span, 0) for number, layer in enumerate(layers) for span in scan(layer)]
+    known = {find[:2] for find in finds}
+    for number, (start, kind, end), depth in finds:  # grows on the way, by depth
+        for outer, place in above[layers[number]]:
+            if (origin := place(start, end)) and (find := (outer, (origin[0], kind, origin[1]))) not in known:
+                known.add(find)
+                finds.append((*find, depth + 1))
+    return sorted((*span, depth) for number, span, depth in finds if number == 0)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -110,6 +110,14 @@ def test_secrets_below_nested_encodings_map_to_their_source():
     assert secrets.redact(None) is None and secrets.find_spans("%41" * 3 + "plain") == []
 
 
+def test_an_encoded_secret_is_found_wherever_it_stands():
+    coded = base64.b64encode(b"password=abcdefghijklmnop").decode().rstrip("=")
+    outer = base64.b64encode(f"{coded} {coded}".encode()).decode().rstrip("=")
+    text = f"{coded} then {coded}, {outer} and {outer}"
+    assert [text[a:b] for a, _, b, _ in secrets.find_spans(text)] == [coded, coded, outer, outer]
+    assert secrets.redact(text) == "[secret] then [secret], [secret] and [secret]"
+
+
 def test_packing_round_trip(docs):
     vocabulary = f"{tokens.folder()}/byte_bpe_50k.json"
     from tokenizers import Tokenizer
