@@ -30,7 +30,8 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]{20,})*={0,2}")
+#: Lines of base64, and a shorter one below them: the last line of the run, or something else.
+_BASE64 = re.compile(r"([A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]{20,})*)(\r?\n[A-Za-z0-9+/_-]{1,19})?={0,2}")
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _OPENERS: tuple[tuple[bytes, Callable[[bytes], bytes]], ...] = (
     (b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ\x00", lzma.decompress),
@@ -41,7 +42,7 @@ _HEX_CLASS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(25
 _BASE64_CLASS = bytes(120 if c < 128 and (chr(c).isalnum() or chr(c) in "+/_-") else 32 for c in range(256))
 
 Span = tuple[int, int, int]  # start, number of the kind, end
-Place = Callable[[int, int], tuple[int, int] | None]
+Place = Callable[[int, int, bool], tuple[int, int] | None]  # of a span, and whether the layer shows it openly
 
 
 def scan(text: str) -> Iterator[Span]:
@@ -60,7 +61,7 @@ def scan(text: str) -> Iterator[Span]:
 
 
 def _unescaped(text: str) -> tuple[str, Place] | None:
-    """The text with its URL and Unicode escapes decoded, and the way back for spans that touch one."""
+    """The text with its URL and Unicode escapes decoded, and the way back."""
     out: list[str] = []
     begins, sources, widths = [], [], []  # of each decoded character, and of each literal stretch (width 0)
     size = at = 0
@@ -94,33 +95,50 @@ def _unescaped(text: str) -> tuple[str, Place] | None:
         return None
     add(text[at:], at, 0)
 
-    def place(start: int, end: int) -> tuple[int, int] | None:
+    def place(start: int, end: int, is_open: bool) -> tuple[int, int] | None:
         first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
-        if not any(widths[first:last + 1]):
-            return None  # untouched by any escape: the layer above has it
+        if is_open and not any(widths[first:last + 1]):
+            return None  # untouched by any escape: the layer above shows it too
         return (sources[first] + (0 if widths[first] else start - begins[first]),
                 sources[last] + (widths[last] or end - begins[last]))
 
     return "".join(out), place
 
 
-def _unpacked(data: bytes) -> str | None:
-    """Bytes as text, after undoing compression as often as it was applied; None if they are no text."""
+def _unpacked(data: bytes) -> tuple[str, bool]:
+    """Bytes as text, after undoing compression as often as it was applied, and whether they surely are one.
+
+    What is not UTF-8 is read as Latin-1, which leaves the characters of secrets as they are.
+    """
     seen = set()
+    opened = False
     while (digest := hashlib.sha256(data).digest()) not in seen:
         seen.add(digest)
-        for magic, opened in _OPENERS:
+        for magic, opener in _OPENERS:
             if data.startswith(magic):
                 try:
-                    data = opened(data)
+                    data = opener(data)
+                    opened = True
                     break
                 except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
                     continue
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return None if _CONTROL.search(text) else text
+        return data.decode("latin-1"), opened
+    return text, opened or not _CONTROL.search(text)
+
+
+def _base64_layer(m: re.Match[str]) -> tuple[str, int] | None:
+    """What a match of ``_BASE64`` decodes to, and where it ends; the short line is left out if that alone gives a text."""
+    found = []
+    for run, end in ((m.group(), m.end()), (m.group(1), m.end(1)))[:1 + bool(m.group(2))]:
+        run = run.rstrip("=").translate({10: None, 13: None, 45: "+", 95: "/"})
+        if len(run) % 4 != 1:
+            found.append((*_unpacked(base64.b64decode(run + "=" * (-len(run) % 4))), end))
+    if len(found) == 2 and found[1][1] and (not found[0][1] or found[0][0] == found[1][0]):
+        del found[0]
+    return (found[0][0], found[0][2]) if found else None
 
 
 def _decoded(text: str) -> Iterator[tuple[str, Place]]:
@@ -129,11 +147,8 @@ def _decoded(text: str) -> Iterator[tuple[str, Place]]:
         yield layer
     if b"x" * 20 in text.encode().translate(_BASE64_CLASS):
         for m in _BASE64.finditer(text):
-            run = m.group().rstrip("=").translate({10: None, 13: None, 45: "+", 95: "/"})
-            if len(run) % 4 == 1:
-                continue
-            if inner := _unpacked(base64.b64decode(run + "=" * (-len(run) % 4))):
-                yield inner, lambda start, end, span=m.span(): span
+            if layer := _base64_layer(m):
+                yield layer[0], lambda start, end, is_open, span=(m.start(), layer[1]): span
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
@@ -153,7 +168,7 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
     known = {find[:2] for find in finds}
     for number, (start, kind, end), depth in finds:  # grows on the way, by depth
         for outer, place in above[layers[number]]:
-            if (origin := place(start, end)) and (find := (outer, (origin[0], kind, origin[1]))) not in known:
+            if (origin := place(start, end, depth == 0)) and (find := (outer, (origin[0], kind, origin[1]))) not in known:
                 known.add(find)
                 finds.append((*find, depth + 1))
     return sorted((*span, depth) for number, span, depth in finds if number == 0)

@@ -118,6 +118,23 @@ def test_an_encoded_secret_is_found_wherever_it_stands():
     assert secrets.redact(text) == "[secret] then [secret], [secret] and [secret]"
 
 
+def test_secrets_in_wrapped_escaped_and_unclean_base64():
+    secret = b"password=abcdefghijklmnop"
+
+    def coded(data: bytes) -> str:
+        return base64.b64encode(data).decode().rstrip("=")
+
+    packed = coded(gzip.compress(random.Random(1).randbytes(60).hex().encode() + b" " + secret, mtime=0))
+    wrapped = "\n".join(packed[i:i + 32] for i in range(0, len(packed), 32))
+    assert 0 < len(packed) % 32 < 20
+    plain = coded(secret)
+    coloured, latin = coded(gzip.compress(b"\x1b[31m" + secret + b"\x1b[0m")), coded(b"caf\xe9 " + secret)
+    for run, text in ((wrapped, f"see\n{wrapped}\n"), (plain, f"data%3D{plain} end"), (plain, f"data\\u003d{plain} end"),
+                      (coloured, f"log {coloured}"), (latin, f"log {latin}"), (coloured, f"{coloured}\nhello there"),
+                      (plain, f"{plain}\nhello there")):
+        assert [text[a:b] for a, kind, b, _ in secrets.find_spans(text) if kind == 0] == [run], text
+
+
 def test_packing_round_trip(docs):
     vocabulary = f"{tokens.folder()}/byte_bpe_50k.json"
     from tokenizers import Tokenizer
