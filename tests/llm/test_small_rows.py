@@ -208,6 +208,15 @@ def test_earliest_line_stays(spark):
     assert [(r["start"], r["first_doc"], r["first_start"]) for r in found[2]["removed"]] == [(0, 1, 2), (48, 1, 2)]
 
 
+def test_short_lines_and_passages_inside_lines_are_met(spark):
+    passage = "The boat went out at night. It came back with no fish at all!"
+    rows = [(1, f"Chapter one\n{passage}\n这一段没有空格但是很长\nMr. Grey slept."),
+            (2, f"chapter  ONE\nHe said so. {passage} Nobody knew.\n这一段没有空格但是很长\nMr. Brown woke.")]
+    found = by_id(lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[1]["text"] == rows[0][1] and found[2]["text"] == "He said so. Nobody knew.\nMr. Brown woke."
+    assert [r["is_line"] for r in found[2]["removed"]] == [1, 0, 0, 1]
+
+
 def test_group_limits_drop_what_stands_out(spark):
     rows = [(i, prose(i, 80), "en", "web") for i in range(300)] + [(900, "### " * 40 + prose(1, 60), "en", "web"), (901, None, None, None)]
     measured = quality.measures(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
