@@ -81,11 +81,12 @@ def _shares() -> dict[str, Column]:
             "dup_lines": F.col("n_dup_lines") / lines, "repeats": F.col("n_repeat_words") / words}
 
 
-def limits(measured: DataFrame, reach: float = 6.0, least: int = 200) -> DataFrame:
+def limits(measured: DataFrame, reach: float = 6.0, prior: int = 20) -> DataFrame:
     """``lang, source, below_*, above_*``: what each group accepts of each measure.
 
     A limit lies ``reach`` times the distance from the median to the quartile beyond the median.  A
-    group of fewer than ``least`` texts takes its language's limits, and a small language the corpus's.
+    group's quantiles are drawn towards its language's as if ``prior`` texts of the language were added to
+    its own, and a language's towards the corpus's, so the limits change smoothly as a group grows.
     Limits are rounded to hundredths, so a sketch's small errors do not move them.
     """
     shares = _shares()
@@ -100,11 +101,15 @@ def limits(measured: DataFrame, reach: float = 6.0, least: int = 200) -> DataFra
     by_lang = named(groups.groupBy("lang").agg(*merged), "lang", F.col("lang").alias("its_lang"))
     rows = (groups.join(by_lang, F.col("lang").eqNullSafe(F.col("its_lang")))
             .crossJoin(F.broadcast(named(groups.agg(*merged), "all"))))  # one row
+
+    def quantile(name: str, q: float) -> Column:
+        own, lang, all_ = (F.kll_sketch_get_quantile_double(f"{level}{name}", F.lit(q)) for level in ("", "lang_", "all_"))
+        lang = (F.col("lang_n") * lang + prior * all_) / (F.col("lang_n") + prior)
+        return (F.col("n") * own + prior * lang) / (F.col("n") + prior)
+
     found = []
     for name, spread in SPREADS.items():
-        sketch = F.when(F.col("n") >= least, F.col(name)).when(F.col("lang_n") >= least, F.col(f"lang_{name}")).otherwise(
-            F.col(f"all_{name}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (quantile(name, q) for q in (0.25, 0.5, 0.75))
         found += [F.round(middle - reach * F.greatest(middle - low, F.lit(spread)), 2).alias(f"below_{name}"),
                   F.round(middle + reach * F.greatest(high - middle, F.lit(spread)), 2).alias(f"above_{name}")]
     return rows.select("lang", "source", *found)

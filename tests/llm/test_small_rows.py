@@ -224,6 +224,14 @@ def test_group_limits_drop_what_stands_out(spark):
     assert sum(verdicts[i]["within"] for i in range(300)) >= 297 and not verdicts[900]["within"] and not verdicts[901]["within"]
 
 
+def test_a_small_source_has_limits_of_its_own(spark):
+    rows = [(i, prose(i, 80), "en", "web") for i in range(300)]
+    rows += [(1000 + i, "# " * 50 + prose(i, 80), "en", "notes") for i in range(60)]
+    measured = quality.measures(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    verdicts = by_id(quality.judge(measured, quality.limits(measured)))
+    assert sum(verdicts[1000 + i]["within"] for i in range(60)) >= 58
+
+
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht eine auf dem haus schön über für straße licht".split()
     rows = [(i, prose(i, 30) if i % 2 else " ".join(random.Random(i).choices(german, k=30)), "en" if i % 2 else "de") for i in range(80)]
