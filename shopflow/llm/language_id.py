@@ -4,7 +4,8 @@ A text becomes a TF-IDF vector over hashed 1- to 3-byte grams of its lower-cased
 Each language has a few centroids, found by spherical k-means on a bounded sample of labelled
 texts, so that one language may have several styles.  A text takes the language of the centroid
 with the highest cosine; it is rejected when that cosine lies far below what the centroid's own
-training texts reach.
+training texts reach.  Short texts have few grams and thus low cosines in any language: they are held
+against pieces of the training texts that are as short.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from shopflow.llm import texts
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
+#: Characters of the pieces that set the limits of short texts; from ``LONG`` on, whole texts set them.
+PIECES = (4, 8, 16, 32, 64, 128)
+LONG = 200
 _BLOCK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than letters count as spaces.
@@ -44,12 +48,16 @@ def gram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the gram weights, and the lowest cosine each centroid accepts."""
+    """Centroids with their languages, the gram weights, and the lowest cosine each centroid accepts.
+
+    ``short_accepts`` has the lowest cosine that each centroid's language accepts at each length of ``PIECES``.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
     accepts: np.ndarray
+    short_accepts: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(counts) * self.idf)
@@ -61,8 +69,14 @@ class LanguageModel:
         cosines = self.centroids @ self.vectors(gram_counts(text))
         best = int(np.argmax(cosines))
         score = float(min(1.0, max(0.0, cosines[best])))
-        # a short text has few grams, so its cosine is low in any language: only long ones can be too far
-        return self.languages[best], score, bool(len(text) >= 200 and score < self.accepts[best])
+        return self.languages[best], score, bool(score < self.least(best, len(text)))
+
+    def least(self, centroid: int, length: int) -> float:
+        """The lowest cosine that a centroid accepts of a text with so many characters."""
+        limit = float(self.accepts[centroid])
+        if length >= LONG:
+            return limit
+        return float(np.interp(np.log(length), np.log([*PIECES, LONG]), np.minimum([*self.short_accepts[centroid], limit], limit)))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -82,6 +96,16 @@ def _clusters(vectors: np.ndarray, k: int, steps: int = 12) -> tuple[np.ndarray,
     return centroids, np.argmax(vectors @ centroids.T, axis=1)
 
 
+def _short_limits(model: LanguageModel, centroids: np.ndarray, pieces: list[str], margin: float) -> np.ndarray:
+    """``margin`` of the lowest cosine that pieces of a language reach, for each length; 0 where no text is that long."""
+    limits = []
+    for length in PIECES:
+        cut = [p[:length] for p in pieces if len(p) >= length and _LETTER.search(p[:length])]
+        cosines = [float((centroids @ model.vectors(gram_counts(p))).max()) for p in cut]
+        limits.append(margin * np.quantile(cosines, 0.05) if cosines else 0.0)
+    return np.array(limits)
+
+
 def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, margin: float = 0.5) -> LanguageModel:
     """Learn from ``doc_id, text, lang``, using at most ``per_language`` texts of each language.
 
@@ -96,27 +120,31 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, margin:
 
     def count(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in parts:
-            yield {"lang": part["lang"], "grams": [gram_counts(t).tobytes() for t in part["text"]]}
+            yield {"lang": part["lang"], "grams": [gram_counts(t).tobytes() for t in part["text"]],
+                   "piece": [t[len(t) // 3:][:PIECES[-1]] for t in part["text"]]}
 
     sample = usable.join(chosen, "doc_id", "left_semi").select("text", "lang")
-    rows = sorted(tuple(r) for r in texts.over_batches(sample, count, "lang string, grams binary").collect())
+    rows = sorted(tuple(r) for r in texts.over_batches(sample, count, "lang string, grams binary, piece string").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0))
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0), np.zeros((0, len(PIECES))))
     langs = np.array([r[0] for r in rows])
     counts = np.stack([np.frombuffer(r[1], np.float32) for r in rows])
     idf = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
-    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(0))
+    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(0), np.zeros((0, len(PIECES))))
     vectors = model.vectors(counts)
-    centroids, accepts = [], []
+    centroids, accepts, short = [], [], []
     for lang in sorted(set(langs)):
         mine = vectors[langs == lang]
         found, own = _clusters(mine, clusters)
+        limits = _short_limits(model, found, [r[2] for r in rows if r[0] == lang], margin)
         for i, centroid in enumerate(found):
             members = mine[own == i] @ centroid
             model.languages.append(str(lang))
             centroids.append(centroid)
+            short.append(limits)
             accepts.append(margin * (np.quantile(members, 0.05) if len(members) else 1.0))
     model.centroids, model.accepts = np.stack(centroids).astype(np.float32), np.array(accepts)
+    model.short_accepts = np.stack(short)
     return model
 
 

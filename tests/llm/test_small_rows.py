@@ -241,6 +241,13 @@ def test_languages_are_told_apart(spark):
     assert [found[i]["lang_pred"] for i in (90, 91, 92)] == ["und", "und", "de"]
 
 
+def test_short_texts_can_be_too_far_from_every_language(spark):
+    rows = [(i, prose(i, 80), "en") for i in range(60)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert not any(model.predict(prose(i, 6))[2] for i in range(100, 130))
+    assert all(model.predict(t)[2] for t in ("qxzjk vvkqz xjjqk zzxqv", "ελληνικά κείμενα εδώ", "这里是另一种语言的短文"))
+
+
 def test_empty_tables(empty, docs):
     vocabulary = tokens.folder()
     items = empty.selectExpr("doc_id as item_id", "text")
