@@ -9,10 +9,10 @@ One Structured Streaming query over the change topic; per micro-batch
    change meets the rule in force at its arrival (an as-of broadcast join);
 4. matched changes without ``data`` are quarantined (``no_data``), and so are dimension
    changes that lack a key part (``no_key``);
-5. facts go to the ``facts`` output, partitioned by target topic;
-6. dimension tables are declared on first use (their columns from all their rules);
-7. the batch's own dimension cells are appended; readers take the newest value of each
-   cell, and ``compact`` merges what has been appended from time to time.
+5. dimension tables are declared on first use (their columns from all their rules);
+6. the batch's own dimension cells are appended; readers take the newest value of each
+   cell, and ``compact`` merges what has been appended from time to time;
+7. facts go to the ``facts`` output, partitioned by target topic.
 
 A replayed batch finds its commit and is skipped.
 """
@@ -61,11 +61,16 @@ def stored_cells(spark: SparkSession, job_dir: str) -> DataFrame:
     return base.unionByName(appended).drop("batch_id")
 
 
+def cell_changes(spark: SparkSession, job_dir: str) -> DataFrame:
+    """All changes of dimension cells routed so far, with their ``seq``."""
+    return spark.read.schema(CELLS_SCHEMA).parquet(batches.path(job_dir, DIMENSIONS)).drop("batch_id")
+
+
 def compact(spark: SparkSession, job_dir: str) -> None:
     """Merge the dimension cells appended so far into one table, so that reading them stays cheap.
 
-    It changes no result and may run at any time, beside the job too.  Readers then skip the cells of the merged
-    batches and earlier compactions; deleting those files is left to the storage's own retention rules.
+    It changes no result and may run at any time, beside the job too.  Readers of the newest values then skip
+    the cells of the merged batches; lookups as of an earlier time still need them.
     """
     compacted = batches.path(job_dir, COMPACTED)
     last, before = batches.latest(spark, job_dir), batches.latest(spark, compacted)
@@ -99,7 +104,6 @@ def route_batch(rule_source: RuleSource, job_dir: str):
             facts = routed.where((F.col("sink") == F.lit("fact")) & F.col("data").isNotNull()).select(
                 "sink_table", "seq", ch.fact_value().alias("value"), "received_at"
             )
-            batches.write(facts, job_dir, "facts", batch_id, partition_by=("sink_table",))
             schemas = dims.dimension_schemas(route_rules, rule_changes)
             known = batches.read_committed(spark, job_dir, "dim_schemas", schema=SCHEMAS_SCHEMA)
             new_tables = schemas.join(known.select("dim_table").distinct(), "dim_table", "left_anti")
@@ -108,8 +112,9 @@ def route_batch(rule_source: RuleSource, job_dir: str):
             props = dims.table_properties(route_rules, rule_changes).join(
                 new_tables.select("dim_table").distinct(), "dim_table", "left_semi")
             batches.write(props, job_dir, "dim_properties", batch_id)
-            batches.write(dims.snapshot_with_seq(dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension")))),
-                          job_dir, DIMENSIONS, batch_id)
+            # every change stays, for lookups as of an earlier time; facts come last, when what they may look up is there
+            batches.write(dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension"))), job_dir, DIMENSIONS, batch_id)
+            batches.write(facts, job_dir, "facts", batch_id, partition_by=("sink_table",))
             routed.unpersist()
             batches.commit(spark, job_dir, batch_id, positions=batches.highest(parsed, positions))
         finally:

@@ -13,7 +13,7 @@ import pytest
 
 from shopflow import session
 from shopflow.sources import topics
-from shopflow.streaming import log_jobs
+from shopflow.streaming import log_jobs, page_topic
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -44,19 +44,19 @@ def test_late_boundary_one_batch_per_step(spark):
         [_line(7, "z", 200_000_000)],
         [_line(8, "z", 200_000_001)],
     ]
-    root = _run(spark, log_jobs.LOG_SPLIT, steps)
+    root = _run(spark, page_topic.LOG_SPLIT, steps)
     late = {r.seq for r in log_jobs.late_rows(spark, root).collect()}
     assert late == {5}
-    out = {(r.seq, r.is_new) for r in log_jobs.log_split_result(spark, root).where("topic = 'dwd_page_log'").collect()}
+    out = {(r.seq, r.is_new) for r in page_topic.topic_rows(spark, root).where("topic = 'dwd_page_log'").collect()}
     assert out == {(1, "0"), (2, "1"), (3, "1"), (4, "0"), (6, "1"), (7, "0"), (8, "0")}
     with pytest.raises(ValueError, match="finished"):
-        log_jobs.LOG_SPLIT.run_available(spark, os.path.join(root, "topic"), root)
+        page_topic.LOG_SPLIT.run_available(spark, os.path.join(root, "topic"), root)
 
 
 def test_redelivered_line_counts_once(spark):
     steps = [[_line(1, "a", 1000), _line(2, "b", 2000)], [_line(2, "b", 2000), _line(3, "a", 3000)]]
-    root = _run(spark, log_jobs.LOG_SPLIT, steps)
-    rows = [(r.seq, r.is_new) for r in log_jobs.log_split_result(spark, root).collect()]
+    root = _run(spark, page_topic.LOG_SPLIT, steps)
+    rows = [(r.seq, r.is_new) for r in page_topic.topic_rows(spark, root).collect()]
     assert sorted(rows) == [(1, "1"), (2, "1"), (3, "0")]
 
 
