@@ -8,21 +8,24 @@ inside whole-stage code generation where Spark allows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = uuid.uuid4().hex  # new for every process
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(body: Column | str) -> Column:
     """Parse JSON text into a VARIANT; NULL for null, empty or malformed text.
 
-    ``try_parse_json`` alone ignores what follows the first value.  Wrapped in an array before a 0,
-    a text is one JSON value exactly if the array has that value and the 0.
+    ``try_parse_json`` alone ignores what follows the first value.  Wrapped in an array before a mark that no
+    sender can know, a text is one JSON value exactly if the array has that value and the mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit(f',"{_END}"]')))
     alone = F.transform(F.array(wrapped), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        (F.try_variant_get(v, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(v, "$[2]", "variant").isNull(),
         F.try_variant_get(v, "$[0]", "variant")))
     return F.element_at(alone, 1)
 
@@ -80,6 +83,16 @@ def kind(v: Column | str) -> Column:
     return F.schema_of_variant(v)
 
 
+def type_name(v: Column) -> Column:
+    """The JSON type of a value: array, boolean, null, number, object or string; numbers kept as text are numbers."""
+    name = kind(v)
+    return (
+        F.when(F.is_variant_null(v), "null").when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
+        .when(name == F.lit("BOOLEAN"), "boolean").when((name == F.lit("STRING")) & ~text(v).startswith(WRITTEN), "string")
+        .otherwise("number")
+    )
+
+
 def present(v: Column | str) -> Column:
     """True when the value exists and is not JSON ``null``."""
     v = F.col(v) if isinstance(v, str) else v

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions import timecols
+from shopflow.functions import jsonv, lists, timecols
 from shopflow.operators import changes as ch
 from shopflow.operators import dimensions as dims
 from shopflow.operators import rules
@@ -220,3 +220,26 @@ def dimension_changes_rejected(spark: SparkSession, tables_dir: str) -> DataFram
                                                    timecols.utc_date_of_timestamp("received_at").alias("reject_date"))
                 .distinct() for routed in (shop, depot)]
     return rejected[0].union(rejected[1]).groupBy("dim_table", "reject_date").agg(F.count("*").alias("changes"))
+
+
+# --- payload fields --------------------------------------------------------------------------
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that changes carry against columns that rules list: unlisted, never arriving, or in use, with their JSON types.
+
+    Changes are first counted by the shape of their payload, of which there are few, so little is shuffled.
+    """
+    fields = F.transform(F.map_entries("data"), lambda e: F.struct(e["key"].alias("field"), jsonv.type_name(e["value"]).alias("type")))
+    shapes = (_clean(spark, tables_dir).where(F.col("data").isNotNull())
+              .select("seq", "source_table", F.array_sort(fields).alias("shape")).distinct()
+              .groupBy("source_table", "shape").agg(F.count(F.lit(1)).alias("changes")))
+    carried = shapes.select("source_table", "changes", F.explode("shape").alias("f")).select("source_table", "f.*", "changes")
+    names = F.concat(F.coalesce(lists.split_names("sink_columns"), F.array().cast("array<string>")), lists.key_columns("sink_pk"))
+    listed = final_rules(spark, tables_dir).select("source_table", F.explode(names).alias("field"), F.lit(True).alias("listed"))
+    finding = (F.when(F.col("listed").isNull(), "unlisted").when(F.col("changes") == 0, "never_arrives").otherwise("in_use"))
+    return (
+        carried.unionByName(listed, allowMissingColumns=True).groupBy("source_table", "field")
+        .agg(F.bool_or("listed").alias("listed"), F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"),
+             F.array_sort(F.collect_set("type")).alias("json_types"))
+        .select("source_table", "field", finding.alias("finding"), "changes", "json_types")
+    )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.functions import jsonv, timecols
 from shopflow.operators import changes as ch
 from shopflow.operators import dimensions as dims
-from shopflow.operators import logs
+from shopflow.operators import logs, ordered
 from shopflow.plans import change_reports
 from shopflow.sources import tables
 
 ORDER_FACTS = "dwd_order_info"
 PAYMENT_FACTS = "dwd_payment_info"
+DETAIL_FACTS = "dwd_order_detail"
 AMOUNT = "decimal(28,2)"
 
 
@@ -134,3 +136,64 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
              F.coalesce(F.sum("page_views"), F.lit(0)).alias("page_views"), F.count("device").alias("devices"),
              F.count("order").alias("orders"), F.coalesce(_total("amount"), F.lit(0)).cast(AMOUNT).alias("order_amount"))
     )
+
+
+def _utc_time(text: Column) -> Column:
+    """A time written ``yyyy-MM-dd HH:mm:ss`` in UTC; NULL for anything else."""
+    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(exact, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+
+
+def sales_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers, paid orders and revenue per day and province."""
+    facts = change_reports.fact_rows(change_reports.routed_at_arrival(spark, tables_dir))
+    paid = latest_facts(facts, PAYMENT_FACTS, "order_id").select(F.col("order_id").alias("id"), F.lit(1).alias("paid")).distinct()
+    orders = latest_facts(facts, ORDER_FACTS, "create_time", "province_id", "user_id", "total_amount").join(paid, "id", "left")
+    sales = orders.groupBy(timecols.utc_date_of_timestamp(_utc_time(F.col("create_time"))).alias("order_date"), "province_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.countDistinct("user_id").alias("customers"), F.count("paid").alias("paid_orders"),
+        F.coalesce(_total(_amount(F.col("total_amount"))), F.lit(0)).cast(AMOUNT).alias("amount"))
+    names = change_reports.dimension_tables(spark, tables_dir).where(
+        (F.col("dim_table") == F.lit("dim_base_province")) & (F.col("column_name") == F.lit("name"))).select(
+        F.col("key_value").alias("province_id"), F.col("value").alias("province_name"))
+    return sales.join(names, "province_id", "left").select(
+        "order_date", "province_id", "province_name", "orders", "customers", "paid_orders", "amount")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products that some order holds, and how much more often than by chance (``lift``)."""
+    facts = change_reports.fact_rows(change_reports.routed_at_arrival(spark, tables_dir))
+    lines = session.checkpoint(latest_facts(facts, DETAIL_FACTS, "order_id", "sku_id").select("order_id", "sku_id").dropna().distinct())
+    single = lines.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    a, b = (lines.select("order_id", F.col("sku_id").alias(name)) for name in ("sku_a", "sku_b"))
+    pairs = (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for name in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("sku_id").alias(f"sku_{name}"), F.col("orders").alias(f"orders_{name}")), f"sku_{name}")
+    n = lines.select("order_id").distinct().count()
+    lift = F.col("orders_together") * F.lit(float(n)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the last recommendation, promotion, search or activity its customer followed before it.
+
+    Orders and page logs are merged per customer in order of time, an hour at a time, so that a customer with
+    very many of either is spread over tasks.
+    """
+    facts = change_reports.fact_rows(change_reports.routed_at_arrival(spark, tables_dir))
+    orders = session.checkpoint(latest_facts(facts, ORDER_FACTS, "user_id", "create_time", "total_amount").select(
+        F.col("id").alias("order_id"), "user_id", _utc_time(F.col("create_time")).alias("ordered_at"),
+        _amount(F.col("total_amount")).alias("order_amount")))
+    touches = logs.page_logs(_valid_records(spark, tables_dir)).select(
+        jsonv.text("record", "$.common.uid").alias("user_id"), "ts", F.lit(0).alias("is_order"), "seq",
+        F.struct(F.col("seq").alias("touch_seq"), F.col("ts").alias("touch_ts"),
+                 jsonv.text("record", "$.page.source_type").alias("source_type"), "channel").alias("touch"),
+    ).where(F.col("user_id").isNotNull() & F.col("touch.source_type").isNotNull())
+    asked = orders.where(F.col("user_id").isNotNull() & F.col("ordered_at").isNotNull()).select(
+        "user_id", F.unix_millis("ordered_at").alias("ts"), F.lit(1).alias("is_order"), "order_id")
+    merged = session.checkpoint(touches.unionByName(asked, allowMissingColumns=True)
+                                .withColumn("_hour", F.floor(F.col("ts") / F.lit(3_600_000))))
+    found = ordered.with_previous(merged, ["user_id"], "_hour", ["ts", "is_order", "seq"], F.col("touch"), "last")
+    found = found.where(F.col("is_order") == 1).select("order_id", "last.*")
+    return orders.join(found, "order_id", "left").select(
+        "order_id", "user_id", "ordered_at", "order_amount", "touch_seq", "touch_ts", "source_type", "channel")

@@ -17,7 +17,7 @@ from shopflow.streaming import batches, decide
 
 @pytest.mark.parametrize(("body", "good"), [
     ('{"a":1}', True), (' {"a":[1,2]} ', True), ('{"a":1} tail', False), ('{"a":1}{"b":2}', False),
-    ('{"a":1},0', False), ("", False), (None, False), ('{"a":', False)])
+    ('{"a":1},0', False), ('{"a":1},0]', False), ('{"a":1},0] tail', False), ("", False), (None, False), ('{"a":', False)])
 def test_a_body_is_one_json_value(spark, body, good):
     parsed = spark.createDataFrame([(body,)], "body string").select(jsonv.parse("body").alias("v"))
     assert parsed.filter("v is not null").count() == good
