@@ -53,10 +53,10 @@ def main(argv: list[str] | None = None) -> None:
                                    tables.table_path(a.tables, tables.RULE_CHANGES))
         routing.run_available(spark, a.topic, os.path.join(a.job_dir, "job"), os.path.join(a.job_dir, "checkpoint"), rules)
         return
-    from shopflow.streaming import log_jobs
+    from shopflow.streaming import log_jobs, page_topic
 
     job = {
-        "log_split": log_jobs.LOG_SPLIT, "unique_visitors": log_jobs.UNIQUE_VISITORS,
+        "log_split": page_topic.LOG_SPLIT, "unique_visitors": log_jobs.UNIQUE_VISITORS,
         "daily_visitors": log_jobs.DAILY_VISITORS, "bounces": log_jobs.BOUNCES,
         "page_views": log_jobs.PAGE_VIEWS_PER_MINUTE, "visitor_counts": log_jobs.VISITOR_COUNTS,
         "device_windows": log_jobs.DEVICE_WINDOWS, "late_rows": log_jobs.LATE_ROWS,

@@ -40,6 +40,19 @@ def read_stream(spark: SparkSession, topic_dir: str, schema: StructType, max_fil
     return reader.parquet(topic_dir)
 
 
+#: How far behind the newest line, by arrival, a line may come (again) and still be told from a new one.
+REDELIVERY = "30 days"
+
+
+def each_line_once(lines: DataFrame, within: str = REDELIVERY) -> DataFrame:
+    """A stream without redelivered lines; a line is known by its topic partition and ``seq``.
+
+    Spark keeps the lines of the last ``within`` in its state; whatever arrived longer ago is dropped, so choose it
+    above the largest lag of a topic partition.
+    """
+    return lines.withWatermark("received_at", within).dropDuplicatesWithinWatermark(["topic_part", "seq"])
+
+
 def read_table(spark: SparkSession, topic_dir: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(topic_dir)
 

@@ -9,7 +9,6 @@ committed batches.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,24 +68,6 @@ def write(df: DataFrame, job_dir: str, name: str, batch_id: int, fmt: str = "par
     )
 
 
-def unseen(lines: DataFrame, positions: str | None) -> DataFrame:
-    """Lines above the highest ``seq`` taken so far from their own topic partition, each once.
-
-    ``positions`` is what ``highest`` returned for the batch before.
-    """
-    reached = F.from_json(F.lit(positions or "{}"), "map<string,bigint>")
-    taken = F.element_at(reached, F.coalesce("topic_part", F.lit(-1)).cast("string"))
-    return lines.where(taken.isNull() | (F.col("seq") > taken)).dropDuplicates(["topic_part", "seq"])
-
-
-def highest(lines: DataFrame, positions: str | None) -> str:
-    """The highest ``seq`` per topic partition, after these lines, as JSON."""
-    reached = json.loads(positions or "{}")
-    for part, seq in lines.groupBy(F.coalesce("topic_part", F.lit(-1))).agg(F.max("seq")).collect():
-        reached[str(part)] = max(seq, reached.get(str(part), seq))
-    return json.dumps(reached, sort_keys=True)
-
-
 def commit(spark: SparkSession, job_dir: str, batch_id: int, **values) -> None:
     """Record the batch as done, with small state values to carry to the next batch."""
     cols = {"batch_id": batch_id, **values}

@@ -1,52 +1,33 @@
 """Collector landing: publish raw log lines unchanged to the raw topic and archive them.
 
-A streaming query over the collectors' incoming lines.  A line is known by its topic partition and
-``seq``: lines at or below the position reached in their partition have been landed and are skipped,
-so nothing landed earlier is read again.  Each micro-batch writes its lines to the archive, JSON text
-by arrival day, and to the raw topic, and then commits.  Nothing is parsed or validated.
-
-A batch that fails between the two writes and its commit is written anew; jobs on the raw topic
-skip the lines they have seen, by the same positions.
+Both outputs are written by Spark's file sink, which delivers every row once, from a stream without redelivered
+lines.  Nothing is parsed or validated.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.functions import timecols
 from shopflow.sources import topics
-from shopflow.streaming import batches
 
 ARCHIVE = "archive"
 RAW_TOPIC = "raw_topic"
-ARCHIVE_SCHEMA = "seq bigint, body string, batch_id bigint, arrival_date date"
-
-
-def land_batch(job_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batches.is_committed(spark, job_dir, batch_id):
-            return
-        positions = (batches.last_commit(spark, job_dir) or {}).get("positions")
-        lines = batches.unseen(batch, positions).persist()
-        try:
-            archived = lines.select("seq", "body", timecols.utc_date_of_timestamp("received_at").alias("arrival_date"))
-            batches.write(archived, job_dir, ARCHIVE, batch_id, fmt="json", partition_by=("arrival_date",))
-            batches.write(lines.select(*topics.RAW_LOG_SCHEMA.fieldNames()), job_dir, RAW_TOPIC, batch_id)
-            batches.commit(spark, job_dir, batch_id, positions=batches.highest(lines, positions))
-        finally:
-            lines.unpersist()
-
-    return run
 
 
 def run_available(spark: SparkSession, incoming: DataFrame, job_dir: str) -> None:
-    """Land everything available on the ``incoming`` stream, resuming from the checkpoint in the job folder."""
-    q = (incoming.writeStream.foreachBatch(land_batch(job_dir))
-         .option("checkpointLocation", batches.path(job_dir, "checkpoint")).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Land everything available on the ``incoming`` stream, resuming from the checkpoints in the job folder."""
+    lines = topics.each_line_once(incoming).select(*topics.RAW_LOG_SCHEMA.fieldNames())
+    by_day = lines.select("seq", "body", timecols.utc_date_of_timestamp("received_at").alias("arrival_date"))
+    outputs = {RAW_TOPIC: lines.writeStream.format("parquet"), ARCHIVE: by_day.writeStream.format("json").partitionBy("arrival_date")}
+    for name, output in outputs.items():
+        (output.option("checkpointLocation", os.path.join(job_dir, "checkpoints", name)).trigger(availableNow=True)
+         .start(os.path.join(job_dir, name)).awaitTermination())
 
 
 def archive(spark: SparkSession, job_dir: str) -> DataFrame:
     """The archive: arrival_date, seq, body."""
-    return batches.read_committed(spark, job_dir, ARCHIVE, "json", ARCHIVE_SCHEMA).select("arrival_date", "seq", "body")
+    return (spark.read.schema("seq bigint, body string, arrival_date date").json(os.path.join(job_dir, ARCHIVE))
+            .select("arrival_date", "seq", "body"))

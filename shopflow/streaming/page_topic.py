@@ -20,7 +20,7 @@ from shopflow import session
 from shopflow.functions import timecols
 from shopflow.operators import logs, visitors
 from shopflow.streaming import admission, batches, decide, keyed
-from shopflow.streaming.log_jobs import JobDirs, mark_finished, refuse_if_finished, run_admission
+from shopflow.streaming.log_jobs import JobDirs, mark_finished, refuse_if_finished, run_admission, use_typed_state
 
 PURCHASE_LIMIT_MS = 1_800_000
 ADMITTED = "admitted"
@@ -32,9 +32,7 @@ TOPIC_SCHEMA = ("seq bigint, display_pos int, mid string, ts bigint, is_new stri
 
 def _run(stream: DataFrame, folder: str, checkpoint: str, *partition_by: str) -> None:
     """Write what a stream has for now, each row once."""
-    spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    use_typed_state(stream.sparkSession)
     query = (stream.writeStream.format("parquet").partitionBy(*partition_by).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(folder))
     query.awaitTermination()
@@ -115,7 +113,8 @@ def _follow(found: DataFrame, root: str, name: str) -> None:
 
 def publish_first_visits(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish each device's first page log, as whole records."""
-    _follow(page_stream(spark, root).groupBy("mid").transformWithState(
+    pages = page_stream(spark, root).withColumn("ends_at", F.lit(None).cast("bigint"))
+    _follow(pages.groupBy("mid").transformWithState(
         keyed.FirstVisits(), keyed.FOUND, "append", "eventTime"), root, "first_visits")
 
 

@@ -1,7 +1,7 @@
 """The live change-routing job and its dimension upserts.
 
 One Structured Streaming query over the change topic; per micro-batch
-(``foreachBatch``), after skipping redeliveries:
+(``foreachBatch``), each line coming once:
 
 1. lines that are not JSON objects or lack a string ``type`` are quarantined;
 2. the cleaning filter keeps usable inserts and updates;
@@ -87,9 +87,7 @@ def route_batch(rule_source: RuleSource, job_dir: str):
         spark = batch.sparkSession
         if batches.is_committed(spark, job_dir, batch_id):
             return
-        prev = batches.last_commit(spark, job_dir) or {}
-        positions = prev.get("positions")
-        parsed = ch.parse_change_lines(batches.unseen(batch, positions)).persist()
+        parsed = ch.parse_change_lines(batch).persist()
         try:
             bad = parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "reason")
             route_rules, rule_changes = rule_source.read(spark)
@@ -116,7 +114,7 @@ def route_batch(rule_source: RuleSource, job_dir: str):
             batches.write(dims.dimension_cells(routed.where(F.col("sink") == F.lit("dimension"))), job_dir, DIMENSIONS, batch_id)
             batches.write(facts, job_dir, "facts", batch_id, partition_by=("sink_table",))
             routed.unpersist()
-            batches.commit(spark, job_dir, batch_id, positions=batches.highest(parsed, positions))
+            batches.commit(spark, job_dir, batch_id)
         finally:
             parsed.unpersist()
 
@@ -129,7 +127,7 @@ def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint:
 
     A job folder goes with one checkpoint: its batches are numbered by it.
     """
-    stream = topics.read_stream(spark, topic_dir, topics.RAW_CHANGE_SCHEMA)
+    stream = topics.each_line_once(topics.read_stream(spark, topic_dir, topics.RAW_CHANGE_SCHEMA))
     q = (stream.writeStream.foreachBatch(route_batch(rule_source, job_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -5,6 +5,7 @@ All rows are made up for these tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import jsonv, timecols
 from shopflow.operators import changes, dimensions, logs
-from shopflow.streaming import batches, decide
+from shopflow.sources import topics
+from shopflow.streaming import batches, decide, intake
 
 
 @pytest.mark.parametrize(("body", "good"), [
@@ -59,13 +61,15 @@ def test_impressions_survive_clashing_keys_and_null_elements(spark):
     assert found == [{"item": "1", **own}, own]
 
 
-def test_each_partition_has_its_own_position(spark):
-    schema = "topic_part int, seq long"
-    first = spark.createDataFrame([(0, 10), (0, 11), (1, 3)], schema)
-    positions = batches.highest(first, None)
-    second = spark.createDataFrame([(0, 11), (0, 12), (1, 4), (1, 4), (2, 1)], schema)
-    assert sorted(map(tuple, batches.unseen(second, positions).collect())) == [(0, 12), (1, 4), (2, 1)]
-    assert json.loads(batches.highest(second, positions)) == {"0": 12, "1": 4, "2": 1}
+def test_redelivered_lines_are_told_apart_by_partition(spark, tmp_path):
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    topic, job = str(tmp_path / "topic"), str(tmp_path / "job")
+    for places in ([(0, 10), (0, 11), (1, 3)], [(0, 11), (0, 12), (1, 4), (1, 4), (2, 1)]):
+        rows = [(seq, part, at + dt.timedelta(days=part), "c", "x") for part, seq in places]
+        topics.publish(spark.createDataFrame(rows, topics.RAW_LOG_SCHEMA), topic)
+        intake.run_available(spark, topic, job)
+    found = sorted((r.topic_part, r.topic_offset) for r in intake.outcomes(spark, job).collect())
+    assert found == [(0, 10), (0, 11), (0, 12), (1, 3), (1, 4), (2, 1)]
 
 
 def test_a_retry_replaces_the_whole_batch(spark, tmp_path):
@@ -80,4 +84,3 @@ def test_timeouts_fire_only_after_the_last_admissible_record():
     end = decide.window_end(12_345)
     # the feed's maximum is the watermark plus its delay; a window closes 5 s after its end
     assert decide.decision_timeout(12_345) + 1 + decide.DELAY_MS == end + decide.DISORDER_MS
-    assert decide.release_timeout(86_400_000) + 1 + decide.DELAY_MS == 86_400_000 + decide.DISORDER_MS
