@@ -60,17 +60,17 @@ class Phrases:
 
 def _blocks(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[Phrases]:
     """The benchmark in blocks of about ``block_bytes``, each small enough for every task to hold."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").filter("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // block_bytes + 1
     for block in range(count):
         mine = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
-        # an id may stand for several texts: the n-th text of an id has the key "n id"
+        # an id may stand for several texts: the n-th text of an id has the key "n id", or "n" without an id
         seen: Counter = Counter()
         found = {}
-        for item, text in sorted(map(tuple, mine)):
+        for item, text in sorted(map(tuple, mine), key=lambda r: (r[0] or "", r[0] is None, r[1])):
             if words := words_of(text):
-                found[f"{seen[item]} {item}"] = words
+                found[f"{seen[item]}" if item is None else f"{seen[item]} {item}"] = words
                 seen[item] += 1
         yield Phrases(width, found)
 
@@ -187,7 +187,7 @@ def _matches(docs: DataFrame, index: DataFrame, phrases: Phrases, where: list[li
                 words = words_of(text)
                 for item, starts in shifted(terms, places).items():
                     if spans := sorted(set(_compare(words, shared.value[0], item, starts, slack)), key=lambda x: x[1:]):
-                        for column, value in zip(rows, (doc, item.split(" ", 1)[1], *map(list, zip(*spans)))):
+                        for column, value in zip(rows, (doc, item.partition(" ")[2] if " " in item else None, *map(list, zip(*spans)))):
                             rows[column].append(value)
             yield rows
 
@@ -199,24 +199,28 @@ def _matches(docs: DataFrame, index: DataFrame, phrases: Phrases, where: list[li
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``doc_id, n_words, n_hit, items``: words inside exact matches, and the items that occur, for every document."""
+    """``doc_id, n_words, n_hit, n_items, items``: words inside exact matches, and the items that occur, for every document.
+
+    ``items`` has the ids of those items; one without an id only counts in ``n_items``.
+    """
     lengths, matches = find(docs, benchmark, width)
     hit = (matches.groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.collect_list("item_id"))).alias("items"),
+        F.array_sort(F.array_distinct(F.collect_list("item_id"))).alias("items"), F.count_if(F.col("item_id").isNull()).alias("unnamed"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("begins", "ends"))))).alias("spans")))
     # spans are sorted by their beginning: each adds what lies beyond the furthest end so far
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))
     n_hit = F.aggregate("spans", start, lambda a, s: F.struct(
         (a["n"] + F.greatest(F.lit(0), s["ends"] - F.greatest(s["begins"], a["reach"]))).alias("n"),
         F.greatest(a["reach"], s["ends"]).alias("reach")), lambda a: a["n"])
-    return (lengths.join(hit.select("doc_id", "items", n_hit.cast("long").alias("n_hit")), "doc_id", "left")
+    return (lengths.join(hit.select("doc_id", "items", "unnamed", n_hit.cast("long").alias("n_hit")), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+                    F.coalesce(F.size("items") + F.col("unnamed"), F.lit(0)).alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat ten consecutive words of a benchmark item, and which items."""
     found = contamination(texts.documents(spark, tables_dir), tables.read_table(spark, tables_dir, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return found.select("doc_id", "n_words", "n_hit", F.col("n_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))

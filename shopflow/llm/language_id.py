@@ -10,7 +10,6 @@ against pieces of the training texts that are as short.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ DIMENSIONS = 4096
 PIECES = (4, 8, 16, 32, 64, 128)
 LONG = 200
 _BLOCK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than letters count as spaces.
 _LETTERS_ONLY = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -64,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether the text is too far from every language."""
-        if text is None or not self.languages or not _LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         cosines = self.centroids @ self.vectors(gram_counts(text))
         best = int(np.argmax(cosines))
@@ -100,7 +98,7 @@ def _short_limits(model: LanguageModel, centroids: np.ndarray, pieces: list[str]
     """``margin`` of the lowest cosine that pieces of a language reach, for each length; 0 where no text is that long."""
     limits = []
     for length in PIECES:
-        cut = [p[:length] for p in pieces if len(p) >= length and _LETTER.search(p[:length])]
+        cut = [p[:length] for p in pieces if len(p) >= length and any(map(str.isalpha, p[:length]))]
         cosines = [float((centroids @ model.vectors(gram_counts(p))).max()) for p in cut]
         limits.append(margin * np.quantile(cosines, 0.05) if cosines else 0.0)
     return np.array(limits)

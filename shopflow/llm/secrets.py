@@ -32,6 +32,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 #: Lines of base64, and a shorter one below them: the last line of the run, or something else.
 _BASE64 = re.compile(r"([A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]{20,})*)(\r?\n[A-Za-z0-9+/_-]{1,19})?={0,2}")
+#: Where a compressed stream in base64 may begin behind a path or a prefix.
+_PACKED_BEHIND = re.compile(r"(?<=[/_-])(?:H4sI|QlpoO|/Td6|_Td6|e[AFJN])")
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _OPENERS: tuple[tuple[bytes, Callable[[bytes], bytes]], ...] = (
     (b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ\x00", lzma.decompress),
@@ -141,6 +143,33 @@ def _base64_layer(m: re.Match[str]) -> tuple[str, int] | None:
     return (found[0][0], found[0][2]) if found else None
 
 
+def _plain_base64(run: str) -> bytes:
+    run = run.translate({10: None, 13: None, 45: "+", 95: "/"})
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _behind_prefixes(m: re.Match[str]) -> Iterator[tuple[str, Place]]:
+    """What a run of base64 holds behind other characters of its alphabet, such as a path.
+
+    Groups of four characters may begin at any of four places; from where the encoded text begins, one of them
+    reads it rightly.  A compressed stream has to be read from its very beginning.
+    """
+    run, begin, end = m.group(1), m.start(), m.end(1) if m.group(2) else m.end()
+    for shift in (1, 2, 3):
+        def place(start: int, _end: int, _open: bool, shift: int = shift) -> tuple[int, int]:
+            if "\n" in run:
+                return begin, end
+            at = shift + start * 4 // 3
+            return begin + (max(run.rfind(c, 0, at + 1) + 1 for c in "/_-") or at), end
+
+        yield _plain_base64(run[shift:]).decode("latin-1"), place
+    for packed in _PACKED_BEHIND.finditer(run):
+        text, opened = _unpacked(_plain_base64(run[packed.start():]))
+        if opened:
+            yield text, lambda start, end_, is_open, span=(begin + packed.start(), end): span
+
+
 def _decoded(text: str) -> Iterator[tuple[str, Place]]:
     """The layers directly below a text, each with the way back to it."""
     if ("%" in text or "\\u" in text) and (layer := _unescaped(text)):
@@ -149,6 +178,7 @@ def _decoded(text: str) -> Iterator[tuple[str, Place]]:
         for m in _BASE64.finditer(text):
             if layer := _base64_layer(m):
                 yield layer[0], lambda start, end, is_open, span=(m.start(), layer[1]): span
+            yield from _behind_prefixes(m)
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:

@@ -135,6 +135,16 @@ def test_secrets_in_wrapped_escaped_and_unclean_base64():
         assert [text[a:b] for a, kind, b, _ in secrets.find_spans(text) if kind == 0] == [run], text
 
 
+def test_encoded_secrets_behind_a_path_or_prefix():
+    secret = b"password=abcdefghijklmnop"
+    for coded in (base64.b64encode(secret).decode().rstrip("="), base64.b64encode(gzip.compress(secret, mtime=0)).decode().rstrip("=")):
+        for prefix in ("https://x.io/", "v1_", "path/", "Basic-", "a/bc/", "12-"):
+            text = f"see {prefix}{coded} now"
+            assert [text[a:b] for a, kind, b, _ in secrets.find_spans(text) if kind == 0] == [coded], text
+            assert secrets.redact(text) == f"see {prefix}[secret] now"
+    assert secrets.find_spans("see https://example.com/some/long/path_to-a/file-with-many_parts/index") == []
+
+
 def test_packing_round_trip(docs):
     vocabulary = f"{tokens.folder()}/byte_bpe_50k.json"
     from tokenizers import Tokenizer
@@ -165,6 +175,9 @@ def test_exact_and_near_benchmark_matches(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "Short-one"), (4, "")], "item_id long, text string")
     found = by_id(decontaminate.contamination(docs, items))
+    unnamed = spark.createDataFrame([(None, item), (None, "short one"), (4, "short one")], "item_id long, text string")
+    assert {k: (r["n_hit"], r["n_items"], r["items"]) for k, r in by_id(decontaminate.contamination(docs, unnamed)).items()} == {
+        1: (14, 1, []), 2: (0, 0, []), 3: (0, 0, []), 4: (0, 0, []), 5: (2, 2, ["4"])}
     assert {k: (r["n_hit"], r["items"]) for k, r in found.items()} == {
         1: (14, ["1"]), 2: (0, []), 3: (0, []), 4: (0, []), 5: (2, ["3"])}
     kinds = {r["doc_id"]: set(r["kinds"]) for r in decontaminate.find(docs, items, slack=2)[1].collect()}
@@ -235,10 +248,10 @@ def test_a_small_source_has_limits_of_its_own(spark):
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht eine auf dem haus schön über für straße licht".split()
     rows = [(i, prose(i, 30) if i % 2 else " ".join(random.Random(i).choices(german, k=30)), "en" if i % 2 else "de") for i in range(80)]
-    docs = spark.createDataFrame([*rows, (90, None, "en"), (91, "12 !?", "en"), (92, "licht", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (90, None, "en"), (91, "12 !?", "en"), (92, "licht", None), (93, "½ ² ①", "en")], "doc_id long, text string, lang string")
     found = by_id(language_id.identify(docs, language_id.fit(docs)))
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
-    assert [found[i]["lang_pred"] for i in (90, 91, 92)] == ["und", "und", "de"]
+    assert [found[i]["lang_pred"] for i in (90, 91, 92, 93)] == ["und", "und", "de", "und"]
 
 
 def test_short_texts_can_be_too_far_from_every_language(spark):
