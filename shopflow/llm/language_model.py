@@ -1,34 +1,42 @@
-"""Scoring of texts by a word-pair language model whose counts live in a Bloom filter.
+"""Scoring of texts by a word-pair language model whose counts live in a log-frequency Bloom filter.
 
-Exact word counts give the unigram part.  Counts of word pairs are kept as powers of two in a
-log-frequency Bloom filter: a pair with level q is entered q times, and its count is read by probing
-level after level until one is missing.  The filter is broadcast, so its size is bounded: pairs seen
-once are left out, and if the rest need more than ``filter_bytes``, so are the next rarer ones.
+Texts are encoded once, in groups of bounded size.  Every word and every pair of neighbouring words
+is counted, in shards by hash.  Counts of pairs are kept as powers of two.  The filter holds a pair
+with level q once for each level up to q, and its count is read by probing level after level until one
+is missing.  It is broadcast, so its size is bounded by ``filter_bytes``: it begins at the lowest level
+at which all pairs of that level and above fit.  Pairs that the filter does not hold are looked up in
+their shards, so no pair is left out, whatever the bound.
 
     P(word | before) = share * pairs(before, word) / count(before) + (1 - share) * P(word)
 
-The unigram part stands alone after words that are not among the shared ones.
+The second part stands alone after words that never occur in the training texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import session
 from shopflow.llm import texts
 
-BITS_PER_ENTRY, PROBES = 14, 7
+BITS_PER_ENTRY, PROBES = 20, 14
 _TOKENS_AT_A_TIME = 400_000
+_TOKENS_PER_SHARD = 1_000_000
+_LEVELS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _END = xxhash.xxh64_intdigest(b"")
 
+_ENCODED = "part long, doc_id array<bigint>, learn array<int>, length array<bigint>, tokens long, words binary, codes binary"
+_COUNTED = "shard int, words binary, word_n binary, pairs binary, pair_level binary, tokens long, distinct long, levels array<bigint>"
+_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 def _hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the text's words, in lower case (A-Z), and of one end token."""
@@ -36,57 +44,116 @@ def _hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, [*words, b""]), np.uint64, len(words) + 1)
 
 
-def _grouped(parts: Iterator[dict[str, list]]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Documents in groups of bounded size: ids, all token hashes, and where each document begins."""
-    ids, held, size = [], [], 0
-    for part in parts:
-        for doc, text in zip(part["doc_id"], part["text"]):
-            ids.append(doc)
-            held.append(_hashes(text))
-            size += len(held[-1])
-            if size >= _TOKENS_AT_A_TIME:
-                yield ids, np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
-                ids, held, size = [], [], 0
-    if ids:
-        yield ids, np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
-
-
-def _pairs(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the one before it (the end token at a document's start), and the pair's hash."""
-    before = np.roll(tokens, 1)
-    before[begins] = _END
-    mixed = (before * _MIX) ^ (tokens + (before >> np.uint64(29)))
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-    return before, mixed ^ (mixed >> np.uint64(31))
+def encode(docs: DataFrame, learn: Column) -> DataFrame:
+    """The texts as numbered words, one row per group of about ``_TOKENS_AT_A_TIME`` tokens, stored.
 
+    A group has its distinct word hashes (sorted) and each token's position among them.  ``learn`` says
+    which rows the model learns from.
+    """
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word, named by its hash, and the end token occur."""
+    def row(number: int, ids: list, learns: list, held: list[np.ndarray]) -> dict[str, list]:
+        words, codes = np.unique(np.concatenate(held), return_inverse=True)
+        return {"part": [TaskContext.get().partitionId() << 32 | number], "doc_id": [ids], "learn": [learns],
+                "length": [list(map(len, held))], "tokens": [len(codes)], "words": [words.astype("<u8").tobytes()],
+                "codes": [codes.astype("<u4").tobytes()]}
 
     def work(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        counts: Counter = Counter()
+        number, size, ids, learns, held = 0, 0, [], [], []
         for part in parts:
-            for text in part["text"]:
-                counts.update((text or "").encode().lower().split())
-                counts[b""] += 1
-            if len(counts) > _TOKENS_AT_A_TIME:
-                yield emit(counts)
-                counts.clear()
-        yield emit(counts)
+            for doc, text, learns_it in zip(part["doc_id"], part["text"], part["learn"]):
+                ids.append(doc)
+                learns.append(learns_it)
+                held.append(_hashes(text))
+                size += len(held[-1])
+                if size >= _TOKENS_AT_A_TIME:
+                    yield row(number, ids, learns, held)
+                    number, size, ids, learns, held = number + 1, 0, [], [], []
+        if ids:
+            yield row(number, ids, learns, held)
+
+    columns = F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).cast("int").alias("learn")
+    return texts.stored(texts.over_batches(docs.select(*columns), work, _ENCODED), "encoded-texts")
+
+
+class _Group:
+    """One row of the encoded texts, with its distinct pairs."""
+
+    def __init__(self, words: bytes, codes: bytes, length: list[int]) -> None:
+        self.words, self.codes = np.frombuffer(words, "<u8"), np.frombuffer(codes, "<u4").astype(np.int64)
+        self.length = np.array(length, np.int64)
+        self.begins = np.cumsum(self.length) - self.length
+        before = np.roll(self.codes, 1)
+        before[self.begins] = np.searchsorted(self.words, np.uint64(_END))
+        self.before = before
+        both, self.pair = np.unique(before * len(self.words) + self.codes, return_inverse=True)
+        first, second = self.words[both // len(self.words)], self.words[both % len(self.words)]
+        mixed = (first * _MIX) ^ (second + (first >> np.uint64(29)))
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
+        self.pairs = mixed ^ (mixed >> np.uint64(31))
+
+
+def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys shard by shard, and where each shard begins in it."""
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def _short(pairs: np.ndarray) -> np.ndarray:
+    """What tells pairs of one shard apart; of a million, some two in ten thousand share it with another."""
+    return (pairs >> np.uint64(32)).astype("<u4")
+
+
+def _per_shard(group: _Group, words: np.ndarray, pairs: np.ndarray, shards: int,
+               counts: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, list]:
+    """Rows for the shards that hold the given words and pairs (positions in the group), with their counts."""
+    word_order, word_cuts = _dealt(group.words[words], shards)
+    pair_order, pair_cuts = _dealt(group.pairs[pairs], shards)
+    words, pairs = words[word_order], pairs[pair_order]
+    used = np.nonzero((np.diff(word_cuts) > 0) | (np.diff(pair_cuts) > 0))[0]
+
+    def cut(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        return [values[cuts[s]:cuts[s + 1]].tobytes() for s in used]
+
+    rows = {"shard": used.tolist(), "words": cut(group.words[words], word_cuts), "pairs": cut(_short(group.pairs[pairs]), pair_cuts)}
+    if counts:
+        rows |= {"word_n": cut(counts[0][words].astype("<u4"), word_cuts), "pair_n": cut(counts[1][pairs].astype("<u4"), pair_cuts)}
+    return rows
+
+
+def _groups(parts: Iterator[dict[str, list]]) -> Iterator[tuple[dict, _Group]]:
+    for part in parts:
+        for values in zip(*part.values()):
+            row = dict(zip(part, values))
+            yield row, _Group(row["words"], row["codes"], row["length"])
+
 
-    def emit(counts: Counter) -> dict[str, list]:
-        words = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
-        return {"word": words.view(np.int64), "n": list(counts.values())}
+def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
-    return texts.over_batches(docs.select("text"), work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def count(encoded: DataFrame, shards: int) -> DataFrame:
+    """How often each word and each pair occurs in the texts to learn from, one row per shard, stored."""
 
-def _positions(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The filter bits of each key at a level, one row per probe."""
-    a = (keys + np.uint64(level)) * _MIX
-    a ^= a >> np.uint64(33)
-    b = (a * _MIX) | np.uint64(1)
-    return np.stack([((a + np.uint64(i) * b) >> np.uint64(8)) % np.uint64(bits) for i in range(PROBES)]).astype(np.int64)
+    def gather(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for row, group in _groups(parts):
+            learn = np.repeat(np.array(row["learn"], bool), group.length)
+            n = np.bincount(group.codes[learn], minlength=len(group.words)), np.bincount(group.pair[learn], minlength=len(group.pairs))
+            yield _per_shard(group, np.nonzero(n[0])[0], np.nonzero(n[1])[0], shards, n)
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        words, own = np.unique(_joined(table, "words", "<u8"), return_inverse=True)
+        word_n = np.bincount(own, weights=_joined(table, "word_n", "<u4"), minlength=len(words)).astype("<i8")
+        pairs, own = np.unique(_joined(table, "pairs", "<u4"), return_inverse=True)
+        level = np.log2(np.bincount(own, weights=_joined(table, "pair_n", "<u4"), minlength=len(pairs))).astype(np.int8)
+        return pa.table({"shard": [key[0].as_py()], "words": [words.tobytes()], "word_n": [word_n.tobytes()],
+                         "pairs": [pairs.tobytes()], "pair_level": [level.tobytes()], "tokens": [int(word_n.sum())],
+                         "distinct": [len(words)], "levels": [np.bincount(level, minlength=_LEVELS)]}, schema=schema)
+
+    schema = texts.arrow_schema(encoded.sparkSession, _COUNTED)
+    gathered = texts.over_batches(encoded.select("learn", "length", "words", "codes"), gather,
+                                  "shard int, words binary, pairs binary, word_n binary, pair_n binary")
+    return texts.stored(gathered.groupBy("shard").applyInArrow(merge, _COUNTED), "word-pair-counts")
 
 
 class PairFilter:
@@ -99,162 +166,134 @@ class PairFilter:
         self.data = np.frombuffer(b"".join(shards.get(i, b"") for i in range(count)), np.uint8)
         self.lowest = lowest
 
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Each pair's count rounded down to a power of two; 0 if it is not in the filter."""
-        found = np.zeros(len(pairs), np.int64)
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's level: its count is at least two to that power.  -1 if the filter does not hold it."""
+        found = np.full(len(pairs), -1, np.int8)
         shard = (pairs % np.uint64(len(self.bits))).astype(np.int64)
         left = np.nonzero(self.bits[shard] > 0)[0]
-        level = 0
+        level = self.lowest
         while len(left):
-            keys, own = pairs[left] >> np.uint64(32), shard[left]
-            a = (keys + np.uint64(level)) * _MIX
-            a ^= a >> np.uint64(33)
-            b = (a * _MIX) | np.uint64(1)
-            there = np.ones(len(left), bool)
+            keys, own = _short(pairs[left]), shard[left]
+            a, b = _probes(keys, level)
+            there = np.arange(len(left))
             for i in range(PROBES):
-                rest = np.nonzero(there)[0]
-                at = self.begins[own[rest]] + (((a[rest] + np.uint64(i) * b[rest]) >> np.uint64(8))
-                                               % self.bits[own[rest]].astype(np.uint64)).astype(np.int64)
-                there[rest] = (self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+                bits = self.bits[own[there]].astype(np.uint64)
+                at = self.begins[own[there]] + _position(a[there], b[there], i, bits)
+                there = there[(self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
             left = left[there]
-            found[left] = self.lowest << level
+            found[left] = level
             level += 1
         return found
 
 
-def pair_filter(docs: DataFrame, tokens: int, filter_bytes: int) -> PairFilter:
-    """Count all word pairs of ``docs`` and keep the repeated ones, in at most ``filter_bytes``."""
-    session.ship_package(docs.sparkSession)
-    shards = tokens // 1_000_000 + 1  # about a million pairs each
+def _probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    a = (keys.astype(np.uint64) + np.uint64(level << 32)) * _MIX
+    a = (a ^ (a >> np.uint64(33))) * _MIX
+    return a, (a * _MIX) | np.uint64(1)
 
-    def gather(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        for _, words, begins in _grouped({"doc_id": p["text"], "text": p["text"]} for p in parts):
-            pairs, n = np.unique(_pairs(words, begins)[1], return_counts=True)
-            shard = (pairs % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            keys, n = (pairs[order] >> np.uint64(32)).astype("<u4"), n[order].astype("<u4")
-            rows = [(s, keys[a:b].tobytes(), n[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield dict(zip(("shard", "pairs", "n"), map(list, zip(*rows))))
 
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        pairs, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), "<u4") for c in ("pairs", "n"))
-        pairs, own = np.unique(pairs, return_inverse=True)
-        total = np.bincount(own, weights=n).astype(np.int64)
-        keep = total > 1
-        level = np.log2(total[keep]).astype(np.int8)
-        return pa.table({"shard": [key[0].as_py()], "pairs": [pairs[keep].astype("<u4").tobytes()],
-                         "levels": [level.tobytes()]}, schema=merged)
-
-    merged = pa.schema([("shard", pa.int32()), ("pairs", pa.binary()), ("levels", pa.binary())])
-    counted = (texts.over_batches(docs.select("text"), gather, "shard int, pairs binary, n binary")
-               .groupBy("shard").applyInArrow(merge, "shard int, pairs binary, levels binary").checkpoint())
-
-    def sizes(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        for part in parts:
-            levels = np.bincount(np.frombuffer(b"".join(part["levels"]), np.int8), minlength=64)
-            yield {"level": list(range(64)), "n": levels}
+def _position(a: np.ndarray, b: np.ndarray, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    return (((a + np.uint64(probe) * b) >> np.uint64(8)) % bits).astype(np.int64)
+
 
-    entries = dict(map(tuple, texts.over_batches(counted, sizes, "level int, n long").groupBy("level").agg(F.sum("n")).collect()))
-    lowest = 1
+def pair_filter(counted: DataFrame, shards: int, filter_bytes: int) -> PairFilter:
+    """The filter of all pairs from the lowest level at which it takes at most ``filter_bytes``."""
+    entries = dict(map(tuple, counted.select(F.posexplode("levels").alias("level", "n")).groupBy("level").agg(F.sum("n")).collect()))
+    lowest = 0
     while sum(n * (level - lowest + 1) for level, n in entries.items() if level >= lowest) * BITS_PER_ENTRY > 8 * filter_bytes:
         lowest += 1
 
     def build(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in parts:
-            for shard, pairs, levels in zip(part["shard"], part["pairs"], part["levels"]):
-                keys, levels = np.frombuffer(pairs, "<u4").astype(np.uint64), np.frombuffer(levels, np.int8).astype(int)
+            for shard, pairs, levels in zip(part["shard"], part["pairs"], part["pair_level"]):
+                keys, levels = np.frombuffer(pairs, "<u4"), np.frombuffer(levels, np.int8).astype(int)
                 total = int(np.maximum(levels - lowest + 1, 0).sum())
-                bits = np.zeros((total * BITS_PER_ENTRY + 7) // 8 * 8, np.uint8)
-                for level in range(lowest, int(levels.max(initial=0)) + 1):
-                    bits[_positions(keys[levels >= level], level - lowest, len(bits)).ravel()] = 1
-                yield {"shard": [shard], "bits": [np.packbits(bits, bitorder="little").tobytes()]}
-
-    built = texts.over_batches(counted, build, "shard int, bits binary").toArrow()
-    return PairFilter(dict(zip(built["shard"].to_pylist(), built["bits"].to_pylist())), shards, 1 << lowest)
-
-
-def _shared_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and counts of the most frequent words, at most ``most`` of them, sorted by hash."""
-    level = F.floor(F.log2("n")).cast("int")
-    least, total = 64, 0
-    for found, n in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
-        total += n
-        if total > most:
-            break
-        least = found
-    table = counts.filter(level >= least).toArrow()
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], table["n"].to_numpy()[order]
-
-
-def score(docs: DataFrame, training: DataFrame, share: float = 0.2, shared_words: int = 300_000,
-          filter_bytes: int = 32 << 20) -> DataFrame:
+                bits = np.zeros(-(-total * BITS_PER_ENTRY // 8) * 8, np.uint8)
+                for level in range(lowest, int(levels.max(initial=-1)) + 1):
+                    a, b = _probes(keys[levels >= level], level)
+                    for i in range(PROBES):
+                        bits[_position(a, b, i, np.uint64(len(bits)))] = 1
+                if total:
+                    yield {"shard": [shard], "bits": [np.packbits(bits, bitorder="little").tobytes()]}
+
+    built = texts.over_batches(counted.select("shard", "pairs", "pair_level"), build, "shard int, bits binary").toArrow()
+    return PairFilter(dict(zip(built["shard"].to_pylist(), built["bits"].to_pylist())), shards, lowest)
+
+
+def _found(sought: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
+    """The value of each sought key in a sorted table."""
+    if not len(keys):
+        return np.full(len(sought), missing, values.dtype)
+    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    return np.where(keys[at] == sought, values[at], missing).astype(values.dtype)
+
+
+def _score_encoded(encoded: DataFrame, counted: DataFrame, shards: int, share: float, filter_bytes: int) -> DataFrame:
+    spark = encoded.sparkSession
+    total, distinct = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    divisor = float(total + 0.5 * (distinct + 1))
+    shared = spark.sparkContext.broadcast(pair_filter(counted, shards, filter_bytes))
+
+    def ask(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for row, group in _groups(parts):
+            rows = _per_shard(group, np.arange(len(group.words)), np.nonzero(shared.value.levels(group.pairs) < 0)[0], shards)
+            yield rows | {"part": [row["part"]] * len(rows["shard"])}
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        words, word_n, pairs, level = (_joined(held, c, kind) for c, kind in (
+            ("words", "<u8"), ("word_n", "<i8"), ("pairs", "<u4"), ("pair_level", "i1")))
+        rows = [asked.column(c).to_pylist() for c in ("part", "shard", "words", "pairs")]
+        return pa.table({"part": rows[0], "shard": rows[1],
+                         "word_n": [_found(np.frombuffer(w, "<u8"), words, word_n, 0).tobytes() for w in rows[2]],
+                         "pair_level": [_found(np.frombuffer(p, "<u4"), pairs, level, -1).tobytes() for p in rows[3]]}, schema=answers)
+
+    def judge(texts_: pa.Table, replies: pa.Table) -> pa.Table:
+        (row, group), = _groups([texts_.to_pydict()])
+        replies = replies.sort_by("shard")
+        count_ = np.zeros(len(group.words), np.int64)
+        count_[_dealt(group.words, shards)[0]] = _joined(replies, "word_n", "<i8")
+        level = shared.value.levels(group.pairs)
+        absent = np.nonzero(level < 0)[0]
+        level[absent[_dealt(group.pairs[absent], shards)[0]]] = _joined(replies, "pair_level", "i1")
+
+        own, history = count_[group.codes], count_[group.before]
+        together = np.minimum(np.where(level < 0, 0.0, 2.0 ** level)[group.pair], np.minimum(own, history))
+        single = (own + 0.5) / divisor
+        both = np.where(history > 0, share * together / np.maximum(history, 1) + (1 - share) * single, single)
+        return pa.table({"doc_id": row["doc_id"], "n_tokens": group.length,
+                         "n_known": np.add.reduceat((own > 0).astype(np.int64), group.begins),
+                         "base_score": np.add.reduceat(np.log10(single), group.begins),
+                         "score": np.add.reduceat(np.log10(both), group.begins)}, schema=scored)
+
+    answers, scored = (texts.arrow_schema(spark, s) for s in ("part long, shard int, word_n binary, pair_level binary", _SCORED))
+    asked = texts.over_batches(encoded.select("part", "length", "words", "codes"), ask, "part long, shard int, words binary, pairs binary")
+    replies = asked.groupBy("shard").cogroup(
+        counted.select("shard", "words", "word_n", "pairs", "pair_level").groupBy("shard")).applyInArrow(
+        answer, "part long, shard int, word_n binary, pair_level binary")
+    judged = encoded.select("part", "doc_id", "length", "words", "codes").groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(judge, _SCORED)
+    return judged.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def _shards(encoded: DataFrame) -> int:
+    return (encoded.agg(F.sum("tokens")).first()[0] or 0) // _TOKENS_PER_SHARD + 1
+
+
+def score(docs: DataFrame, training: DataFrame, share: float = 0.2, filter_bytes: int = 32 << 20) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every whole text of ``docs``.
 
     ``base_score`` is the log10 probability under word counts with half a count added, ``score`` that of
-    the pair model.  The ``shared_words`` most frequent words are known to every task; all others are
-    joined to their exact counts.  A null text is only an end token; so is an empty one.
+    the pair model.  A null text is only an end token; so is an empty one.  Rows with a null or repeated
+    ``doc_id`` are scored one by one like any other.
     """
-    spark = docs.sparkSession
-    session.shared_dir(spark)
-    counts = word_counts(training).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    divisor = float(np.log10(total + 0.5 * (distinct + 1)))
-    shared = spark.sparkContext.broadcast((*_shared_words(counts, shared_words), pair_filter(training, total, filter_bytes)))
-
-    def work(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        words, n, pairs = shared.value
-
-        def count(tokens: np.ndarray) -> np.ndarray:
-            if not len(words):
-                return np.zeros(len(tokens), np.int64)
-            at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-            return np.where(words[at] == tokens, n[at], 0)
-
-        for ids, tokens, begins in _grouped(parts):
-            before, mixed = _pairs(tokens, begins)
-            own, history = count(tokens), np.zeros(len(tokens), np.int64)
-            history[1:] = own[:-1]
-            history[begins] = count(np.array([_END], np.uint64))[0]
-            together = np.where(history > 0, pairs.counts(mixed), 0)
-            together = np.minimum(together, history)
-            # a word that is not shared occurs at least as often as the pair it stands in
-            single = np.log10(np.maximum(own, together) + 0.5) - divisor
-            rest = np.where(history > 0, 1 - share, 1.0)
-            both = np.log10(share * together / np.maximum(history, 1) + rest * 10.0 ** single)
-            rare = own == 0
-            open_ = rare & (together == 0)  # wait for the exact count
-            ends = [*begins[1:], len(tokens)]
-            yield {
-                "doc_id": ids, "n_tokens": np.diff([*begins, len(tokens)]), "n_known": np.add.reduceat((~rare).astype(np.int64), begins),
-                "base": np.add.reduceat(np.where(rare, 0.0, np.log10(own + 0.5)), begins),
-                "pairs": np.add.reduceat(np.where(open_, np.log10(rest) - divisor, both), begins),
-                "rare": [tokens[a:b][rare[a:b]].view(np.int64) for a, b in zip(begins, ends)],
-                "is_open": [open_[a:b][rare[a:b]].astype(np.int32) for a, b in zip(begins, ends)]}
-
-    scored = texts.over_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"), work,
-        "doc_id long, n_tokens long, n_known long, base double, pairs double, rare array<bigint>, is_open array<int>").checkpoint()
-
-    waiting = scored.select("doc_id", F.explode(F.arrays_zip(F.col("rare").alias("word"), "is_open")).alias("w")).select("doc_id", "w.*")
-    n = F.coalesce("n", F.lit(0))
-    late = (waiting.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum((n > 0).cast("long")).alias("late_known"), F.sum(F.log10(n + 0.5)).alias("late_base"),
-        F.sum(F.col("is_open") * F.log10(n + 0.5)).alias("late_pairs")))
-
-    def plus(column: str, more: str) -> Column:
-        return F.col(column) + F.coalesce(more, F.lit(0))
-
-    return scored.join(late, "doc_id", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "late_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (plus("base", "late_base") - F.col("n_tokens") * divisor).alias("base_score"), plus("pairs", "late_pairs").alias("score"))
+    learned = encode(training, F.lit(True))
+    shards = _shards(learned)
+    return _score_encoded(encode(docs, F.lit(False)), count(learned, shards), shards, share, filter_bytes)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under models learned from the four fifths that are not held out."""
-    docs = texts.documents(spark, tables_dir)
     held_out = texts.fold(F.col("doc_id"), 5) == 1
-    found = score(docs, docs.filter(~held_out))
+    encoded = encode(texts.documents(spark, tables_dir), ~held_out)
+    shards = _shards(encoded)
+    found = _score_encoded(encoded, count(encoded, shards), shards, 0.2, 32 << 20)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

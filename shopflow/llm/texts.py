@@ -28,7 +28,7 @@ def over_batches(df: DataFrame, work: Callable[[Iterator[dict[str, list]]], Iter
     Batches are cut to ``ROWS_AT_A_TIME`` rows, so a task never holds more texts than that.
     """
     session.ship_package(df.sparkSession)
-    out = pa.schema([(f.name, _arrow_type(f.dataType.simpleString())) for f in _parse(df.sparkSession, schema)])
+    out = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[dict[str, list]]:
@@ -42,6 +42,11 @@ def over_batches(df: DataFrame, work: Callable[[Iterator[dict[str, list]]], Iter
     return df.mapInArrow(run, schema)
 
 
+def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
+    """The Arrow form of a schema written as DDL."""
+    return pa.schema([(f.name, _arrow_type(f.dataType.simpleString())) for f in _parse(spark, schema)])
+
+
 def _parse(spark: SparkSession, schema: str):
     from pyspark.sql.types import StructType
 
