@@ -14,7 +14,7 @@ The second part stands alone after words that never occur in the training texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from shopflow import session
 from shopflow.llm import texts
 
-BITS_PER_ENTRY, PROBES = 20, 14
-_TOKENS_AT_A_TIME = 400_000
+BITS_PER_ENTRY, PROBES = 20, 7
+_TOKENS_AT_A_TIME = 1_000_000
 _TOKENS_PER_SHARD = 1_000_000
 _LEVELS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +38,29 @@ _COUNTED = "shard int, words binary, word_n binary, pairs binary, pair_level bin
 _SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+_ZSTD = pa.Codec("zstd")
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers, compressed after putting all first bytes together, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.view("u1").reshape(-1, values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending keys, as the steps between them."""
+    return _pack(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpack_sorted(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(_unpack(data, kind), dtype=kind)
+
+
 def _hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the text's words, in lower case (A-Z), and of one end token."""
     words = (text or "").encode().lower().split()
@@ -47,15 +70,18 @@ def _hashes(text: str | None) -> np.ndarray:
 def encode(docs: DataFrame, learn: Column) -> DataFrame:
     """The texts as numbered words, one row per group of about ``_TOKENS_AT_A_TIME`` tokens, stored.
 
-    A group has its distinct word hashes (sorted) and each token's position among them.  ``learn`` says
+    A group has its distinct word hashes, most frequent first, and each token's position among them.  ``learn`` says
     which rows the model learns from.
     """
 
     def row(number: int, ids: list, learns: list, held: list[np.ndarray]) -> dict[str, list]:
-        words, codes = np.unique(np.concatenate(held), return_inverse=True)
+        words, codes, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        rank = np.empty(len(words), "<u4")
+        rank[order] = np.arange(len(words))
         return {"part": [TaskContext.get().partitionId() << 32 | number], "doc_id": [ids], "learn": [learns],
-                "length": [list(map(len, held))], "tokens": [len(codes)], "words": [words.astype("<u8").tobytes()],
-                "codes": [codes.astype("<u4").tobytes()]}
+                "length": [list(map(len, held))], "tokens": [len(codes)], "words": [words[order].astype("<u8").tobytes()],
+                "codes": [_pack(rank[codes])]}
 
     def work(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         number, size, ids, learns, held = 0, 0, [], [], []
@@ -79,11 +105,11 @@ class _Group:
     """One row of the encoded texts, with its distinct pairs."""
 
     def __init__(self, words: bytes, codes: bytes, length: list[int]) -> None:
-        self.words, self.codes = np.frombuffer(words, "<u8"), np.frombuffer(codes, "<u4").astype(np.int64)
+        self.words, self.codes = np.frombuffer(words, "<u8"), _unpack(codes, "<u4").astype(np.int64)
         self.length = np.array(length, np.int64)
         self.begins = np.cumsum(self.length) - self.length
         before = np.roll(self.codes, 1)
-        before[self.begins] = np.searchsorted(self.words, np.uint64(_END))
+        before[self.begins] = np.nonzero(self.words == np.uint64(_END))[0][0]
         self.before = before
         both, self.pair = np.unique(before * len(self.words) + self.codes, return_inverse=True)
         first, second = self.words[both // len(self.words)], self.words[both % len(self.words)]
@@ -92,10 +118,10 @@ class _Group:
         self.pairs = mixed ^ (mixed >> np.uint64(31))
 
 
-def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts keys shard by shard, and where each shard begins in it."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
+def _dealt(hashes: np.ndarray, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys shard by shard and sorts them there, and where each shard begins in it."""
+    shard = (hashes % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((keys, shard))
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
@@ -107,15 +133,16 @@ def _short(pairs: np.ndarray) -> np.ndarray:
 def _per_shard(group: _Group, words: np.ndarray, pairs: np.ndarray, shards: int,
                counts: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, list]:
     """Rows for the shards that hold the given words and pairs (positions in the group), with their counts."""
-    word_order, word_cuts = _dealt(group.words[words], shards)
-    pair_order, pair_cuts = _dealt(group.pairs[pairs], shards)
+    word_order, word_cuts = _dealt(group.words[words], group.words[words], shards)
+    pair_order, pair_cuts = _dealt(group.pairs[pairs], _short(group.pairs[pairs]), shards)
     words, pairs = words[word_order], pairs[pair_order]
     used = np.nonzero((np.diff(word_cuts) > 0) | (np.diff(pair_cuts) > 0))[0]
 
-    def cut(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-        return [values[cuts[s]:cuts[s + 1]].tobytes() for s in used]
+    def cut(values: np.ndarray, cuts: np.ndarray, pack: Callable[[np.ndarray], bytes] = _pack) -> list[bytes]:
+        return [pack(values[cuts[s]:cuts[s + 1]]) for s in used]
 
-    rows = {"shard": used.tolist(), "words": cut(group.words[words], word_cuts), "pairs": cut(_short(group.pairs[pairs]), pair_cuts)}
+    rows = {"shard": used.tolist(), "words": cut(group.words[words], word_cuts, _pack_sorted),
+            "pairs": cut(_short(group.pairs[pairs]), pair_cuts, _pack_sorted)}
     if counts:
         rows |= {"word_n": cut(counts[0][words].astype("<u4"), word_cuts), "pair_n": cut(counts[1][pairs].astype("<u4"), pair_cuts)}
     return rows
@@ -128,8 +155,8 @@ def _groups(parts: Iterator[dict[str, list]]) -> Iterator[tuple[dict, _Group]]:
             yield row, _Group(row["words"], row["codes"], row["length"])
 
 
-def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+def _joined(table: pa.Table, column: str, kind: str, unpack: Callable[[bytes, str], np.ndarray] = _unpack) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(unpack(part.as_py(), kind) for part in table.column(column))])
 
 
 def count(encoded: DataFrame, shards: int) -> DataFrame:
@@ -142,12 +169,12 @@ def count(encoded: DataFrame, shards: int) -> DataFrame:
             yield _per_shard(group, np.nonzero(n[0])[0], np.nonzero(n[1])[0], shards, n)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        words, own = np.unique(_joined(table, "words", "<u8"), return_inverse=True)
+        words, own = np.unique(_joined(table, "words", "<u8", _unpack_sorted), return_inverse=True)
         word_n = np.bincount(own, weights=_joined(table, "word_n", "<u4"), minlength=len(words)).astype("<i8")
-        pairs, own = np.unique(_joined(table, "pairs", "<u4"), return_inverse=True)
+        pairs, own = np.unique(_joined(table, "pairs", "<u4", _unpack_sorted), return_inverse=True)
         level = np.log2(np.bincount(own, weights=_joined(table, "pair_n", "<u4"), minlength=len(pairs))).astype(np.int8)
-        return pa.table({"shard": [key[0].as_py()], "words": [words.tobytes()], "word_n": [word_n.tobytes()],
-                         "pairs": [pairs.tobytes()], "pair_level": [level.tobytes()], "tokens": [int(word_n.sum())],
+        return pa.table({"shard": [key[0].as_py()], "words": [_pack_sorted(words)], "word_n": [_pack(word_n)],
+                         "pairs": [_pack_sorted(pairs)], "pair_level": [_pack(level)], "tokens": [int(word_n.sum())],
                          "distinct": [len(words)], "levels": [np.bincount(level, minlength=_LEVELS)]}, schema=schema)
 
     schema = texts.arrow_schema(encoded.sparkSession, _COUNTED)
@@ -187,13 +214,14 @@ class PairFilter:
 
 
 def _probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each key at a level, from which the places of all its probes follow."""
     a = (keys.astype(np.uint64) + np.uint64(level << 32)) * _MIX
     a = (a ^ (a >> np.uint64(33))) * _MIX
     return a, (a * _MIX) | np.uint64(1)
 
 
 def _position(a: np.ndarray, b: np.ndarray, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
-    return (((a + np.uint64(probe) * b) >> np.uint64(8)) % bits).astype(np.int64)
+    return (((a + np.uint64(probe) * b) >> np.uint64(32)) * bits >> np.uint64(32)).astype(np.int64)
 
 
 def pair_filter(counted: DataFrame, shards: int, filter_bytes: int) -> PairFilter:
@@ -206,7 +234,7 @@ def pair_filter(counted: DataFrame, shards: int, filter_bytes: int) -> PairFilte
     def build(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in parts:
             for shard, pairs, levels in zip(part["shard"], part["pairs"], part["pair_level"]):
-                keys, levels = np.frombuffer(pairs, "<u4"), np.frombuffer(levels, np.int8).astype(int)
+                keys, levels = _unpack_sorted(pairs, "<u4"), _unpack(levels, "i1").astype(int)
                 total = int(np.maximum(levels - lowest + 1, 0).sum())
                 bits = np.zeros(-(-total * BITS_PER_ENTRY // 8) * 8, np.uint8)
                 for level in range(lowest, int(levels.max(initial=-1)) + 1):
@@ -240,21 +268,21 @@ def _score_encoded(encoded: DataFrame, counted: DataFrame, shards: int, share: f
             yield rows | {"part": [row["part"]] * len(rows["shard"])}
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        words, word_n, pairs, level = (_joined(held, c, kind) for c, kind in (
-            ("words", "<u8"), ("word_n", "<i8"), ("pairs", "<u4"), ("pair_level", "i1")))
+        words, pairs = _joined(held, "words", "<u8", _unpack_sorted), _joined(held, "pairs", "<u4", _unpack_sorted)
+        word_n, level = _joined(held, "word_n", "<i8"), _joined(held, "pair_level", "i1")
         rows = [asked.column(c).to_pylist() for c in ("part", "shard", "words", "pairs")]
         return pa.table({"part": rows[0], "shard": rows[1],
-                         "word_n": [_found(np.frombuffer(w, "<u8"), words, word_n, 0).tobytes() for w in rows[2]],
-                         "pair_level": [_found(np.frombuffer(p, "<u4"), pairs, level, -1).tobytes() for p in rows[3]]}, schema=answers)
+                         "word_n": [_pack(_found(_unpack_sorted(w, "<u8"), words, word_n, 0)) for w in rows[2]],
+                         "pair_level": [_pack(_found(_unpack_sorted(p, "<u4"), pairs, level, -1)) for p in rows[3]]}, schema=answers)
 
     def judge(texts_: pa.Table, replies: pa.Table) -> pa.Table:
         (row, group), = _groups([texts_.to_pydict()])
         replies = replies.sort_by("shard")
         count_ = np.zeros(len(group.words), np.int64)
-        count_[_dealt(group.words, shards)[0]] = _joined(replies, "word_n", "<i8")
+        count_[_dealt(group.words, group.words, shards)[0]] = _joined(replies, "word_n", "<i8")
         level = shared.value.levels(group.pairs)
         absent = np.nonzero(level < 0)[0]
-        level[absent[_dealt(group.pairs[absent], shards)[0]]] = _joined(replies, "pair_level", "i1")
+        level[absent[_dealt(group.pairs[absent], _short(group.pairs[absent]), shards)[0]]] = _joined(replies, "pair_level", "i1")
 
         own, history = count_[group.codes], count_[group.before]
         together = np.minimum(np.where(level < 0, 0.0, 2.0 ** level)[group.pair], np.minimum(own, history))
