@@ -100,11 +100,24 @@ def removable(text: str, repeated: list[Unit], min_bytes: int) -> list[Unit]:
     return found
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 40) -> DataFrame:
-    """``doc_id, text, removed``: each text without what is repeated, and its original offsets and sources.
+def long_runs(text: str, repeated: list[Unit], min_run_bytes: int) -> list[Unit]:
+    """Those of the units that stand in runs of ``min_run_bytes`` or more, with nothing but white space in between."""
+    runs: list[list[Unit]] = []
+    for unit in repeated:
+        if runs and not text[runs[-1][-1][1]:unit[0]].strip():
+            runs[-1].append(unit)
+        else:
+            runs.append([unit])
+    return [unit for run in runs if len(text[run[0][0]:run[-1][1]].encode()) >= min_run_bytes for unit in run]
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 40, min_run_bytes: int = 0) -> DataFrame:
+    """``doc_id, text, removed, n_short``: each text without what is repeated, and its original offsets and sources.
 
     Every repeated line goes.  Repeated sentences inside other lines go in stretches of ``min_bytes`` or
     more: a shorter one, such as an abbreviation with its full stop, belongs to the sentence around it.
+    With ``min_run_bytes``, only runs of that length or more go, made of such lines and sentences.  Shorter
+    ones, such as a heading or a greeting, stay; ``n_short`` counts their lines and sentences.
     A null text stays null; an empty one stays empty.
     """
     names = ("start", "end", "is_line", "first_doc", "first_start")
@@ -114,28 +127,34 @@ def without_repeats(docs: DataFrame, min_bytes: int = 40) -> DataFrame:
 
     def cut(parts: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in parts:
-            rows: dict[str, list] = {"doc_id": part["doc_id"], "text": [], **{n: [] for n in names}}
+            rows: dict[str, list] = {"doc_id": part["doc_id"], "text": [], "n_short": [], **{n: [] for n in names}}
             for text, *columns in zip(part["text"], *(part[n] for n in names)):
-                gone = removable(text, list(zip(*columns)), min_bytes) if columns[0] else []
+                met = removable(text, list(zip(*columns)), min_bytes) if columns[0] else []
+                gone = long_runs(text, met, min_run_bytes)
                 if gone:
                     text = "".join(text[a:b] for a, b in zip([0, *(u[1] for u in gone)], [*(u[0] for u in gone), len(text)]))
                 rows["text"].append(text)
+                rows["n_short"].append(len(met) - len(gone))
                 for i, name in enumerate(names):
                     rows[name].append([u[i] for u in gone])
             yield rows
 
     rows = texts.over_batches(
         docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left"), cut,
-        "doc_id long, text string, start array<int>, end array<int>, is_line array<int>, first_doc array<bigint>, first_start array<int>")
-    return rows.select("doc_id", "text", F.arrays_zip(*names).alias("removed"))
+        "doc_id long, text string, n_short long, start array<int>, end array<int>, is_line array<int>, first_doc array<bigint>, first_start array<int>")
+    return rows.select("doc_id", "text", F.arrays_zip(*names).alias("removed"), "n_short")
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines and passages that stand earlier in the corpus, with what was removed from where."""
-    kept = without_repeats(texts.documents(spark, tables_dir))
+    """Every document without the passages of 100 bytes or more that stand earlier in the corpus, with what was removed from where.
+
+    ``n_short_repeats`` counts the repeated lines and sentences that are too short to go.
+    """
+    kept = without_repeats(texts.documents(spark, tables_dir), min_run_bytes=100)
     chars = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     lines = F.size(F.filter("removed", lambda r: r["is_line"] == 1)).cast("long")
     sources = F.transform("removed", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"),
                                                         r["first_doc"].alias("first_doc"), r["first_start"].alias("first_start")))
     return kept.select("doc_id", lines.alias("n_removed_lines"), chars.alias("n_removed_chars"),
-                       sources.alias("removed"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+                       sources.alias("removed"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+                       F.col("n_short").alias("n_short_repeats"))
