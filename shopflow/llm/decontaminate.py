@@ -4,7 +4,8 @@ Each window of a benchmark item is known by its rarest terms, judged by how ofte
 texts use them.  The index holds postings (term, document, place) for those terms only.  Shifting a
 posting by the term's place in the item gives the place where the item would begin; where the
 shifted lists of a window's terms meet, the window may occur.  Those few candidates are then
-compared word by word.  Terms that meet within a few words of each other give proximity matches.
+compared word by word.  Terms that meet within a few words of each other give proximity matches, if
+most of the window's other words stand there too.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ _WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32
                     for c in range(256))
 
 
+#: The share of a window's words that a near match has to hold.
+_NEAR_SHARE = 0.8
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
@@ -137,7 +142,10 @@ def _compare(words: list[bytes], phrases: Phrases, item: str, starts: dict[int,
             if begin >= 0 and words[begin:begin + span] == sought[at:at + span]:
                 yield "exact", begin, begin + span
             elif slack and all(any(start + d in other for d in range(-slack, slack + 1)) for other in lists):
-                yield "near", max(0, begin - slack), min(len(words), begin + span + slack)
+                low, high = max(0, begin - slack), min(len(words), begin + span + slack)
+                there = set(words[low:high])
+                if sum(word in there for word in sought[at:at + span]) >= _NEAR_SHARE * span:
+                    yield "near", low, high
 
 
 def find(docs: DataFrame, benchmark: DataFrame, width: int = 10, terms: int = 2, slack: int = 0,
@@ -147,7 +155,8 @@ def find(docs: DataFrame, benchmark: DataFrame, width: int = 10, terms: int = 2,
     ``lengths`` has ``doc_id, n_words`` for every document.  ``matches`` has one row per document and
     item: ``doc_id, item_id, kinds, begins, ends`` (arrays, in words, end exclusive).  A window is
     ``width`` consecutive words, or the whole item if it is shorter.  ``slack`` above 0 also returns
-    ``near`` matches, whose rarest terms stand that close to their places.  Null texts have no words;
+    ``near`` matches, whose rarest terms stand that close to their places, with four fifths of the
+    window's words around them.  Null texts have no words;
     items without words match nothing.
     """
     spark = docs.sparkSession
@@ -198,29 +207,39 @@ def _matches(docs: DataFrame, index: DataFrame, phrases: Phrases, where: list[li
         "doc_id long, item_id string, kinds array<string>, begins array<int>, ends array<int>")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, items``: words inside exact matches, and the items that occur, for every document.
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
+    """``doc_id, n_words, n_hit, n_items, items, n_near_items`` for every document.
 
-    ``items`` has the ids of those items; one without an id only counts in ``n_items``.
+    ``n_hit`` counts the words inside exact matches, ``items`` has the ids of the items that occur exactly;
+    one without an id only counts in ``n_items``.  ``n_near_items`` counts the items of which only near
+    matches occur, with words moved by up to ``slack`` places.
     """
-    lengths, matches = find(docs, benchmark, width)
+    lengths, matches = find(docs, benchmark, width, slack=slack)
+    exact = F.filter(F.arrays_zip("kinds", "begins", "ends"), lambda m: m["kinds"] == "exact")
+    matches = matches.select("doc_id", "item_id", exact.alias("exact"), (F.size(exact) > 0).alias("occurs"))
     hit = (matches.groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.collect_list("item_id"))).alias("items"), F.count_if(F.col("item_id").isNull()).alias("unnamed"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("begins", "ends"))))).alias("spans")))
+        F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("occurs"), F.col("item_id"))))).alias("items"),
+        F.count_if(F.col("occurs") & F.col("item_id").isNull()).alias("unnamed"), F.count_if(~F.col("occurs")).alias("n_near_items"),
+        F.array_sort(F.array_distinct(F.transform(F.flatten(F.collect_list("exact")), lambda m: F.struct(
+            m["begins"].alias("begins"), m["ends"].alias("ends"))))).alias("spans")))
     # spans are sorted by their beginning: each adds what lies beyond the furthest end so far
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))
     n_hit = F.aggregate("spans", start, lambda a, s: F.struct(
         (a["n"] + F.greatest(F.lit(0), s["ends"] - F.greatest(s["begins"], a["reach"]))).alias("n"),
         F.greatest(a["reach"], s["ends"]).alias("reach")), lambda a: a["n"])
-    return (lengths.join(hit.select("doc_id", "items", "unnamed", n_hit.cast("long").alias("n_hit")), "doc_id", "left")
+    return (lengths.join(hit.select("doc_id", "items", "unnamed", "n_near_items", n_hit.cast("long").alias("n_hit")), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce(F.size("items") + F.col("unnamed"), F.lit(0)).alias("n_items"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+                    F.coalesce("n_near_items", F.lit(0)).alias("n_near_items")))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document repeat ten consecutive words of a benchmark item, and which items."""
-    found = contamination(texts.documents(spark, tables_dir), tables.read_table(spark, tables_dir, "benchmark"))
+    """How many words of each document repeat ten consecutive words of a benchmark item, and which items.
+
+    ``n_near_items`` counts further items that stand there with slight changes.
+    """
+    found = contamination(texts.documents(spark, tables_dir), tables.read_table(spark, tables_dir, "benchmark"), slack=2)
     return found.select("doc_id", "n_words", "n_hit", F.col("n_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near_items")
