@@ -20,7 +20,7 @@ from shopflow import session
 from shopflow.functions import timecols
 from shopflow.operators import logs, visitors
 from shopflow.streaming import admission, batches, decide, keyed
-from shopflow.streaming.log_jobs import JobDirs, mark_finished, refuse_if_finished, run_admission, use_typed_state
+from shopflow.streaming.log_jobs import JobDirs, mark_finished, refuse_if_finished, run_admission
 
 PURCHASE_LIMIT_MS = 1_800_000
 ADMITTED = "admitted"
@@ -32,10 +32,9 @@ TOPIC_SCHEMA = ("seq bigint, display_pos int, mid string, ts bigint, is_new stri
 
 def _run(stream: DataFrame, folder: str, checkpoint: str, *partition_by: str) -> None:
     """Write what a stream has for now, each row once."""
-    use_typed_state(stream.sparkSession)
-    query = (stream.writeStream.format("parquet").partitionBy(*partition_by).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(folder))
-    query.awaitTermination()
+    with session.live_settings(stream.sparkSession):
+        (stream.writeStream.format("parquet").partitionBy(*partition_by).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(folder).awaitTermination())
 
 
 class LogSplit:
@@ -59,9 +58,9 @@ class LogSplit:
     @staticmethod
     def _tick(spark: SparkSession, max_ts: int | None) -> DataFrame:
         """A row of nobody with the largest time in the feed, for the watermark."""
-        columns = [f.split()[0] for f in ADMITTED_SCHEMA.split(", ")[:-1]]
+        columns = [f.split() for f in ADMITTED_SCHEMA.split(", ")[:-1]]
         values = {"mid": keyed.NOBODY, "ts": max_ts, "candidate": True}
-        return spark.createDataFrame([tuple(values.get(c) for c in columns)], ADMITTED_SCHEMA.rsplit(", ", 1)[0])
+        return spark.range(0, 1, 1, 1).select(*[F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns])
 
     def _route(self, dirs: JobDirs):
         def route(on_time: DataFrame, batch_id: int, job_dir: str, max_ts: int | None) -> None:
@@ -113,8 +112,7 @@ def _follow(found: DataFrame, root: str, name: str) -> None:
 
 def publish_first_visits(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish each device's first page log, as whole records."""
-    pages = page_stream(spark, root).withColumn("ends_at", F.lit(None).cast("bigint"))
-    _follow(pages.groupBy("mid").transformWithState(
+    _follow(page_stream(spark, root).groupBy("mid").transformWithState(
         keyed.FirstVisits(), keyed.FOUND, "append", "eventTime"), root, "first_visits")
 
 
