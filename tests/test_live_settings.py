@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shopflow import session
 from shopflow.operators import lateness
-from shopflow.streaming import admission
+from shopflow.sources import topics
+from shopflow.streaming import admission, collect
 
 
 def test_live_queries_keep_state_for_each_core_only(spark):
@@ -32,3 +33,13 @@ def test_late_records_leave_without_a_shuffle_of_the_others(spark):
     on_time = admission._without_late(valid, marked.where("late"))
     assert on_time.columns == valid.columns
     assert {r.seq for r in on_time.collect()} == {r.seq for r in marked.where(~F.col("late")).collect()} != set(range(len(times)))
+
+
+def test_archive_follows_the_raw_topic(spark, tmp_path):
+    lines = spark.range(6).selectExpr("id % 4 AS seq", "0 AS topic_part", "timestamp'2024-03-04 05:06:07' AS received_at",
+                                      "'c' AS collector", "concat('line ', id % 4) AS body")
+    for _ in range(2):
+        topics.publish(lines, str(tmp_path / "in"))
+        collect.run_available(spark, topics.read_stream(spark, str(tmp_path / "in"), topics.RAW_LOG_SCHEMA), str(tmp_path / "job"))
+    assert sorted(r.body for r in collect.archive(spark, str(tmp_path / "job")).collect()) == [f"line {i}" for i in range(4)]
+    assert not (tmp_path / "job" / "checkpoints" / "archive" / "state").exists()  # redelivery is settled once, before the topic
