@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.operators import changes as ch
 from shopflow.operators import dimensions as dims
 from shopflow.operators import rules
@@ -128,9 +129,9 @@ def run_available(spark: SparkSession, topic_dir: str, job_dir: str, checkpoint:
     A job folder goes with one checkpoint: its batches are numbered by it.
     """
     stream = topics.each_line_once(topics.read_stream(spark, topic_dir, topics.RAW_CHANGE_SCHEMA))
-    q = (stream.writeStream.foreachBatch(route_batch(rule_source, job_dir))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    with session.live_settings(spark, settle=False):
+        (stream.writeStream.foreachBatch(route_batch(rule_source, job_dir)).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def facts(spark: SparkSession, job_dir: str) -> DataFrame:

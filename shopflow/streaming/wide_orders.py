@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.operators import wide_orders as wide
 from shopflow.streaming import routing
 
@@ -37,9 +38,9 @@ def run_available(spark: SparkSession, routing_dir: str, job_dir: str, prior: Da
         (rows.select(*named, F.to_json(F.struct(*named)).alias("value")).write.mode("overwrite")
          .parquet(os.path.join(job_dir, "wide", f"batch_id={batch_id}")))
 
-    query = (met.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(job_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with session.live_settings(spark):
+        (met.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(job_dir, "checkpoint"))
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def wide_orders(spark: SparkSession, job_dir: str) -> DataFrame:
