@@ -16,7 +16,8 @@ def visitor_states(spark: SparkSession, root: str) -> DataFrame:
     def read(variable: str, state: str) -> DataFrame:
         saved = (spark.read.format("statestore").option("stateVarName", variable)
                  .load(log_jobs.JobDirs(root).checkpoint("decide")))
-        return saved.select("key.mid", F.lit(state).alias("state"), "value.seq", "value.ts")
+        return saved.select("list_element.*").select(F.inline(F.arrays_zip("mid", "seq", "ts"))).select(
+            "mid", F.lit(state).alias("state"), "seq", "ts")
 
     return read("known", "known").unionByName(read("held", "pending"))
 

@@ -75,7 +75,7 @@ class LogSplit:
         dirs = JobDirs(root)
         admitted = (spark.readStream.schema(ADMITTED_SCHEMA).parquet(batches.path(dirs.admit, ADMITTED))
                     .withColumn("event_time", timecols.timestamp_of_ms("ts")).withWatermark("event_time", decide.WATERMARK_DELAY))
-        decided = admitted.where("candidate").groupBy("mid").transformWithState(keyed.Flags(), keyed.FLAGGED, "append", "eventTime")
+        decided = keyed.in_groups(admitted.where("candidate")).transformWithState(keyed.Flags(), keyed.FLAGGED, "append", "eventTime")
         others = admitted.where("not candidate").withColumn("is_new", F.lit("0")).select(*decided.columns)
         _run(logs.split_topic_rows(decided.union(others)), topics_dir(root), dirs.checkpoint("publish"), "topic")
 
@@ -112,20 +112,20 @@ def _follow(found: DataFrame, root: str, name: str) -> None:
 
 def publish_first_visits(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish each device's first page log, as whole records."""
-    _follow(page_stream(spark, root).groupBy("mid").transformWithState(
+    _follow(keyed.in_groups(page_stream(spark, root)).transformWithState(
         keyed.FirstVisits(), keyed.FOUND, "append", "eventTime"), root, "first_visits")
 
 
 def publish_bounces(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish the bounces, as whole records; a busy device is spread over its time slices."""
-    _follow(visitors.with_look_ahead(page_stream(spark, root)).groupBy("mid", "slice").transformWithState(
+    _follow(keyed.in_groups(visitors.with_look_ahead(page_stream(spark, root)), "slice").transformWithState(
         keyed.Bounces(visitors.BOUNCE_SLICE_MS, visitors.BOUNCE_TIMEOUT_MS), keyed.FOUND, "append", "eventTime"), root, "bounces")
 
 
 def publish_purchase_paths(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish every closed attempt to buy; only the pages of its steps reach the state."""
     steps = page_stream(spark, root).where(F.col("page_id").isin(*keyed.STEPS) | (F.col("mid") == F.lit(keyed.NOBODY)))
-    paths = steps.select("seq", "mid", "ts", "page_id", "event_time").groupBy("mid").transformWithState(
+    paths = keyed.in_groups(steps.select("seq", "mid", "ts", "page_id", "event_time")).transformWithState(
         keyed.PurchasePaths(PURCHASE_LIMIT_MS), keyed.PATH, "append", "eventTime")
     _follow(paths.withColumn("value", F.to_json(F.struct(*paths.columns))), root, "purchase_paths")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shopflow import session
 from shopflow.operators import lateness
 from shopflow.sources import topics
-from shopflow.streaming import admission, collect
+from shopflow.streaming import admission, collect, keyed
 
 
 def test_live_queries_keep_state_for_each_core_only(spark):
@@ -43,3 +44,54 @@ def test_archive_follows_the_raw_topic(spark, tmp_path):
         collect.run_available(spark, topics.read_stream(spark, str(tmp_path / "in"), topics.RAW_LOG_SCHEMA), str(tmp_path / "job"))
     assert sorted(r.body for r in collect.archive(spark, str(tmp_path / "job")).collect()) == [f"line {i}" for i in range(4)]
     assert not (tmp_path / "job" / "checkpoints" / "archive" / "state").exists()  # redelivery is settled once, before the topic
+
+
+class _Memory:
+    """Stands in for Spark's state of one group: keeps what is saved and counts the messages."""
+
+    def __init__(self):
+        self.messages, self.states, self.reached = 0, {}, 0
+
+    def getListState(self, name, schema):
+        memory, packets = self, self.states.setdefault(name, [])
+
+        class State:
+            def get(self):
+                memory.messages += 1
+                return iter(list(packets))
+
+            def appendValue(self, packet):
+                memory.messages += 1
+                packets.append(packet)
+
+            def clear(self):
+                memory.messages += 1
+                packets.clear()
+
+        return State()
+
+    def registerTimer(self, at):
+        self.messages += 1
+
+    def getCurrentWatermarkInMs(self):
+        return self.reached
+
+
+def _messages_and_rows(processor, rows):
+    memory = _Memory()
+    processor.init(memory)
+    found = list(processor.handleInputRows((1,), iter(rows), memory))
+    memory.reached = 10_000_000
+    found += processor.handleExpiredTimer((1,), memory, None)
+    return memory.messages, found
+
+
+def test_devices_of_a_group_share_their_messages_for_first_visits():
+    def views(devices):
+        return [Row(mid=f"m{i}", seq=2 * i + late, ts=5_000 + late, page_id="home", is_new=None, value="{}")
+                for i in range(devices) for late in (1, 0)]
+
+    few, _ = _messages_and_rows(keyed.FirstAdmitted(), views(1))
+    many, found = _messages_and_rows(keyed.FirstAdmitted(), views(500))
+    assert many == few
+    assert {(r.mid, r.seq) for r in found} == {(f"m{i}", 2 * i) for i in range(500)} and len(found) == 500
