@@ -95,3 +95,13 @@ def test_devices_of_a_group_share_their_messages_for_first_visits():
     many, found = _messages_and_rows(keyed.FirstAdmitted(), views(500))
     assert many == few
     assert {(r.mid, r.seq) for r in found} == {(f"m{i}", 2 * i) for i in range(500)} and len(found) == 500
+
+
+def test_devices_of_a_group_share_their_messages_for_bounces():
+    def views(devices):
+        return [Row(mid=f"m{i}", slice=0, copy=False, seq=i, ts=5_000, page_id="home", is_new="0", value="{}", entry=True, linked=False)
+                for i in range(devices)]
+
+    few, _ = _messages_and_rows(keyed.Bounces(120_000, 30_000), views(1))
+    many, found = _messages_and_rows(keyed.Bounces(120_000, 30_000), views(500))
+    assert many == few and {r.mid for r in found} == {f"m{i}" for i in range(500)}
