@@ -105,3 +105,12 @@ def test_devices_of_a_group_share_their_messages_for_bounces():
     few, _ = _messages_and_rows(keyed.Bounces(120_000, 30_000), views(1))
     many, found = _messages_and_rows(keyed.Bounces(120_000, 30_000), views(500))
     assert many == few and {r.mid for r in found} == {f"m{i}" for i in range(500)}
+
+
+def test_devices_of_a_group_share_their_messages_for_purchase_paths():
+    def views(devices):
+        return [Row(mid=f"m{i}", seq=3 * i + n, ts=5_000 + n, page_id=page) for i in range(devices) for n, page in enumerate(keyed.STEPS)]
+
+    few, _ = _messages_and_rows(keyed.PurchasePaths(1_800_000), views(1))
+    many, found = _messages_and_rows(keyed.PurchasePaths(1_800_000), views(500))
+    assert many == few and {(r.start_seq, r.payment_ts, r.reached) for r in found} == {(3 * i, 5_002, "payment") for i in range(500)}
