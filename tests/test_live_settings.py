@@ -114,3 +114,11 @@ def test_devices_of_a_group_share_their_messages_for_purchase_paths():
     few, _ = _messages_and_rows(keyed.PurchasePaths(1_800_000), views(1))
     many, found = _messages_and_rows(keyed.PurchasePaths(1_800_000), views(500))
     assert many == few and {(r.start_seq, r.payment_ts, r.reached) for r in found} == {(3 * i, 5_002, "payment") for i in range(500)}
+
+
+def test_admission_takes_only_used_fields_from_a_line(spark, tmp_path):
+    lines = spark.createDataFrame([(1, '{"common":{"mid":"a"},"page":{},"ts":1000}')], "seq bigint, body string").selectExpr(
+        "seq", "0 AS topic_part", "timestamp'2024-03-04 05:06:07' AS received_at", "'c' AS collector", "body")
+    seen = []
+    admission.admit(lambda on_time, *_: seen.append((sorted(on_time.columns), on_time.count())), str(tmp_path / "admit"))(lines, 0)
+    assert seen == [(sorted(admission.FIELDS), 1)]
