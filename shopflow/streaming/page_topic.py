@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
 from shopflow import session
 from shopflow.functions import timecols
@@ -30,11 +31,10 @@ TOPIC_SCHEMA = ("seq bigint, display_pos int, mid string, ts bigint, is_new stri
                 "topic string")
 
 
-def _run(stream: DataFrame, folder: str, checkpoint: str, *partition_by: str) -> None:
-    """Write what a stream has for now, each row once."""
-    with session.live_settings(stream.sparkSession):
-        (stream.writeStream.format("parquet").partitionBy(*partition_by).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(folder).awaitTermination())
+def _start(stream: DataFrame, folder: str, checkpoint: str, *partition_by: str) -> StreamingQuery:
+    """Begin to write what a stream has for now, each row once."""
+    return (stream.writeStream.format("parquet").partitionBy(*partition_by).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(folder))
 
 
 class LogSplit:
@@ -77,7 +77,9 @@ class LogSplit:
                     .withColumn("event_time", timecols.timestamp_of_ms("ts")).withWatermark("event_time", decide.WATERMARK_DELAY))
         decided = keyed.in_groups(admitted.where("candidate")).transformWithState(keyed.Flags(), keyed.FLAGGED, "append", "eventTime")
         others = admitted.where("not candidate").withColumn("is_new", F.lit("0")).select(*decided.columns)
-        _run(logs.split_topic_rows(decided.union(others)), topics_dir(root), dirs.checkpoint("publish"), "topic")
+        rows = logs.split_topic_rows(decided.union(others))
+        with session.live_settings(spark):
+            _start(rows, topics_dir(root), dirs.checkpoint("publish"), "topic").awaitTermination()
 
 
 LOG_SPLIT = LogSplit()
@@ -105,21 +107,46 @@ def page_stream(spark: SparkSession, root: str) -> DataFrame:
     ).withWatermark("event_time", "0 seconds")
 
 
-def _follow(found: DataFrame, root: str, name: str) -> None:
-    """Publish what a reader of the page topic finds to a topic of its own, resuming where it stopped."""
-    _run(found, os.path.join(root, name), os.path.join(root, "checkpoints", name))
+def _follow(spark: SparkSession, root: str, **found: DataFrame) -> None:
+    """Publish what readers of the page topic find, each to a topic of its own, resuming where it stopped.
+
+    The readers run side by side, as none of them needs what another one finds.
+    """
+    running = []
+    with session.live_settings(spark):
+        try:
+            for name, rows in found.items():
+                running.append(_start(rows, os.path.join(root, name), os.path.join(root, "checkpoints", name)))
+            for query in running:
+                query.awaitTermination()
+        finally:
+            for query in running:
+                query.stop()
+
+
+def _first_visits(spark: SparkSession, root: str) -> DataFrame:
+    return keyed.in_groups(page_stream(spark, root)).transformWithState(keyed.FirstVisits(), keyed.FOUND, "append", "eventTime")
+
+
+def _bounces(spark: SparkSession, root: str) -> DataFrame:
+    """A busy device is spread over its time slices."""
+    return keyed.in_groups(visitors.with_look_ahead(page_stream(spark, root)), "slice").transformWithState(
+        keyed.Bounces(visitors.BOUNCE_SLICE_MS, visitors.BOUNCE_TIMEOUT_MS), keyed.FOUND, "append", "eventTime")
 
 
 def publish_first_visits(spark: SparkSession, root: str) -> None:
     """Read the page topic on, and publish each device's first page log, as whole records."""
-    _follow(keyed.in_groups(page_stream(spark, root)).transformWithState(
-        keyed.FirstVisits(), keyed.FOUND, "append", "eventTime"), root, "first_visits")
+    _follow(spark, root, first_visits=_first_visits(spark, root))
 
 
 def publish_bounces(spark: SparkSession, root: str) -> None:
-    """Read the page topic on, and publish the bounces, as whole records; a busy device is spread over its time slices."""
-    _follow(keyed.in_groups(visitors.with_look_ahead(page_stream(spark, root)), "slice").transformWithState(
-        keyed.Bounces(visitors.BOUNCE_SLICE_MS, visitors.BOUNCE_TIMEOUT_MS), keyed.FOUND, "append", "eventTime"), root, "bounces")
+    """Read the page topic on, and publish the bounces, as whole records."""
+    _follow(spark, root, bounces=_bounces(spark, root))
+
+
+def publish_found_pages(spark: SparkSession, root: str) -> None:
+    """``publish_first_visits`` and ``publish_bounces`` at the same time."""
+    _follow(spark, root, first_visits=_first_visits(spark, root), bounces=_bounces(spark, root))
 
 
 def publish_purchase_paths(spark: SparkSession, root: str) -> None:
@@ -127,7 +154,7 @@ def publish_purchase_paths(spark: SparkSession, root: str) -> None:
     steps = page_stream(spark, root).where(F.col("page_id").isin(*keyed.STEPS) | (F.col("mid") == F.lit(keyed.NOBODY)))
     paths = keyed.in_groups(steps.select("seq", "mid", "ts", "page_id", "event_time")).transformWithState(
         keyed.PurchasePaths(PURCHASE_LIMIT_MS), keyed.PATH, "append", "eventTime")
-    _follow(paths.withColumn("value", F.to_json(F.struct(*paths.columns))), root, "purchase_paths")
+    _follow(spark, root, purchase_paths=paths.withColumn("value", F.to_json(F.struct(*paths.columns))))
 
 
 def purchase_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow import session
 from shopflow.operators import lateness
 from shopflow.sources import topics
-from shopflow.streaming import admission, collect, keyed
+from shopflow.streaming import admission, collect, keyed, page_topic
 
 
 def test_live_queries_keep_state_for_each_core_only(spark):
@@ -122,3 +122,25 @@ def test_admission_takes_only_used_fields_from_a_line(spark, tmp_path):
     seen = []
     admission.admit(lambda on_time, *_: seen.append((sorted(on_time.columns), on_time.count())), str(tmp_path / "admit"))(lines, 0)
     assert seen == [(sorted(admission.FIELDS), 1)]
+
+
+def test_readers_of_the_page_topic_run_side_by_side(spark, monkeypatch):
+    running, waited = [], []
+
+    class Query:
+        def awaitTermination(self):
+            waited.append(len(running))
+
+        def stop(self):
+            pass
+
+    def start(rows, folder, checkpoint):
+        running.append((rows, folder, checkpoint))
+        return Query()
+
+    monkeypatch.setattr(page_topic, "_start", start)
+    monkeypatch.setattr(page_topic, "_first_visits", lambda *_: "first visits")
+    monkeypatch.setattr(page_topic, "_bounces", lambda *_: "bounces")
+    page_topic.publish_found_pages(spark, "job")
+    assert running == [("first visits", "job/first_visits", "job/checkpoints/first_visits"), ("bounces", "job/bounces", "job/checkpoints/bounces")]
+    assert waited == [2, 2]
