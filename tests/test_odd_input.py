@@ -61,6 +61,18 @@ def test_impressions_survive_clashing_keys_and_null_elements(spark):
     assert found == [{"item": "1", **own}, own]
 
 
+def test_records_keep_everything_but_the_flag(spark):
+    def body(claim):
+        return {"common": {"mid": "m", "is_new": claim}, "page": {"page_id": "p", "is_new": "x"}, "displays": [{}, {"item": {"a": 1}}], "ts": 7}
+
+    claims = ["1", "0", 1, None]
+    df = spark.createDataFrame([(i, json.dumps(body(claim)), "1") for i, claim in enumerate(claims)], "seq long, body string, is_new string")
+    own = {"ts": 7, "mid": "m", "is_new": "1", "page_id": "p"}
+    for row in logs.with_topic_values(df).select("values.*").collect():
+        assert json.loads(row.record) == body("1")
+        assert [json.loads(text) for text in row.shown] == [own, {"item": {"a": 1}, **own}]
+
+
 def test_redelivered_lines_are_told_apart_by_partition(spark, tmp_path):
     at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
     topic, job = str(tmp_path / "topic"), str(tmp_path / "job")
