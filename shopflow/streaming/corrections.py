@@ -29,14 +29,23 @@ def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return visitors.earliest(live.unionByName(late), ["mid", "visit_date"], ["page_id"])
 
 
+def right_visitors(lines: DataFrame) -> DataFrame:
+    """The daily visitors of all page views in ``lines``.
+
+    A table of lines may come in a single split, however long it is.  Parsing costs far more than a shuffle, so
+    all tasks take part in it.
+    """
+    records = logs.parse_log_lines(lines.repartition("seq")).where(F.col("reason").isNull())
+    return visitors.daily_unique_visitors(logs.page_logs(records))
+
+
 def correct_daily_visitors(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
     """Compare the table with all page views in ``lines``, store what differs, and return these corrections.
 
     ``correction`` is ``added`` for a device and day the table lacked and ``replaced`` where an earlier page view
     was found; ``live_seq`` is the row it replaces.
     """
-    pages = logs.page_logs(logs.parse_log_lines(lines).where(F.col("reason").isNull()))
-    right = visitors.daily_unique_visitors(pages)
+    right = right_visitors(lines)
     stored = daily_visitors(spark, root).select(
         F.col("mid").alias("_mid"), F.col("visit_date").alias("_date"), F.col("seq").alias("live_seq"))
     same_visitor = (F.col("mid") == F.col("_mid")) & F.col("visit_date").eqNullSafe(F.col("_date"))

@@ -45,7 +45,7 @@ class LogSplit:
     def run_available(self, spark: SparkSession, topic_dir: str, root: str) -> None:
         session.ship_package(spark)
         refuse_if_finished(spark, JobDirs(root))
-        run_admission(spark, topic_dir, JobDirs(root), self._route(JobDirs(root)))
+        run_admission(spark, topic_dir, JobDirs(root), self._route(JobDirs(root)), ("n_displays",))
         self._publish(spark, root)
 
     def finish(self, spark: SparkSession, root: str) -> None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shopflow import session
 from shopflow.operators import lateness
 from shopflow.sources import topics
-from shopflow.streaming import admission, collect, keyed, page_topic
+from shopflow.streaming import admission, batches, collect, corrections, keyed, log_jobs, page_topic
 
 
 def test_live_queries_keep_state_for_each_core_only(spark):
@@ -144,3 +146,22 @@ def test_readers_of_the_page_topic_run_side_by_side(spark, monkeypatch):
     page_topic.publish_found_pages(spark, "job")
     assert running == [("first visits", "job/first_visits", "job/checkpoints/first_visits"), ("bounces", "job/bounces", "job/checkpoints/bounces")]
     assert waited == [2, 2]
+
+
+def test_corrections_share_the_parsing_of_a_single_split(spark):
+    lines = spark.createDataFrame([(1, '{"common":{"mid":"a"},"page":{},"ts":1000}')], "seq bigint, body string").coalesce(1)
+    right = corrections.right_visitors(lines)
+    assert [(r.mid, r.seq) for r in right.collect()] == [("a", 1)]
+    below_parsing = corrections.right_visitors(lines)._jdf.queryExecution().executedPlan().toString().split("Generate explode")[-1]
+    assert "Exchange hashpartitioning(seq" in below_parsing
+
+
+def test_a_batch_that_closes_no_window_writes_no_visitors(spark, tmp_path):
+    dirs = log_jobs.JobDirs(str(tmp_path))
+    visitor = spark.sql("SELECT 'a' AS mid, DATE'2024-03-04' AS visit_date, 1000L AS ts, 1L AS seq, 'home' AS page_id, '{}' AS value")
+    for number, closed in enumerate([visitor.limit(0), visitor.limit(0), visitor, visitor.limit(0)]):
+        log_jobs._write_day_visitors(closed, dirs, number)
+        batches.commit(spark, dirs.decide, number)
+    written = [name for name in os.listdir(os.path.join(dirs.decide, log_jobs.DECIDED)) if name.startswith("batch_id=")]
+    assert sorted(written) == ["batch_id=0", "batch_id=2"]
+    assert [r.mid for r in log_jobs.decided(spark, dirs.root).collect()] == ["a"]
